@@ -15,32 +15,43 @@ QUALITY_CHECKS = ("total", "blank", "bad_quantity", "bad_liters", "bad_date", "n
                   "unknown_outlet", "odd_unit", "resent")
 
 
-def quality_flags(raw: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per stored row with 0/1 flags for every per-row check.
-
-    The checks after ``blank`` only count non-blank rows.  ``known`` is the
-    list of outlets with a rule document (one ``outlet`` column, distinct).
+def quality_flag_sums(raw: DataFrame) -> DataFrame:
+    """Per outlet value (NULL one group): the number of rows failing each
+    per-row check, plus ``_named``, its non-blank rows.
+
+    The checks after ``blank`` count non-blank rows only.  Summing per outlet
+    first collapses every outlet, however busy, to one row per task before
+    the shuffle; whether an outlet is known is decided afterwards on these
+    per-outlet rows instead of on every report.
     """
     blank = F.coalesce(*[F.col(f) for f in SALES_FIELDS]).isNull()
-    flagged = raw.join(known.select("outlet", F.lit(True).alias("_known")), "outlet", "left")
     nb = ~blank
 
-    def flag(cond: F.Column) -> F.Column:
-        return F.when(nb & cond, 1).otherwise(0)
-
-    return flagged.select(
-        "seq",
-        F.lit(1).alias("total"),
-        F.when(blank, 1).otherwise(0).alias("blank"),
-        flag(parse_measure("quantity").isNull()).alias("bad_quantity"),
-        flag(parse_measure("liters_sold").isNull()).alias("bad_liters"),
-        flag(parse_report_date("date").isNull()).alias("bad_date"),
-        flag(F.col("outlet").isNull()).alias("null_outlet"),
-        flag(F.col("outlet").isNotNull() & F.col("_known").isNull()).alias("unknown_outlet"),
-        flag(~F.coalesce(F.col("unit").isin(BOTTLE, CARTON), F.lit(False))).alias("odd_unit"),
+    def count_if(cond: F.Column) -> F.Column:
+        return F.count(F.when(cond, True))
+
+    return raw.groupBy("outlet").agg(
+        F.count(F.lit(1)).alias("total"),
+        count_if(blank).alias("blank"),
+        count_if(nb & parse_measure("quantity").isNull()).alias("bad_quantity"),
+        count_if(nb & parse_measure("liters_sold").isNull()).alias("bad_liters"),
+        count_if(nb & parse_report_date("date").isNull()).alias("bad_date"),
+        count_if(nb & F.col("outlet").isNull()).alias("null_outlet"),
+        count_if(nb).alias("_named"),
+        count_if(nb & ~F.coalesce(F.col("unit").isin(BOTTLE, CARTON), F.lit(False))).alias("odd_unit"),
     )
 
 
+def _per_row_checks(per_outlet: DataFrame, known: DataFrame) -> DataFrame:
+    """Global per-check sums from per-outlet sums; ``unknown_outlet`` counts
+    the non-blank rows of non-NULL outlets without a rule document."""
+    flagged = per_outlet.join(known.select("outlet", F.lit(True).alias("_known")), "outlet", "left")
+    unknown = F.when(F.col("outlet").isNotNull() & F.col("_known").isNull(), F.col("_named")).otherwise(0)
+    per_row = [c for c in QUALITY_CHECKS if c not in ("resent", "unknown_outlet")]
+    return flagged.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in per_row],
+                       F.coalesce(F.sum(unknown), F.lit(0)).cast("long").alias("unknown_outlet"))
+
+
 def _as_rows(wide: DataFrame) -> DataFrame:
     """One-row table of counts -> one row per check, in report order."""
     return wide.unpivot([], list(QUALITY_CHECKS), "check", "rows").select("check", F.col("rows").cast("long"))
@@ -50,22 +61,18 @@ def data_quality_report(raw: DataFrame, known: DataFrame) -> DataFrame:
     """Dirty rows of the sales log by kind: ``check, rows``, all nine checks.
 
     Every stored row counts, resent copies included; ``resent`` is rows
-    minus distinct seq values.  One scan feeds all counts.
+    minus distinct seq values, the latter a scalar subquery evaluated once.
     """
-    flags = quality_flags(raw, known)
-    per_row = [c for c in QUALITY_CHECKS if c != "resent"]
-    wide = flags.agg(*[F.sum(c).alias(c) for c in per_row], F.count_distinct("seq").alias("_seqs"))
-    wide = wide.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in per_row],
-                       (F.col("total") - F.col("_seqs")).alias("resent"))
-    return _as_rows(wide)
-
-
-def quality_from_counts(counts: DataFrame, distinct_seqs: DataFrame) -> DataFrame:
-    """Quality report from a one-row table of per-check sums and a one-row
-    table with the distinct-seq count ``seqs`` (the two pieces a stream keeps)."""
-    per_row = [c for c in QUALITY_CHECKS if c != "resent"]
+    seqs = raw.select(F.count_distinct("seq")).scalar()
+    wide = _per_row_checks(quality_flag_sums(raw), known)
+    return _as_rows(wide.withColumn("resent", F.col("total") - seqs))
+
+
+def quality_from_sums(per_outlet: DataFrame, known: DataFrame, distinct_seqs: DataFrame) -> DataFrame:
+    """Quality report from running per-outlet check sums and a one-row table
+    holding the distinct-seq count ``seqs`` (the two pieces a stream keeps)."""
     seqs = distinct_seqs.select(F.coalesce(F.sum("seqs"), F.lit(0)).cast("long")).scalar()
-    wide = counts.select(*[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x) for x in per_row])
+    wide = _per_row_checks(per_outlet, known)
     return _as_rows(wide.withColumn("resent", F.col("total") - seqs))
 
 
@@ -77,11 +84,11 @@ def unknown_outlet_reports(clean: DataFrame, known: DataFrame) -> DataFrame:
     spaces, surrounding white space goes and case is folded; NULL when none
     or several match.
     """
-    unknown = clean.join(known.select("outlet"), "outlet", "left_anti")
-    groups = unknown.groupBy("outlet").agg(
+    groups = clean.groupBy("outlet").agg(
         F.count(F.lit(1)).alias("reports"),
         F.coalesce(F.sum("liters_sold"), F.lit(0.0)).alias("liters_sold"),
         F.min("seq").alias("first_seq"))
+    groups = groups.join(known.select("outlet"), "outlet", "left_anti")
     norm_known = (known.select(normalize_name("outlet").alias("_norm"), F.col("outlet").alias("_cand"))
                   .groupBy("_norm").agg(F.count(F.lit(1)).alias("_n"), F.min("_cand").alias("_cand"))
                   .where(F.col("_n") == 1))

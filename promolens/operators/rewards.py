@@ -175,7 +175,8 @@ def rewards_in_report_order(clean: DataFrame, rules: DataFrame) -> DataFrame:
 
 def silent_outlets(clean: DataFrame, known: DataFrame, rules: DataFrame) -> DataFrame:
     """Known outlets with no usable sales report: ``outlet, rules`` (their valid rule count)."""
-    silent = known.join(clean.select("outlet").where(F.col("outlet").isNotNull()), "outlet", "left_anti")
+    reporting = clean.select("outlet").where(F.col("outlet").isNotNull()).distinct()
+    silent = known.join(reporting, "outlet", "left_anti")
     counts = rules.groupBy("outlet").agg(F.count(F.lit(1)).alias("rules"))
     return silent.join(counts, "outlet", "left").select("outlet", F.coalesce("rules", F.lit(0)).alias("rules"))
 

@@ -111,23 +111,22 @@ def start_live_quality_counts(log_stream: DataFrame, known: DataFrame, out: str,
                               **kw) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep the data-quality counts current.
 
-    Two queries over the same stream: one sums the per-row checks (one row
-    of state), the other counts distinct ``seq`` values for the resent count
-    (de-duplication state of one key per submission, kept in the state store).
-    Their outputs are published to ``out/counts`` and ``out/seqs``;
-    ``quality_counts_table`` combines them.
+    Two queries over the same stream: one keeps per-outlet sums of the
+    per-row checks (one row of state per outlet), the other counts distinct
+    ``seq`` values for the resent count (one de-duplication key per
+    submission, kept in the state store).  Their outputs are published to
+    ``out/sums`` and ``out/seqs``; ``quality_counts_table`` combines them
+    with the current outlet catalog.
     """
-    flags = quality.quality_flags(log_stream, known)
-    per_row = [c for c in quality.QUALITY_CHECKS if c != "resent"]
-    counts = flags.agg(*[F.sum(c).alias(c) for c in per_row])
+    sums = quality.quality_flag_sums(log_stream)
     seqs = log_stream.select("seq").dropDuplicates(["seq"]).agg(F.count(F.lit(1)).alias("seqs"))
-    return (_start(counts, f"{out}/counts", f"{checkpoint}/counts", **kw),
+    return (_start(sums, f"{out}/sums", f"{checkpoint}/sums", **kw),
             _start(seqs, f"{out}/seqs", f"{checkpoint}/seqs", **kw))
 
 
-def quality_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    """The published data-quality report of ``start_live_quality_counts``."""
-    return quality.quality_from_counts(spark.read.parquet(f"{out}/counts"), spark.read.parquet(f"{out}/seqs"))
+def quality_counts_table(spark: SparkSession, out: str, known: DataFrame) -> DataFrame:
+    """The data-quality report from the tables ``start_live_quality_counts`` publishes."""
+    return quality.quality_from_sums(spark.read.parquet(f"{out}/sums"), known, spark.read.parquet(f"{out}/seqs"))
 
 
 def start_ingest(submission_stream: DataFrame, known: DataFrame, accepted_out: str, quarantine_out: str,
