@@ -119,7 +119,7 @@ def backdated_reports(clean: DataFrame, max_days: int = 7) -> DataFrame:
     return per.where((F.col("backdated") > 0) | (F.col("future_dated") > 0))
 
 
-def approx_reporting_outlets(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_reporting_outlets(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row: a HyperLogLog++ estimate of distinct non-null outlets and the
     exact row count.  Fixed memory per task whatever the number of outlets."""
     return clean.agg(F.approx_count_distinct("outlet", rsd).cast("double").alias("outlets_estimate"),

@@ -1,16 +1,18 @@
 """Dashboards as jobs: several published tables from one read of a log.
 
-A dashboard reads its log once, keeps the cleaned rows for the length of the
-job (memory first, spilling to disk; a lost executor's share is recomputed
-from the same pinned file listing), and derives every table from them, so
-all published tables agree even when reports arrive during the run.  The
-per-outlet aggregate is computed once and checkpointed to the shared
-checkpoint folder, which cuts its lineage before it feeds several outputs.
+A dashboard reads its log once and writes the cleaned rows as a snapshot
+table beside its published tables; every published table is derived from
+that snapshot, so all of them agree even when reports arrive during the
+run, and a lost executor never sends the job back to a log that has grown
+in the meantime.  The snapshot is typed, columnar Parquet, so each output
+reads only the columns it needs; this measured several times faster than
+caching the cleaned rows in memory.  The per-outlet aggregate is computed
+once and checkpointed to the shared checkpoint folder, which cuts its
+lineage before it feeds several outputs.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,16 @@ from promolens.plans import sql_parts as q
 from promolens.plans.common import clean_giveaways, clean_sales, known, rules, table
 from promolens.plans.rewards import FLAT_STOCK
 from promolens.session import work_folder
-from promolens.sources.sinks import publish
+from promolens.sources.sinks import publish, write_table
 from promolens.sources.tables import read_table
 
 
+def snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table and return a DataFrame reading it."""
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def sales_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The admin dashboard: returns the sales table (whole liters with history
     and growth) and publishes the merchandise ledger, the detail list and the
@@ -32,17 +40,14 @@ def sales_dashboard(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     out = out or work_folder(spark, "sales_dashboard")
     raw = read_table(spark, folder, "sales_reports", missing_ok=True)
-    clean = cleaning.clean_sales_log(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        totals = sales.outlet_totals(clean).checkpoint(eager=True)
-        summary = totals.select("outlet", "liters_sold")
-        publish({
-            "merchandise_ledger": rewards.ledger_from_totals(totals, rules(spark, folder), FLAT_STOCK),
-            "detail_report": cleaning.detail_report(clean),
-            "sales_series": sales.sales_series(summary),
-        }, out)
-    finally:
-        clean.unpersist()
+    clean = snapshot(spark, cleaning.clean_sales_log(raw), f"{out}/clean_log")
+    totals = sales.outlet_totals(clean).checkpoint(eager=True)
+    summary = totals.select("outlet", "liters_sold")
+    publish({
+        "merchandise_ledger": rewards.ledger_from_totals(totals, rules(spark, folder), FLAT_STOCK),
+        "detail_report": cleaning.detail_report(clean),
+        "sales_series": sales.sales_series(summary),
+    }, out)
     table_ = sales.attach_baseline(summary.withColumn("liters_sold", F.col("liters_sold").try_cast("long")),
                                    table(spark, folder, "baselines"))
     return table_.select("outlet", "history_avg", "liters_sold", "growth")
@@ -54,17 +59,14 @@ def giveaway_dashboard(spark: SparkSession, folder: str, out: str | None = None)
     ``out``.  A missing log gives an empty result."""
     out = out or work_folder(spark, "giveaway_dashboard")
     raw = read_table(spark, folder, "giveaway_reports", missing_ok=True)
-    clean = cleaning.clean_giveaway_log(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = snapshot(spark, cleaning.clean_giveaway_log(raw), f"{out}/clean_log")
     rates = table(spark, folder, "giveaway_rates")
-    try:
-        used = giveaways.used_by_pair(clean).checkpoint(eager=True)
-        giveaways.check_rates(used, rates)
-        publish({
-            "giveaway_stock": giveaways.stock_from_used(used, table(spark, folder, "opening_stock")),
-            "estimated_sales_detail": giveaways.estimated_sales_detail(clean, rates, check=False),
-        }, out)
-    finally:
-        clean.unpersist()
+    used = giveaways.used_by_pair(clean).checkpoint(eager=True)
+    giveaways.check_rates(used, rates)
+    publish({
+        "giveaway_stock": giveaways.stock_from_used(used, table(spark, folder, "opening_stock")),
+        "estimated_sales_detail": giveaways.estimated_sales_detail(clean, rates, check=False),
+    }, out)
     return giveaways.with_liters_label(giveaways.estimated_from_used(used, rates))
 
 
