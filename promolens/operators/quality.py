@@ -138,3 +138,23 @@ def heavy_outlets(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
     counts = named.groupBy("outlet").agg(F.count(F.lit(1)).alias("_n"))
     return (counts.select("outlet", (F.col("_n") / total).alias("share"))
             .where(F.col("share") >= min_share))
+
+
+def liters_mismatch_reports(clean: DataFrame, pack_size: int = 6) -> DataFrame:
+    """Per outlet (NULL is one group), usable reports whose liters disagree
+    with quantity and unit (x1 for ``botol``, x``pack_size`` for ``dus``).
+
+    Only rows with a known unit and a usable liters value are checked.
+    Columns: outlet, checked, mismatched, liters_reported, liters_expected
+    (the two sums over the mismatched rows).  Outlets without a mismatch
+    give no row; the reported liters still count in every total.
+    """
+    checked = clean.where(F.col("unit").isin(BOTTLE, CARTON) & F.col("liters_sold").isNotNull())
+    expected = F.col("quantity") * F.when(F.col("unit") == CARTON, F.lit(pack_size)).otherwise(F.lit(1))
+    off = F.abs(F.col("liters_sold") - expected) > 1e-9
+    per = checked.groupBy("outlet").agg(
+        F.count(F.lit(1)).alias("checked"),
+        F.count(F.when(off, True)).alias("mismatched"),
+        F.coalesce(F.sum(F.when(off, F.col("liters_sold"))), F.lit(0.0)).alias("liters_reported"),
+        F.coalesce(F.sum(F.when(off, expected)), F.lit(0.0)).alias("liters_expected"))
+    return per.where(F.col("mismatched") > 0)

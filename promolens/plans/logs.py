@@ -89,6 +89,11 @@ def backdated_reports(spark: SparkSession, folder: str) -> DataFrame:
     return quality.backdated_reports(clean_sales(spark, folder))
 
 
+def liters_mismatch_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet, usable reports whose liters disagree with quantity and unit."""
+    return quality.liters_mismatch_reports(clean_sales(spark, folder))
+
+
 def approx_reporting_outlets(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct reporting outlets, for monitoring."""
     return quality.approx_reporting_outlets(clean_sales(spark, folder))
@@ -159,3 +164,11 @@ SELECT outlet, CAST(count(*) FILTER (WHERE late > 7) AS BIGINT) AS backdated,
        CAST(count(*) FILTER (WHERE late < 0) AS BIGINT) AS future_dated, CAST(max(late) AS INTEGER) AS max_days_late
 FROM (SELECT outlet, date_diff('day', date, CAST(received_at AS DATE)) AS late FROM clean WHERE date IS NOT NULL) AS d
 GROUP BY outlet HAVING count(*) FILTER (WHERE late > 7) > 0 OR count(*) FILTER (WHERE late < 0) > 0""")
+LITERS_MISMATCH_REPORTS_SQL = q.with_clean("""
+SELECT outlet, count(*) AS checked, count(*) FILTER (WHERE off) AS mismatched,
+       coalesce(sum(liters_sold) FILTER (WHERE off), 0) AS liters_reported,
+       coalesce(sum(expected) FILTER (WHERE off), 0) AS liters_expected
+FROM (SELECT outlet, liters_sold, quantity * CASE WHEN unit = 'dus' THEN 6 ELSE 1 END AS expected,
+             abs(liters_sold - quantity * CASE WHEN unit = 'dus' THEN 6 ELSE 1 END) > 1e-9 AS off
+      FROM clean WHERE unit IN ('botol', 'dus') AND liters_sold IS NOT NULL) AS c
+GROUP BY outlet HAVING count(*) FILTER (WHERE off) > 0""")
