@@ -114,7 +114,9 @@ def parse_report_dates(raw: DataFrame, formats: tuple[str, ...] = ("iso", "dmy")
     ``format`` is ``iso``, ``dmy`` or ``none``; rows with ``none`` are the
     dates nobody can read.
     """
-    one = raw.select("seq", "date").dropDuplicates(["seq"])
+    # Copies of a seq are identical, so distinct (seq, date) pairs are one row
+    # per seq; grouping on both keeps the aggregation hash-based and map-side.
+    one = raw.select("seq", "date").distinct()
     return one.select("seq", F.col("date").alias("date_text"),
                       parse_report_date("date", formats).alias("date"),
                       report_date_format("date").alias("format"))
@@ -150,8 +152,11 @@ def dedup_log(raw: DataFrame, key: str = "seq") -> DataFrame:
 
 
 def resent_reports(raw: DataFrame) -> DataFrame:
-    """Submissions that reached the log more than once, with their copy count."""
-    return (raw.groupBy("seq")
-            .agg(F.count(F.lit(1)).alias("copies"), F.first("outlet").alias("outlet"),
-                 F.first("received_at").alias("received_at"))
-            .where(F.col("copies") > 1))
+    """Submissions that reached the log more than once, with their copy count.
+
+    Copies of a seq are identical, so grouping by seq with its outlet and
+    arrival time gives one group per seq while keeping a hash aggregate
+    (only the count is aggregated) that collapses copies map-side.
+    """
+    return (raw.groupBy("seq", "outlet", "received_at").agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1).select("seq", "copies", "outlet", "received_at"))

@@ -131,11 +131,11 @@ def heavy_outlets(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts are combined map-side before the shuffle, so even an outlet with
     a third of the log reaches the exchange as one row per task.  The total
-    is a scalar subquery, evaluated once and not joined or broadcast.
+    is a scalar subquery over the same per-outlet counts, so the log is
+    scanned and shuffled once (the subquery reuses the exchange).
     """
-    named = clean.where(F.col("outlet").isNotNull())
-    total = named.select(F.count(F.lit(1))).scalar()
-    counts = named.groupBy("outlet").agg(F.count(F.lit(1)).alias("_n"))
+    counts = clean.where(F.col("outlet").isNotNull()).groupBy("outlet").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
     return (counts.select("outlet", (F.col("_n") / total).alias("share"))
             .where(F.col("share") >= min_share))
 

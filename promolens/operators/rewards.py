@@ -44,10 +44,11 @@ def earned_from_totals(totals: DataFrame, rules: DataFrame, other_unit: str = "z
     """One row per rule of each outlet in ``totals``:
     ``outlet, rule_pos, item, unit, threshold, reward_qty`` plus the totals columns.
 
-    ``how="right"`` keeps every rule, giving outlets without totals zeros.
+    ``how="right"`` keeps every rule, giving outlets without totals zeros;
+    ``how="left"`` keeps outlets without rules, with a NULL count.  Columns
+    of ``totals`` that nobody reads are pruned away by the optimizer.
     """
-    t = totals.select("outlet", "bottles", "cartons", *[c for c in ("last_date", "first_seq") if c in totals.columns])
-    joined = t.join(rules, "outlet", how)
+    joined = totals.join(rules, "outlet", how)
     if how in ("right", "outer", "full"):
         joined = joined.fillna(0.0, subset=["bottles", "cartons"])
     return joined.withColumn("reward_qty", floor_div(rule_total(other_unit), "threshold"))

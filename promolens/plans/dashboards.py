@@ -79,14 +79,17 @@ def outlet_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """
     clean = clean_sales(spark, folder)
     totals = sales.outlet_totals(clean)
-    ledger = rewards.ledger_from_totals(totals, rules(spark, folder), FLAT_STOCK)
-    earned = ledger.groupBy("outlet").agg(F.sum("used").alias("gifts_earned"))
+    # One pass over the per-outlet totals: each outlet's rules are joined to
+    # its row and the earned gifts summed back per outlet, so the log is
+    # scanned and shuffled once and every later join is on per-outlet rows.
+    used = rewards.earned_from_totals(totals, rules(spark, folder), "cartons", how="left")
+    per_outlet = used.groupBy("outlet", "liters_sold", "last_date").agg(
+        F.sum(F.when(F.col("reward_qty") > 0, F.col("reward_qty"))).alias("gifts_earned"))
     handed = (clean_giveaways(spark, folder).where(F.col("outlet").isNotNull())
               .groupBy("outlet").agg(F.sum("quantity").alias("gifts_handed_out")))
-    outlets = known(spark, folder).unionByName(totals.select("outlet")).distinct()
     base = table(spark, folder, "baselines").select("outlet", "history_avg", "growth")
-    card = (outlets.join(totals.select("outlet", "liters_sold", "last_date"), "outlet", "left")
-            .join(base, "outlet", "left").join(earned, "outlet", "left").join(handed, "outlet", "left"))
+    card = (per_outlet.join(known(spark, folder), "outlet", "full")
+            .join(base, "outlet", "left").join(handed, "outlet", "left"))
     return card.select(
         "outlet", F.coalesce("liters_sold", F.lit(0.0)).alias("liters_sold"), "history_avg", "growth",
         F.coalesce("gifts_earned", F.lit(0)).cast("long").alias("gifts_earned"),
