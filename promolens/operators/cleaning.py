@@ -89,6 +89,34 @@ def clean_giveaway_log(raw: DataFrame, date_formats: tuple[str, ...] = ("iso",))
     return typed.select(*ids, "date", "outlet", "promo", "merch_type", "quantity")
 
 
+def union_reports(log: DataFrame, new: DataFrame) -> DataFrame:
+    """Append new reports to a log by column name; columns one side lacks are NULL."""
+    return log.unionByName(new, allowMissingColumns=True)
+
+
+# Display labels of the localized dashboards: Tanggal = date, Nama Toko =
+# outlet name, Unit = unit, Qty = quantity, Liter = liters sold, Promo =
+# promotion text.
+LOCALIZED_LABELS = {"date": "Tanggal", "outlet": "Nama Toko", "unit": "Unit", "quantity": "Qty",
+                    "liters_sold": "Liter", "promo": "Promo"}
+LOCALIZED_VIEWS = {
+    "sales": ("date", "outlet", "unit", "quantity", "liters_sold"),
+    "merchandise": ("outlet", "unit", "quantity"),
+    "transactions": ("date", "outlet", "promo", "quantity", "liters_sold"),
+}
+
+
+def localized_view(log: DataFrame, view: str = "sales") -> DataFrame:
+    """One of the localized dashboard projections, with display labels.
+
+    ``sales``: the five sales columns; ``merchandise``: outlet, unit and
+    quantity (a plain projection, no reward math); ``transactions``: date,
+    outlet, promo, quantity and liters (a log without ``promo`` shows NULL).
+    """
+    cols = [F.col(c) if c in log.columns else F.lit(None).cast("string") for c in LOCALIZED_VIEWS[view]]
+    return log.select(*[c.alias(LOCALIZED_LABELS[n]) for c, n in zip(cols, LOCALIZED_VIEWS[view])])
+
+
 def raw_log_view(raw: DataFrame) -> DataFrame:
     """The log exactly as stored, with NULL text cells shown as empty strings."""
     text_cols = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
@@ -105,7 +133,7 @@ def mixed_log(sales_raw: DataFrame, giveaway_raw: DataFrame) -> DataFrame:
             "quantity", "liters_sold"]
     s = sales_raw.withColumn("kind", F.lit("sales"))
     g = giveaway_raw.withColumn("kind", F.lit("giveaway"))
-    return s.unionByName(g, allowMissingColumns=True).select(*cols)
+    return union_reports(s, g).select(*cols)
 
 
 def parse_report_dates(raw: DataFrame, formats: tuple[str, ...] = ("iso", "dmy")) -> DataFrame:

@@ -68,14 +68,23 @@ def rewards_from_totals(totals: DataFrame, rules: DataFrame) -> DataFrame:
     return earned_from_totals(totals, rules, "zero").select("outlet", "item", "reward_qty")
 
 
+def earned_only(rewards_df: DataFrame) -> DataFrame:
+    """Keep gift counts above zero (after aggregation)."""
+    return rewards_df.where(F.col("reward_qty") > 0)
+
+
+def with_procured(df: DataFrame, procured: int = 50) -> DataFrame:
+    """Add a flat stock column ``procured`` for every gift."""
+    return df.withColumn("procured", F.lit(procured).cast("long"))
+
+
 def ledger_from_totals(totals: DataFrame, rules: DataFrame, procured: int = 50) -> DataFrame:
     """Merchandise ledger over per-outlet totals (also used by live totals)."""
-    earned = earned_from_totals(totals, rules, "cartons").where(F.col("reward_qty") > 0)
+    earned = with_procured(earned_only(earned_from_totals(totals, rules, "cartons")), procured)
     return earned.select(
-        "outlet", "item",
-        F.lit(procured).cast("long").alias("procured"),
+        "outlet", "item", "procured",
         F.col("reward_qty").alias("used"),
-        (F.lit(procured).cast("long") - F.col("reward_qty")).alias("remaining"),
+        (F.col("procured") - F.col("reward_qty")).alias("remaining"),
         "last_date")
 
 

@@ -87,3 +87,28 @@ def rule_problems(rule_docs: DataFrame, rule_lists: DataFrame) -> DataFrame:
     """
     return _problems(rule_doc_entries(rule_docs), "docs").unionByName(
         _problems(rule_list_entries(rule_lists), "lists"))
+
+
+def read_rule_file(spark, path: str) -> DataFrame:
+    """Read a whole map-form rule file ``{outlet: {gift: {"unit", "qty"}}}``
+    into the ``rule_docs`` shape (``outlet, body``), keeping document order.
+
+    The file is parsed with a declared shape and fails when it does not fit.
+    """
+    doc = spark.read.text(path, wholetext=True)
+    shape = f"map<string,{schemas.RULE_DOC_BODY}>"
+    outlets = doc.select(F.posexplode(F.from_json("value", shape, _FAILFAST)).alias("outlet_pos", "outlet", "rules"))
+    return outlets.select("outlet", F.to_json("rules").alias("body"))
+
+
+def read_rule_list_file(spark, path: str) -> DataFrame:
+    """Read a whole list-form rule file ``{outlet: [entry, ...]}`` into the
+    ``rule_lists`` shape (``outlet, entries``).
+
+    An entry may be a JSON object or a JSON string holding one; both arrive
+    as the object's JSON text.
+    """
+    doc = spark.read.text(path, wholetext=True)
+    outlets = doc.select(F.explode(F.from_json("value", "map<string,array<string>>", _FAILFAST))
+                         .alias("outlet", "entries"))
+    return outlets.select("outlet", "entries")

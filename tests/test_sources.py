@@ -91,3 +91,28 @@ def test_mixed_log_widens_schema(spark):
 def test_dimension_from_mapping(spark):
     d = dimension(spark, {"North": {"shirt": 2}, "East": {"cap": 3}}, schemas.GIVEAWAY_RATES)
     assert fx.rows(d) == {("North", "shirt", 2), ("East", "cap", 3)}
+
+
+def test_rule_files(spark, scratch):
+    doc = os.path.join(scratch, "rules.json")
+    with open(doc, "w", encoding="utf-8") as f:
+        f.write('{"North": {"shirt": {"unit": "dus", "qty": 3}, "cloth": {"unit": "botol", "qty": 2}},\n'
+                ' "South": {}}')
+    lst = os.path.join(scratch, "rule_lists.json")
+    with open(lst, "w", encoding="utf-8") as f:
+        f.write('{"North": [{"reward": "shirt", "unit": "dus", "required_qty": 3},'
+                ' "{\\"reward\\": \\"cloth\\", \\"unit\\": \\"botol\\", \\"threshold\\": 2}"]}')
+    docs = rule_io.read_rule_file(spark, doc)
+    assert [tuple(r) for r in rule_io.load_rules(docs).orderBy("rule_pos").collect()] == [
+        ("North", 1, "shirt", "dus", 3), ("North", 2, "cloth", "botol", 2)]
+    assert fx.rows(rule_io.known_outlets(docs)) == {("North",), ("South",)}
+    assert fx.rows(rule_io.load_rule_lists(rule_io.read_rule_list_file(spark, lst))) == {
+        ("North", 1, "shirt", "dus", 3), ("North", 2, "cloth", "botol", 2)}
+
+
+def test_localized_views(spark):
+    clean = cleaning.clean_sales_log(fx.sales_raw(spark))
+    assert cleaning.localized_view(clean).columns == ["Tanggal", "Nama Toko", "Unit", "Qty", "Liter"]
+    assert cleaning.localized_view(clean, "merchandise").columns == ["Nama Toko", "Unit", "Qty"]
+    tx = cleaning.localized_view(clean, "transactions")
+    assert tx.columns == ["Tanggal", "Nama Toko", "Promo", "Qty", "Liter"] and tx.count() == 8
