@@ -47,6 +47,12 @@ def filter_reports(spark: SparkSession, folder: str, outlet: str = PANEL_OUTLET,
     return cleaning.filter_reports(clean_sales(spark, folder), outlet=outlet, unit=unit)
 
 
+def localized_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned sales log under its localized display labels
+    (Tanggal, Nama Toko, Unit, Qty, Liter)."""
+    return cleaning.localized_view(clean_sales(spark, folder), "sales")
+
+
 def parse_report_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Date text, parsed date and format for every distinct submission."""
     return cleaning.parse_report_dates(table(spark, folder, "sales_reports"))
@@ -172,3 +178,6 @@ FROM (SELECT outlet, liters_sold, quantity * CASE WHEN unit = 'dus' THEN 6 ELSE
              abs(liters_sold - quantity * CASE WHEN unit = 'dus' THEN 6 ELSE 1 END) > 1e-9 AS off
       FROM clean WHERE unit IN ('botol', 'dus') AND liters_sold IS NOT NULL) AS c
 GROUP BY outlet HAVING count(*) FILTER (WHERE off) > 0""")
+LOCALIZED_VIEW_SQL = q.with_clean("""
+SELECT date AS "Tanggal", outlet AS "Nama Toko", unit AS "Unit", quantity AS "Qty", liters_sold AS "Liter"
+FROM clean""")

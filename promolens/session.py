@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 # Settings that every promolens session needs: ANSI semantics stay on (bad
 # casts raise, so parsing uses try_* functions), timestamps are UTC wall time,
-# and adaptive execution re-plans joins and skewed partitions at run time.
+# adaptive execution re-plans joins and skewed partitions at run time, and
+# streaming state lives in RocksDB, off the JVM heap, because the live
+# quality counts keep one de-duplication key per submission.
 SESSION_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -170,3 +170,15 @@ def test_positional_baseline_differs_from_keyed(spark, clean):
 def test_top_outlets(clean):
     got = [tuple(r) for r in sales.top_outlets(sales.sales_summary(clean), 2).collect()]
     assert got == [(1, "East", 120.0), (2, "North", 44.0)]
+
+
+def test_position_numbering_equals_global_row_number(spark, sf_small):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from promolens.plans.common import clean_sales
+    summary = sales.sales_summary(clean_sales(spark, sf_small))
+    got = {(r["outlet"], r["position"]) for r in sales.with_position(summary, ["outlet"]).collect()}
+    brute = {(r["outlet"], r["position"]) for r in
+             summary.select("outlet", F.row_number().over(Window.orderBy("outlet")).alias("position")).collect()}
+    assert got == brute and len(got) == summary.count()

@@ -110,3 +110,19 @@ def test_ingest_exactly_once_after_restart(spark, scratch):
     assert got.count() == got.select("sub_id").distinct().count()
     assert fx.rows(got) == fx.rows(intake.prepare_sales(rows, known, AS_OF))
     assert spark.read.parquet(quar).count() == 8
+
+
+def test_live_estimated_sales_stops_on_unrated_gift(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    rows = spark.createDataFrame([r[:1] + (fx.T0 + dt.timedelta(days=i),) + r[2:]
+                                  for i, r in enumerate(fx.GIVEAWAY_ROWS)], schemas.GIVEAWAY_REPORTS)
+    src = os.path.join(scratch, "src")
+    rows.write.parquet(os.path.join(src, "increment=0"))
+    rates = fx.rates(spark).where("merch_type <> 'pin'")
+    stream = live.read_log_stream(spark, src, schemas.GIVEAWAY_REPORTS)
+    q = live.start_live_estimated_sales(stream, rates, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+    with pytest.raises(StreamingQueryException, match="rate"):
+        q.processAllAvailable()
+    q.stop()
