@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.parsing import parse_measure, parse_report_date
 from promolens.functions.units import BOTTLE, CARTON
-from promolens.operators.cleaning import SALES_FIELDS
+from promolens.operators.cleaning import GIVEAWAY_FIELDS, SALES_FIELDS
 
 # The checks of the quality report, in report order.
 QUALITY_CHECKS = ("total", "blank", "bad_quantity", "bad_liters", "bad_date", "null_outlet",
@@ -158,3 +158,44 @@ def liters_mismatch_reports(clean: DataFrame, pack_size: int = 6) -> DataFrame:
         F.coalesce(F.sum(F.when(off, F.col("liters_sold"))), F.lit(0.0)).alias("liters_reported"),
         F.coalesce(F.sum(F.when(off, expected)), F.lit(0.0)).alias("liters_expected"))
     return per.where(F.col("mismatched") > 0)
+
+
+# The checks of the giveaway quality report, in report order.
+GIVEAWAY_QUALITY_CHECKS = ("total", "blank", "bad_quantity", "bad_date", "null_outlet", "null_gift", "unrated",
+                           "resent")
+
+
+def giveaway_quality_report(raw: DataFrame, rates: DataFrame) -> DataFrame:
+    """Dirty rows of the giveaway log by kind: ``check, rows``, eight checks.
+
+    ``total`` counts every stored row and ``blank`` the blank ones; the other
+    per-row checks count non-blank rows: ``bad_quantity`` (gift count not a
+    plain number), ``bad_date``, ``null_outlet``, ``null_gift`` and
+    ``unrated`` (no liters-per-gift rate for the exact outlet and gift,
+    NULLs included).  ``resent`` is rows minus distinct seq values.  Rows are
+    first summed per (outlet, gift) pair, so the rate lookup sees one row per
+    pair.
+    """
+    blank = F.coalesce(*[F.col(f) for f in GIVEAWAY_FIELDS]).isNull()
+    nb = ~blank
+
+    def count_if(cond: F.Column) -> F.Column:
+        return F.count(F.when(cond, True))
+
+    pairs = raw.groupBy("outlet", "merch_type").agg(
+        F.count(F.lit(1)).alias("total"), count_if(blank).alias("blank"),
+        count_if(nb & parse_measure("quantity").isNull()).alias("bad_quantity"),
+        count_if(nb & parse_report_date("date").isNull()).alias("bad_date"),
+        count_if(nb & F.col("outlet").isNull()).alias("null_outlet"),
+        count_if(nb & F.col("merch_type").isNull()).alias("null_gift"),
+        count_if(nb).alias("_named"))
+    rated = rates.select("outlet", "merch_type", F.lit(True).alias("_rated"))
+    flagged = pairs.join(rated, ["outlet", "merch_type"], "left")
+    unrated = F.when(F.col("_rated").isNull(), F.col("_named")).otherwise(0)
+    per_row = [c for c in GIVEAWAY_QUALITY_CHECKS if c not in ("unrated", "resent")]
+    seqs = raw.select(F.count_distinct("seq")).scalar()
+    wide = flagged.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in per_row],
+                       F.coalesce(F.sum(unrated), F.lit(0)).cast("long").alias("unrated"))
+    wide = wide.withColumn("resent", F.col("total") - seqs)
+    return (wide.unpivot([], list(GIVEAWAY_QUALITY_CHECKS), "check", "rows")
+            .select("check", F.col("rows").cast("long")))

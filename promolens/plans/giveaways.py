@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators import giveaways as gv
+from promolens.operators import quality
 from promolens.operators import rewards as rw
 from promolens.operators import sales
 from promolens.plans import sql_parts as q
@@ -48,6 +49,17 @@ def earned_vs_handed_out(spark: SparkSession, folder: str) -> DataFrame:
     return gv.earned_vs_handed_out(earned, gv.giveaway_totals(clean_giveaways(spark, folder)))
 
 
+def giveaway_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Dirty rows of the giveaway log by kind, eight checks."""
+    return quality.giveaway_quality_report(table(spark, folder, "giveaway_reports"),
+                                           table(spark, folder, "giveaway_rates"))
+
+
+def backdated_giveaways(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet, hand-outs dated over a week before arrival or after it."""
+    return quality.backdated_reports(clean_giveaways(spark, folder))
+
+
 _GTOTALS = """
 SELECT outlet, merch_type, sum(quantity) AS quantity, count(*) AS reports FROM gclean
 WHERE outlet IS NOT NULL AND merch_type IS NOT NULL GROUP BY outlet, merch_type"""
@@ -85,3 +97,25 @@ SELECT coalesce(e.outlet, h.outlet) AS outlet, coalesce(e.item, h.merch_type) AS
 FROM (SELECT t.outlet, r.item, CAST(floor(({_T_ZERO}) / r.threshold) AS BIGINT) AS reward_qty
       FROM totals AS t JOIN rules AS r USING (outlet)) AS e
 FULL JOIN ({_GTOTALS}) AS h ON h.outlet = e.outlet AND h.merch_type = e.item""")
+GIVEAWAY_QUALITY_REPORT_SQL = f"""
+WITH f AS (
+  SELECT r.seq, coalesce(r.date, r.outlet, r.promo, r.merch_type, r.quantity) IS NULL AS blank,
+         {q.MEASURE_QUANTITY} IS NULL AS bq, {q.ISO_DATE} IS NULL AS bd,
+         r.outlet IS NULL AS no, r.merch_type IS NULL AS ng, g.outlet IS NULL AS ur
+  FROM giveaway_reports AS r
+  LEFT JOIN giveaway_rates AS g ON g.outlet = r.outlet AND g.merch_type = r.merch_type),
+c AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE blank) AS blank,
+         count(*) FILTER (WHERE NOT blank AND bq) AS bad_quantity,
+         count(*) FILTER (WHERE NOT blank AND bd) AS bad_date,
+         count(*) FILTER (WHERE NOT blank AND no) AS null_outlet,
+         count(*) FILTER (WHERE NOT blank AND ng) AS null_gift,
+         count(*) FILTER (WHERE NOT blank AND ur) AS unrated,
+         count(*) - count(DISTINCT seq) AS resent FROM f)
+SELECT "check", CAST(rows AS BIGINT) AS rows FROM c
+UNPIVOT (rows FOR "check" IN (total, blank, bad_quantity, bad_date, null_outlet, null_gift, unrated, resent))"""
+BACKDATED_GIVEAWAYS_SQL = q.with_clean("""
+SELECT outlet, CAST(count(*) FILTER (WHERE late > 7) AS BIGINT) AS backdated,
+       CAST(count(*) FILTER (WHERE late < 0) AS BIGINT) AS future_dated, CAST(max(late) AS INTEGER) AS max_days_late
+FROM (SELECT outlet, date_diff('day', date, CAST(received_at AS DATE)) AS late FROM gclean WHERE date IS NOT NULL) AS d
+GROUP BY outlet HAVING count(*) FILTER (WHERE late > 7) > 0 OR count(*) FILTER (WHERE late < 0) > 0""")
