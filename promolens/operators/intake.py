@@ -112,7 +112,8 @@ def merge_log(log: DataFrame, new_rows: DataFrame, key: str = "seq") -> DataFram
     new rows whose key the log lacks.  Merging the same rows again changes
     nothing."""
     base = log.dropDuplicates([key])
-    # The anti join needs only the stored keys, so it reads the key column of
-    # the log itself rather than the de-duplicated rows.
-    fresh = new_rows.dropDuplicates([key]).join(log.select(key), key, "left_anti")
+    # The anti join needs only the stored keys: the key column alone, made
+    # distinct map-side first so that a submission resent many times reaches
+    # the shuffle once per task.
+    fresh = new_rows.dropDuplicates([key]).join(log.select(key).distinct(), key, "left_anti")
     return base.unionByName(fresh.select(*base.columns))
