@@ -116,3 +116,12 @@ def test_localized_views(spark):
     assert cleaning.localized_view(clean, "merchandise").columns == ["Nama Toko", "Unit", "Qty"]
     tx = cleaning.localized_view(clean, "transactions")
     assert tx.columns == ["Tanggal", "Nama Toko", "Promo", "Qty", "Liter"] and tx.count() == 8
+
+
+def test_log_folder_with_mixed_file_schemas(spark, scratch):
+    folder = os.path.join(scratch, "log")
+    fx.sales_raw(spark).where("seq <= 3").write.parquet(os.path.join(folder, "a"))
+    fx.sales_raw(spark).where("seq > 3").drop("liters_sold").write.parquet(os.path.join(folder, "b"))
+    log = read_log(spark, folder, recursiveFileLookup="true")
+    assert log.schema == schemas.SALES_REPORTS and log.count() == 10
+    assert log.where("liters_sold is not null").count() == 3
