@@ -110,8 +110,11 @@ def backdated_reports(clean: DataFrame, max_days: int = 7) -> DataFrame:
     ``outlet, backdated, future_dated, max_days_late``; outlets with neither
     kind give no row.  Such reports still count in every total.
     """
+    # Arrival day as the UTC calendar date of the instant, whatever the
+    # session time zone (the logs store UTC wall time).
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
     dated = clean.where(F.col("date").isNotNull()).withColumn(
-        "_late", F.datediff(F.to_date("received_at"), F.col("date")))
+        "_late", F.datediff(arrival_day, F.col("date")))
     per = dated.groupBy("outlet").agg(
         F.count(F.when(F.col("_late") > max_days, True)).alias("backdated"),
         F.count(F.when(F.col("_late") < 0, True)).alias("future_dated"),
