@@ -67,7 +67,10 @@ def clean_sales_log(raw: DataFrame, require: Sequence[str] = REQUIRE_QUANTITY,
     outlet, unit, quantity DOUBLE, liters_sold DOUBLE.  Outlet and unit are
     kept exactly as typed.  Zero, negative and fractional quantities are kept.
     """
-    kept = drop_blank_rows(raw, SALES_FIELDS)
+    # A blank row has no measures, so a policy that requires one drops it
+    # anyway; only the lenient policy needs the explicit blank check.  Leaving
+    # it out lets the scan skip report fields a job does not use.
+    kept = raw if require else drop_blank_rows(raw, SALES_FIELDS)
     typed = coerce_numeric(kept, ("quantity", "liters_sold"))
     typed = typed.withColumn("date", parse_report_date("date", date_formats))
     typed = ensure_liters(typed, pack_size)
@@ -82,8 +85,8 @@ def clean_giveaway_log(raw: DataFrame, date_formats: tuple[str, ...] = ("iso",))
     Output columns: seq, received_at, date DATE, outlet, promo, merch_type,
     quantity DOUBLE (gifts).
     """
-    kept = drop_blank_rows(raw, GIVEAWAY_FIELDS)
-    typed = coerce_numeric(kept, ("quantity",)).withColumn("date", parse_report_date("date", date_formats))
+    # The gift count is required, which already rules out blank rows.
+    typed = coerce_numeric(raw, ("quantity",)).withColumn("date", parse_report_date("date", date_formats))
     typed = require_measures(typed, ("quantity",))
     ids = [c for c in ("seq", "received_at") if c in raw.columns]
     return typed.select(*ids, "date", "outlet", "promo", "merch_type", "quantity")

@@ -35,8 +35,8 @@ def test_ledger_plan_has_no_python_and_one_log_scan(spark, sf_small):
 def test_summary_scan_prunes_and_pushes(spark, sf_small):
     plan = _formatted(sales_jobs.sales_summary(spark, sf_small))
     read_schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
-    # Only the five report fields are read (all five decide whether a row is blank).
-    assert "received_at" not in read_schema and "seq" not in read_schema
+    # Liters per outlet needs outlet, quantity (the required measure) and liters only.
+    assert sorted(f.split(":")[0] for f in read_schema.split(",")) == ["liters_sold", "outlet", "quantity"]
     assert "IsNotNull(outlet)" in plan
 
 
