@@ -10,7 +10,9 @@ from promolens.operators import rewards as rw
 from promolens.operators.cleaning import REQUIRE_NONE
 from promolens.plans import sql_parts as q
 from promolens.plans.common import clean_sales, known, rule_lists, rules, table
+from promolens.session import work_folder
 from promolens.sources import rules as rule_io
+from promolens.sources.sinks import publish
 
 # The run date stamped on snapshots; fixed so a rerun reproduces a report.
 SNAPSHOT_DATE = _dt.date(2025, 10, 1)
@@ -18,14 +20,33 @@ SNAPSHOT_DATE = _dt.date(2025, 10, 1)
 FLAT_STOCK = 50
 
 
-def load_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Map-form rule documents as one row per valid rule."""
-    return rules(spark, folder)
-
-
-def load_rule_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """List-form rule documents as one row per valid entry."""
-    return rule_lists(spark, folder)
+def load_rules(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Map-form rule documents as one row per valid rule.
+
+    Publishes beside it, under ``out``, the quarantine of rules left out for
+    a missing, zero or negative threshold and the list of known outlets
+    (empty documents included), and returns the published rule table.
+    """
+    out = out or work_folder(spark, "load_rules")
+    docs = table(spark, folder, "rule_docs")
+    publish({
+        "rules": rule_io.load_rules(docs),
+        "quarantine": rule_io.rule_doc_problems(docs),
+        "known_outlets": rule_io.known_outlets(docs),
+    }, out)
+    return spark.read.parquet(f"{out}/rules")
+
+
+def load_rule_lists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """List-form rule documents as one row per valid entry; publishes the
+    quarantine of entries left out beside it under ``out``."""
+    out = out or work_folder(spark, "load_rule_lists")
+    lists = table(spark, folder, "rule_lists")
+    publish({
+        "rules": rule_io.load_rule_lists(lists),
+        "quarantine": rule_io.rule_list_problems(lists),
+    }, out)
+    return spark.read.parquet(f"{out}/rules")
 
 
 def rule_problems(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,14 +79,23 @@ def _problems(entries: DataFrame, source: str) -> DataFrame:
                       .otherwise(F.lit("not_positive")).alias("reason"))
 
 
+def rule_doc_problems(rule_docs: DataFrame) -> DataFrame:
+    """Quarantine of the map-form loader (see ``rule_problems``)."""
+    return _problems(rule_doc_entries(rule_docs), "docs")
+
+
+def rule_list_problems(rule_lists: DataFrame) -> DataFrame:
+    """Quarantine of the list-form loader (see ``rule_problems``)."""
+    return _problems(rule_list_entries(rule_lists), "lists")
+
+
 def rule_problems(rule_docs: DataFrame, rule_lists: DataFrame) -> DataFrame:
     """Rule entries left out at load, from both forms, with the reason.
 
     Columns: source (docs | lists), outlet, rule_pos, item, unit, threshold,
     reason (missing | not_positive).  This is the quarantine of the loaders.
     """
-    return _problems(rule_doc_entries(rule_docs), "docs").unionByName(
-        _problems(rule_list_entries(rule_lists), "lists"))
+    return rule_doc_problems(rule_docs).unionByName(rule_list_problems(rule_lists))
 
 
 def read_rule_file(spark, path: str) -> DataFrame:

@@ -182,3 +182,17 @@ def test_position_numbering_equals_global_row_number(spark, sf_small):
     brute = {(r["outlet"], r["position"]) for r in
              summary.select("outlet", F.row_number().over(Window.orderBy("outlet")).alias("position")).collect()}
     assert got == brute and len(got) == summary.count()
+
+
+def test_position_numbering_across_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        df = spark.range(0, 5000).select(F.format_string("o%05d", (F.col("id") * 7919) % 5000).alias("outlet"))
+        got = [(r["outlet"], r["position"]) for r in sales.with_position(df, ["outlet"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert sorted(got) == [(f"o{i:05d}", i + 1) for i in range(5000)]
