@@ -1,5 +1,6 @@
-"""Data-quality views of the sales log: dirty-row counts, unknown outlets,
-back-dated reports and cheap monitoring estimates."""
+"""Data-quality views of the report logs: dirty-row counts of both logs,
+unknown and variant outlet names, back-dated reports, liters that disagree
+with quantity and unit, and cheap monitoring estimates."""
 
 from __future__ import annotations
 
