@@ -13,13 +13,15 @@ from promolens.functions.units import (
     CARTON,
     PACK_SIZE,
     floor_div,
+    implied_liters,
     is_whole_at_least,
     liters_on_read,
     liters_on_submit,
+    report_date,
 )
 
 __all__ = [
-    "BOTTLE", "CARTON", "PACK_SIZE", "floor_div", "is_whole_at_least", "liters_label",
+    "BOTTLE", "CARTON", "PACK_SIZE", "floor_div", "implied_liters", "is_whole_at_least", "liters_label",
     "liters_on_read", "liters_on_submit", "parse_dmy_date", "parse_iso_date", "parse_measure",
-    "parse_report_date", "promo_label", "report_date_format", "stock_label", "whole", "whole_text",
+    "parse_report_date", "promo_label", "report_date", "report_date_format", "stock_label", "whole", "whole_text",
 ]

@@ -38,3 +38,14 @@ def is_whole_at_least(c: Column | str, low: int = 1) -> Column:
     """True when the number is finite, whole and at least ``low``; NULL stays false."""
     x = _col(c)
     return F.coalesce(x.isNotNull() & ~F.isnan(x) & (x % 1 == 0) & (x >= low), F.lit(False))
+
+
+def implied_liters(quantity: Column | str, liters_per_item: Column | str) -> Column:
+    """Liters a hand-out stands for: gifts x liters per gift."""
+    return _col(quantity) * _col(liters_per_item)
+
+
+def report_date(date: Column | str, as_of=None) -> Column:
+    """The report date, or the run date ``as_of`` (today when None) when empty."""
+    run = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
+    return F.coalesce(_col(date), run)

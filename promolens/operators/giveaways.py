@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.labels import liters_label, stock_label
+from promolens.functions.units import implied_liters
 
 _PAIR = ["outlet", "merch_type"]
 
@@ -47,7 +48,7 @@ def estimated_sales_detail(clean: DataFrame, rates: DataFrame, check: bool = Tru
         check_rates(clean, rates)
     joined = clean.join(rates.select(*_PAIR, "liters_per_item"), _PAIR, "inner")
     return joined.select("seq", "date", "outlet", "promo", "merch_type", "quantity",
-                         (F.col("quantity") * F.col("liters_per_item")).alias("liters_sold"))
+                         implied_liters("quantity", "liters_per_item").alias("liters_sold"))
 
 
 def estimated_sales(clean: DataFrame, rates: DataFrame, check: bool = True) -> DataFrame:
@@ -72,7 +73,7 @@ def estimated_from_used(used: DataFrame, rates: DataFrame) -> DataFrame:
     """Price per-pair gift totals and add them up per outlet."""
     priced = used.where(F.col("outlet").isNotNull()).join(rates.select(*_PAIR, "liters_per_item"), _PAIR, "inner")
     return priced.groupBy("outlet").agg(
-        F.coalesce(F.sum(F.col("used") * F.col("liters_per_item")), F.lit(0.0)).alias("liters_sold"))
+        F.coalesce(F.sum(implied_liters("used", "liters_per_item")), F.lit(0.0)).alias("liters_sold"))
 
 
 def giveaway_totals(clean: DataFrame) -> DataFrame:

@@ -20,16 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.labels import promo_label, whole_text
-from promolens.functions.units import BOTTLE, CARTON, is_whole_at_least, liters_on_submit
+from promolens.functions.units import BOTTLE, CARTON, is_whole_at_least, liters_on_submit, report_date
 
 SALES_FORM = "sales"
 GIVEAWAY_FORM = "giveaway"
 
 
-def _run_date(as_of: _dt.date | None) -> F.Column:
-    return F.lit(as_of).cast("date") if as_of is not None else F.current_date()
-
-
 def check_sales_submissions(submissions: DataFrame, known: DataFrame) -> DataFrame:
     """Sales-form submissions with ``reject_reason``: unknown_outlet, bad_unit,
     bad_quantity, in that order, or NULL when accepted."""
@@ -61,7 +57,7 @@ def accepted_sales(checked: DataFrame, as_of: _dt.date | None = None) -> DataFra
     ``sub_id, date, outlet, unit, quantity, liters_sold``; a missing date
     becomes the run date ``as_of`` (today by default)."""
     ok = checked.where(F.col("reject_reason").isNull())
-    return ok.select("sub_id", F.coalesce("date", _run_date(as_of)).alias("date"), "outlet", "unit", "quantity",
+    return ok.select("sub_id", report_date("date", as_of).alias("date"), "outlet", "unit", "quantity",
                      liters_on_submit("quantity", "unit").cast("double").alias("liters_sold"))
 
 
@@ -69,7 +65,7 @@ def accepted_giveaways(checked: DataFrame, as_of: _dt.date | None = None) -> Dat
     """Log rows of accepted giveaway submissions:
     ``sub_id, date, outlet, promo, merch_type, quantity``."""
     ok = checked.where(F.col("reject_reason").isNull())
-    return ok.select("sub_id", F.coalesce("date", _run_date(as_of)).alias("date"), "outlet",
+    return ok.select("sub_id", report_date("date", as_of).alias("date"), "outlet",
                      promo_label("liters_per_item", "merch_type").alias("promo"), "merch_type", "quantity")
 
 
