@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.labels import liters_label, whole
 from promolens.functions.units import BOTTLE, CARTON, PACK_SIZE
+from promolens.session import checkpoint_root
 
 
 def _sum0(c) -> F.Column:
@@ -139,6 +140,7 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "positio
     checkpointed so both uses see the same partitioning.
     """
     ordered = df.orderBy(*order_cols).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     local = Window.partitionBy("_part").orderBy(*order_cols)
     numbered = ordered.withColumn("_local", F.row_number().over(local))

@@ -20,7 +20,7 @@ from promolens.operators import cleaning, giveaways, rewards, sales
 from promolens.plans import sql_parts as q
 from promolens.plans.common import clean_giveaways, clean_sales, known, rules, table
 from promolens.plans.rewards import FLAT_STOCK
-from promolens.session import work_folder
+from promolens.session import checkpoint_root, work_folder
 from promolens.sources.sinks import publish, write_table
 from promolens.sources.tables import read_table
 
@@ -41,6 +41,7 @@ def sales_dashboard(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or work_folder(spark, "sales_dashboard")
     raw = read_table(spark, folder, "sales_reports", missing_ok=True)
     clean = snapshot(spark, cleaning.clean_sales_log(raw), f"{out}/clean_log")
+    checkpoint_root(spark)
     totals = sales.outlet_totals(clean).checkpoint(eager=True)
     summary = totals.select("outlet", "liters_sold")
     publish({
@@ -61,6 +62,7 @@ def giveaway_dashboard(spark: SparkSession, folder: str, out: str | None = None)
     raw = read_table(spark, folder, "giveaway_reports", missing_ok=True)
     clean = snapshot(spark, cleaning.clean_giveaway_log(raw), f"{out}/clean_log")
     rates = table(spark, folder, "giveaway_rates")
+    checkpoint_root(spark)
     used = giveaways.used_by_pair(clean).checkpoint(eager=True)
     giveaways.check_rates(used, rates)
     publish({

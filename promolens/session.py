@@ -54,21 +54,25 @@ def build_session(master: str | None = None, app_name: str = "promolens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``; also makes sure
+    the context has a checkpoint folder for ``DataFrame.checkpoint``.
 
-    When the setting is unset, a local session gets a private folder; a
+    When nothing is configured, a local session gets a private folder; a
     cluster session must name a shared folder, since executors on other
     hosts cannot see a machine-local path.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="promolens-")
+    current = sc.getCheckpointDir()
+    if root:
+        if not current:
+            sc.setCheckpointDir(root)
+        return root
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = tempfile.mkdtemp(prefix="promolens-")
     sc.setCheckpointDir(root)
     return root
 
