@@ -32,6 +32,12 @@ def read_log(spark: SparkSession, paths: str | list[str], schema: T.StructType =
     the same schema, the state before the first report arrives.  Any other
     read error (permissions, corrupt files) still fails the job.
     """
+    if fmt == "csv":
+        # Exported sheets carry a header row; checking it against the declared
+        # schema refuses a file whose columns were renamed or reordered
+        # instead of reading it by position.
+        options = {"header": "true", "enforceSchema": "false", "quote": '"', "escape": '"',
+                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **options}
     reader = spark.read.schema(schema).format(fmt).options(**options)
     try:
         return reader.load(paths)

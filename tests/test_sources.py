@@ -125,3 +125,18 @@ def test_log_folder_with_mixed_file_schemas(spark, scratch):
     log = read_log(spark, folder, recursiveFileLookup="true")
     assert log.schema == schemas.SALES_REPORTS and log.count() == 10
     assert log.where("liters_sold is not null").count() == 3
+
+
+def test_csv_log_reads_by_name_and_refuses_reordered_columns(spark, scratch):
+    good = os.path.join(scratch, "good.csv")
+    bad = os.path.join(scratch, "bad.csv")
+    with open(good, "w", encoding="utf-8") as f:
+        f.write("seq,received_at,date,outlet,unit,quantity,liters_sold\n"
+                "1,2025-05-01 10:00:00,2025-05-01, North ,dus,2,12\n")
+    with open(bad, "w", encoding="utf-8") as f:
+        f.write("seq,received_at,date,unit,outlet,quantity,liters_sold\n"
+                "1,2025-05-01 10:00:00,2025-05-01,dus,North,2,12\n")
+    rows = read_log(spark, good, fmt="csv").collect()
+    assert [(r["outlet"], r["unit"], r["quantity"]) for r in rows] == [(" North ", "dus", "2")]
+    with pytest.raises(Exception):
+        read_log(spark, bad, fmt="csv").collect()
