@@ -85,6 +85,29 @@ def start_live_rewards(log_stream: DataFrame, rules: DataFrame, out: str, checkp
                   lambda totals: rewards.rewards_from_totals(totals, rules), **kw)
 
 
+def start_live_sales_tables(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str,
+                            procured: int = 50, **kw) -> StreamingQuery:
+    """Keep the sales table, the merchandise ledger and the rewards current
+    from one running aggregate: one state store and one pass over each batch
+    of reports feed all three, published to ``out/sales``, ``out/ledger``
+    and ``out/rewards`` after every batch."""
+    def publish_all(totals: DataFrame, epoch_id: int) -> None:
+        totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            totals.select("outlet", "liters_sold").write.mode("overwrite").parquet(f"{out}/sales")
+            rewards.ledger_from_totals(totals, rules, procured).write.mode("overwrite").parquet(f"{out}/ledger")
+            rewards.rewards_from_totals(totals, rules).write.mode("overwrite").parquet(f"{out}/rewards")
+        finally:
+            totals.unpersist()
+
+    writer = (running_outlet_totals(log_stream).writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint).foreachBatch(publish_all))
+    trigger = kw.get("trigger")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def running_gifts_used(giveaway_stream: DataFrame) -> DataFrame:
     """Running gifts handed out per (outlet, merch_type) of the cleaned giveaway stream."""
     return giveaways.used_by_pair(cleaning.clean_giveaway_log(giveaway_stream))

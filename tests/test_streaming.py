@@ -126,3 +126,19 @@ def test_live_estimated_sales_stops_on_unrated_gift(spark, scratch):
     with pytest.raises(StreamingQueryException, match="rate"):
         q.processAllAvailable()
     q.stop()
+
+
+def test_one_stream_feeds_sales_ledger_and_rewards(spark, scratch):
+    rows = _rows_with_arrival(spark)
+    rules = load_rules(fx.rule_docs(spark))
+    out = os.path.join(scratch, "tables")
+
+    def start(src):
+        stream = live.read_log_stream(spark, src, schemas.SALES_REPORTS)
+        return (live.start_live_sales_tables(stream, rules, out, os.path.join(scratch, "cp")),)
+
+    _replay(spark, scratch, rows, start)
+    clean = cleaning.clean_sales_log(rows)
+    assert fx.rows(spark.read.parquet(f"{out}/sales")) == fx.rows(sales.sales_summary(clean))
+    assert fx.rows(spark.read.parquet(f"{out}/ledger")) == fx.rows(rewards.merchandise_ledger(clean, rules))
+    assert fx.rows(spark.read.parquet(f"{out}/rewards")) == fx.rows(rewards.rewards(clean, rules))
