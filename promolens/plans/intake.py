@@ -17,6 +17,7 @@ from promolens.operators import intake
 from promolens.plans.common import known, table
 from promolens.session import work_folder
 from promolens.sources.sinks import append_reports, write_table
+from promolens.sources.tables import is_missing_path
 
 # The run date given to submissions that left the date empty; fixed so that
 # re-running an intake reproduces the same rows.
@@ -66,7 +67,9 @@ def merge_into_table(spark: SparkSession, target: str, new_rows: DataFrame, init
     """
     try:
         current = spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         write_table(intake.merge_log(initial, new_rows, key), target)
         return
     fresh = new_rows.dropDuplicates([key]).join(current.select(key), key, "left_anti")

@@ -19,7 +19,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
+    """True when a read failed only because the path does not exist."""
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     return (cond() if cond else "") == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
@@ -42,7 +43,7 @@ def read_log(spark: SparkSession, paths: str | list[str], schema: T.StructType =
     try:
         return reader.load(paths)
     except AnalysisException as err:
-        if missing_ok and _is_missing_path(err):
+        if missing_ok and is_missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 
