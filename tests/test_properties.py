@@ -72,3 +72,35 @@ def test_backdated_counts(spark):
     from promolens.operators import quality
     got = fx.rows(quality.backdated_reports(cleaning.clean_sales_log(fx.sales_raw(spark, rows))))
     assert got == {("North", 1, 1, 19)}
+
+
+def _py_measure(text):
+    import re
+    if text is None:
+        return None
+    t = text.strip(" \t")
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
+
+
+field = st.one_of(st.none(), st.sampled_from(["3", " 7", "2.5", "-4", "0", "3d", "n/a", "", "1e2", "NaN", "１"]))
+raw_row = st.tuples(st.one_of(st.none(), st.sampled_from(["2025-05-01", "01/05/2025", "junk"])),
+                    st.one_of(st.none(), st.sampled_from(OUTLETS)), st.one_of(st.none(), st.sampled_from(UNITS)),
+                    field, field)
+
+
+@SETTINGS
+@given(st.lists(raw_row, min_size=1, max_size=30))
+def test_cleaning_policies_match_a_plain_statement(spark, rows):
+    raw = fx.sales_raw(spark, [(i, fx.T0, *r) for i, r in enumerate(rows)])
+    for require in (cleaning.REQUIRE_QUANTITY, cleaning.REQUIRE_BOTH, cleaning.REQUIRE_NONE):
+        expected = set()
+        for i, (d, o, u, q, l) in enumerate(rows):
+            if all(v is None for v in (d, o, u, q, l)):
+                continue
+            pq, pl = _py_measure(q), _py_measure(l)
+            if ("quantity" in require and pq is None) or ("liters_sold" in require and pl is None):
+                continue
+            expected.add((i, o, u, pq, pl))
+        got = {(r["seq"], r["outlet"], r["unit"], r["quantity"], r["liters_sold"])
+               for r in cleaning.clean_sales_log(raw, require).collect()}
+        assert got == expected
