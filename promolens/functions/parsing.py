@@ -26,20 +26,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_measure(c: Column | str) -> Column:
-    """Text measure -> DOUBLE, NULL unless it is a plain decimal number
-    (``DECIMAL_PATTERN``); ASCII spaces and tabs around it are ignored.
+def _trimmed(c: Column | str) -> Column:
+    return F.btrim(_col(c), F.lit(" \t"))
+
+
+def is_plain_number(c: Column | str) -> Column:
+    """True when the text is a plain decimal number (``DECIMAL_PATTERN``)
+    once ASCII spaces and tabs around it are ignored.
 
     The shape is checked without a regular expression, which measured about
     a third faster: deleting the ASCII digits must leave nothing but an
     optional leading sign and at most one decimal point, and at least one
     digit must have been deleted.
     """
-    t = F.btrim(_col(c), F.lit(" \t"))
+    t = _trimmed(c)
     rest = F.translate(t, "0123456789", "")
     signed = rest.isin("+", "-", "+.", "-.") & (F.substring(t, 1, 1) == F.substring(rest, 1, 1))
-    shaped = (F.length(t) > F.length(rest)) & (rest.isin("", ".") | signed)
-    return F.when(shaped, t.try_cast("double"))
+    return (F.length(t) > F.length(rest)) & (rest.isin("", ".") | signed)
+
+
+def plain_number_value(c: Column | str) -> Column:
+    """The DOUBLE value of text already known to pass ``is_plain_number``.
+
+    Used after a filter on ``is_plain_number`` so the shape is checked once
+    per row: the optimizer copies a filter's condition below a projection,
+    so a guarded parse in both places would check every row twice.
+    """
+    return _trimmed(c).try_cast("double")
+
+
+def parse_measure(c: Column | str) -> Column:
+    """Text measure -> DOUBLE, NULL unless it is a plain decimal number
+    (``DECIMAL_PATTERN``); ASCII spaces and tabs around it are ignored."""
+    return F.when(is_plain_number(c), plain_number_value(c))
 
 
 def parse_iso_date(c: Column | str) -> Column:

@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.labels import whole
-from promolens.functions.parsing import parse_measure, parse_report_date, report_date_format
+from promolens.functions.parsing import (
+    is_plain_number,
+    parse_measure,
+    parse_report_date,
+    plain_number_value,
+    report_date_format,
+)
 from promolens.functions.units import liters_on_read
 
 SALES_FIELDS = ("date", "outlet", "unit", "quantity", "liters_sold")
@@ -43,6 +49,16 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: parse_measure(c) for c in cols if c in df.columns})
 
 
+def _typed_measures(df: DataFrame, cols: Sequence[str], require: Sequence[str]) -> DataFrame:
+    """Parse the measures ``cols``; rows whose required measures do not parse
+    are dropped first, so those measures are shape-checked once per row."""
+    required = [c for c in require if c in df.columns]
+    for c in required:
+        df = df.where(is_plain_number(c))
+    return df.withColumns({c: plain_number_value(c) if c in required else parse_measure(c)
+                           for c in cols if c in df.columns})
+
+
 def require_measures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows missing any of the measures ``cols``."""
     return df.na.drop(subset=list(cols)) if cols else df
@@ -71,10 +87,10 @@ def clean_sales_log(raw: DataFrame, require: Sequence[str] = REQUIRE_QUANTITY,
     # anyway; only the lenient policy needs the explicit blank check.  Leaving
     # it out lets the scan skip report fields a job does not use.
     kept = raw if require else drop_blank_rows(raw, SALES_FIELDS)
-    typed = coerce_numeric(kept, ("quantity", "liters_sold"))
+    typed = _typed_measures(kept, ("quantity", "liters_sold"), require)
     typed = typed.withColumn("date", parse_report_date("date", date_formats))
     typed = ensure_liters(typed, pack_size)
-    typed = require_measures(typed, require)
+    typed = require_measures(typed, [m for m in require if m not in raw.columns])
     ids = [c for c in ("seq", "received_at") if c in raw.columns]
     return typed.select(*ids, "date", "outlet", "unit", "quantity", "liters_sold")
 
@@ -86,7 +102,7 @@ def clean_giveaway_log(raw: DataFrame, date_formats: tuple[str, ...] = ("iso",))
     quantity DOUBLE (gifts).
     """
     # The gift count is required, which already rules out blank rows.
-    typed = coerce_numeric(raw, ("quantity",)).withColumn("date", parse_report_date("date", date_formats))
+    typed = _typed_measures(raw, ("quantity",), ("quantity",)).withColumn("date", parse_report_date("date", date_formats))
     typed = require_measures(typed, ("quantity",))
     ids = [c for c in ("seq", "received_at") if c in raw.columns]
     return typed.select(*ids, "date", "outlet", "promo", "merch_type", "quantity")
