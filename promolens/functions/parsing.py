@@ -32,7 +32,7 @@ def _trimmed(c: Column | str) -> Column:
 
 def is_plain_number(c: Column | str) -> Column:
     """True when the text is a plain decimal number (``DECIMAL_PATTERN``)
-    once ASCII spaces and tabs around it are ignored.
+    once ASCII spaces and tabs around it are ignored; NULL text is False.
 
     The shape is checked without a regular expression, which measured about
     a third faster: deleting the ASCII digits must leave nothing but an
@@ -42,7 +42,8 @@ def is_plain_number(c: Column | str) -> Column:
     t = _trimmed(c)
     rest = F.translate(t, "0123456789", "")
     signed = rest.isin("+", "-", "+.", "-.") & (F.substring(t, 1, 1) == F.substring(rest, 1, 1))
-    return (F.length(t) > F.length(rest)) & (rest.isin("", ".") | signed)
+    shaped = (F.length(t) > F.length(rest)) & (rest.isin("", ".") | signed)
+    return F.coalesce(shaped, F.lit(False))
 
 
 def plain_number_value(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.parsing import parse_measure, parse_report_date
+from promolens.functions.parsing import is_plain_number, parse_report_date
 from promolens.functions.units import BOTTLE, CARTON
 from promolens.operators.cleaning import GIVEAWAY_FIELDS, SALES_FIELDS
 
@@ -34,8 +34,8 @@ def quality_flag_sums(raw: DataFrame) -> DataFrame:
     return raw.groupBy("outlet").agg(
         F.count(F.lit(1)).alias("total"),
         count_if(blank).alias("blank"),
-        count_if(nb & parse_measure("quantity").isNull()).alias("bad_quantity"),
-        count_if(nb & parse_measure("liters_sold").isNull()).alias("bad_liters"),
+        count_if(nb & ~is_plain_number("quantity")).alias("bad_quantity"),
+        count_if(nb & ~is_plain_number("liters_sold")).alias("bad_liters"),
         count_if(nb & parse_report_date("date").isNull()).alias("bad_date"),
         count_if(nb & F.col("outlet").isNull()).alias("null_outlet"),
         count_if(nb).alias("_named"),
@@ -188,7 +188,7 @@ def giveaway_quality_report(raw: DataFrame, rates: DataFrame) -> DataFrame:
 
     pairs = raw.groupBy("outlet", "merch_type").agg(
         F.count(F.lit(1)).alias("total"), count_if(blank).alias("blank"),
-        count_if(nb & parse_measure("quantity").isNull()).alias("bad_quantity"),
+        count_if(nb & ~is_plain_number("quantity")).alias("bad_quantity"),
         count_if(nb & parse_report_date("date").isNull()).alias("bad_date"),
         count_if(nb & F.col("outlet").isNull()).alias("null_outlet"),
         count_if(nb & F.col("merch_type").isNull()).alias("null_gift"),
