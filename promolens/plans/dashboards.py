@@ -40,7 +40,8 @@ def sales_dashboard(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     out = out or work_folder(spark, "sales_dashboard")
     raw = read_table(spark, folder, "sales_reports", missing_ok=True)
-    clean = snapshot(spark, cleaning.clean_sales_log(raw), f"{out}/clean_log")
+    # The arrival time feeds none of the published tables, so the snapshot leaves it out.
+    clean = snapshot(spark, cleaning.clean_sales_log(raw).drop("received_at"), f"{out}/clean_log")
     checkpoint_root(spark)
     totals = sales.outlet_totals(clean).checkpoint(eager=True)
     summary = totals.select("outlet", "liters_sold")
