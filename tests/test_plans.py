@@ -47,3 +47,15 @@ def test_summary_aggregates_before_baseline_join(spark, sf_small):
     join = plan.find("Join")
     assert agg != -1 and join != -1 and join < agg  # printed top-down
     assert os.path.basename(sf_small) in plan
+
+
+def test_heavy_outlet_total_reuses_the_count_shuffle(spark, sf_small):
+    from promolens.plans import logs
+    df = logs.approx_heavy_outlets(spark, sf_small)
+    df.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    # After execution the scalar total reads the per-outlet counts' shuffle
+    # instead of scanning the log a second time.
+    assert "ReusedExchange" in buf.getvalue()
