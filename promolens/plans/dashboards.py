@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolens.functions.labels import whole
 from promolens.operators import cleaning, giveaways, rewards, sales
 from promolens.plans import sql_parts as q
 from promolens.plans.common import clean_giveaways, clean_sales, known, rules, table
@@ -50,9 +51,9 @@ def sales_dashboard(spark: SparkSession, folder: str, out: str | None = None) ->
         "detail_report": cleaning.detail_report(clean),
         "sales_series": sales.sales_series(summary),
     }, out)
-    table_ = sales.attach_baseline(summary.withColumn("liters_sold", F.col("liters_sold").try_cast("long")),
-                                   table(spark, folder, "baselines"))
-    return table_.select("outlet", "history_avg", "liters_sold", "growth")
+    sales_table = sales.attach_baseline(summary.withColumn("liters_sold", whole("liters_sold")),
+                                        table(spark, folder, "baselines"))
+    return sales_table.select("outlet", "history_avg", "liters_sold", "growth")
 
 
 def giveaway_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
