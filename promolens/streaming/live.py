@@ -50,9 +50,11 @@ def _publisher(out: str, transform: Callable[[DataFrame], DataFrame] | None = No
 
 
 def _start(agg: DataFrame, out: str, checkpoint: str, transform=None, trigger: dict | None = None,
-           name: str | None = None) -> StreamingQuery:
+           name: str | None = None, publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start a complete-mode query over ``agg`` that publishes after every
+    batch, by default the (transformed) table to ``out``."""
     writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_publisher(out, transform)))
+              .foreachBatch(publish or _publisher(out, transform)))
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
@@ -100,12 +102,7 @@ def start_live_sales_tables(log_stream: DataFrame, rules: DataFrame, out: str, c
         finally:
             totals.unpersist()
 
-    writer = (running_outlet_totals(log_stream).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish_all))
-    trigger = kw.get("trigger")
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(running_outlet_totals(log_stream), out, checkpoint, publish=publish_all, **kw)
 
 
 def running_gifts_used(giveaway_stream: DataFrame) -> DataFrame:
