@@ -104,3 +104,27 @@ def test_cleaning_policies_match_a_plain_statement(spark, rows):
         got = {(r["seq"], r["outlet"], r["unit"], r["quantity"], r["liters_sold"])
                for r in cleaning.clean_sales_log(raw, require).collect()}
         assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=1, max_value=12), min_size=1, max_size=20),
+       st.lists(st.integers(min_value=1, max_value=18), min_size=0, max_size=10))
+def test_merge_keeps_one_row_per_id_and_is_idempotent(spark, log_ids, new_ids):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from promolens.operators import intake
+    from promolens.plans.intake import merge_into_table
+    log = fx.sales_raw(spark, [(i, fx.T0, "2025-05-01", "North", "botol", "1", "1") for i in log_ids])
+    new = fx.sales_raw(spark, [(i, fx.T0, "2025-06-01", "East", "dus", "2", "12") for i in new_ids])
+    target = tempfile.mkdtemp(prefix="promolens-merge-") + "/t"
+    merge_into_table(spark, target, new, log)
+    first = sorted(map(tuple, spark.read.parquet(target).collect()))
+    merge_into_table(spark, target, new, log)
+    second = sorted(map(tuple, spark.read.parquet(target).collect()))
+    assert first == second
+    assert sorted(r[0] for r in first) == sorted(set(log_ids) | set(new_ids))
+    stored = {r[0]: r[3] for r in first}
+    assert all(stored[i] == "North" for i in log_ids)
+    assert intake.merge_log(log, new).select(F.countDistinct("seq")).first()[0] == len(first)
