@@ -101,6 +101,17 @@ def giveaway_stock(clean: DataFrame, stock: DataFrame) -> DataFrame:
     return stock_from_used(used_by_pair(clean), stock)
 
 
+def low_stock(stock_table: DataFrame, min_share: float = 0.2) -> DataFrame:
+    """Stock rows whose remaining gifts fall below ``min_share`` of the
+    opening stock (overdrawn rows included), for restocking:
+    ``outlet, merch_type, initial_stock, used, remaining, remaining_share``.
+    Rows with no opening stock are listed when anything was used."""
+    share = F.when(F.col("initial_stock") > 0, F.col("remaining") / F.col("initial_stock"))
+    low = F.coalesce(share < min_share, F.col("used") > 0)
+    return (stock_table.withColumn("remaining_share", share).where(low)
+            .select("outlet", "merch_type", "initial_stock", "used", "remaining", "remaining_share"))
+
+
 def with_liters_label(summary: DataFrame) -> DataFrame:
     """Add the chart label and sort by outlet (binary order)."""
     return summary.withColumn("label", liters_label("liters_sold")).orderBy("outlet")

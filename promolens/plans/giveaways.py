@@ -49,6 +49,15 @@ def earned_vs_handed_out(spark: SparkSession, folder: str) -> DataFrame:
     return gv.earned_vs_handed_out(earned, gv.giveaway_totals(clean_giveaways(spark, folder)))
 
 
+# Share of the opening stock below which a gift should be restocked.
+RESTOCK_SHARE = 0.2
+
+
+def stock_reorder_alerts(spark: SparkSession, folder: str, min_share: float = RESTOCK_SHARE) -> DataFrame:
+    """Stock rows whose remaining gifts fall below a share of the opening stock."""
+    return gv.low_stock(giveaway_stock(spark, folder), min_share)
+
+
 def giveaway_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Dirty rows of the giveaway log by kind, eight checks."""
     return quality.giveaway_quality_report(table(spark, folder, "giveaway_reports"),
@@ -119,3 +128,13 @@ SELECT outlet, CAST(count(*) FILTER (WHERE late > 7) AS BIGINT) AS backdated,
        CAST(count(*) FILTER (WHERE late < 0) AS BIGINT) AS future_dated, CAST(max(late) AS INTEGER) AS max_days_late
 FROM (SELECT outlet, date_diff('day', date, CAST(received_at AS DATE)) AS late FROM gclean WHERE date IS NOT NULL) AS d
 GROUP BY outlet HAVING count(*) FILTER (WHERE late > 7) > 0 OR count(*) FILTER (WHERE late < 0) > 0""")
+STOCK_REORDER_ALERTS_SQL = q.with_clean(f"""
+SELECT outlet, merch_type, initial_stock, used, remaining, remaining_share FROM (
+  SELECT s.outlet, s.merch_type, s.initial_stock, coalesce(u.used, 0) AS used,
+         s.initial_stock - coalesce(u.used, 0) AS remaining,
+         CASE WHEN s.initial_stock > 0 THEN (s.initial_stock - coalesce(u.used, 0)) / s.initial_stock END
+           AS remaining_share
+  FROM opening_stock AS s LEFT JOIN (
+    SELECT outlet, merch_type, sum(quantity) AS used FROM gclean GROUP BY outlet, merch_type) AS u
+  ON u.outlet = s.outlet AND u.merch_type = s.merch_type) AS t
+WHERE coalesce(remaining_share < {RESTOCK_SHARE}, used > 0)""")

@@ -196,3 +196,10 @@ def test_position_numbering_across_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sorted(got) == [(f"o{i:05d}", i + 1) for i in range(5000)]
+
+
+def test_low_stock(spark):
+    from promolens.operators import giveaways as gv
+    g = cleaning.clean_giveaway_log(fx.giveaways_raw(spark))
+    got = fx.rows(gv.low_stock(gv.giveaway_stock(g, fx.stock(spark)), 0.2))
+    assert got == {("East", "cap", 30, 35.0, -5.0, -5.0 / 30)}
