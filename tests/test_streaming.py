@@ -142,3 +142,17 @@ def test_one_stream_feeds_sales_ledger_and_rewards(spark, scratch):
     assert fx.rows(spark.read.parquet(f"{out}/sales")) == fx.rows(sales.sales_summary(clean))
     assert fx.rows(spark.read.parquet(f"{out}/ledger")) == fx.rows(rewards.merchandise_ledger(clean, rules))
     assert fx.rows(spark.read.parquet(f"{out}/rewards")) == fx.rows(rewards.rewards(clean, rules))
+
+
+def test_live_estimated_sales_equals_batch(spark, scratch):
+    rows = spark.createDataFrame([r[:1] + (fx.T0 + dt.timedelta(days=i),) + r[2:]
+                                  for i, r in enumerate(fx.GIVEAWAY_ROWS)], schemas.GIVEAWAY_REPORTS)
+    out = os.path.join(scratch, "est")
+
+    def start(src):
+        stream = live.read_log_stream(spark, src, schemas.GIVEAWAY_REPORTS)
+        return (live.start_live_estimated_sales(stream, fx.rates(spark), out, os.path.join(scratch, "cp")),)
+
+    _replay(spark, scratch, rows, start, pieces=2)
+    expected = giveaways.estimated_sales(cleaning.clean_giveaway_log(rows), fx.rates(spark))
+    assert fx.rows(spark.read.parquet(out)) == fx.rows(expected) == {("East", 107.0), ("North", 14.0)}
