@@ -31,6 +31,17 @@ def clean_giveaway_log(spark: SparkSession, folder: str) -> DataFrame:
     return clean_giveaways(spark, folder)
 
 
+def write_clean_sales_log(spark: SparkSession, folder: str, out: str | None = None,
+                          require=cleaning.REQUIRE_QUANTITY) -> DataFrame:
+    """Parse the sales log once and store it typed, for pipelines that run
+    many reports over the same log: they read typed, column-pruned Parquet
+    instead of re-parsing the text measures and dates in every job.
+    Returns the stored table."""
+    out = out or work_folder(spark, "clean_sales_log")
+    write_table(clean_sales(spark, folder, require), out)
+    return spark.read.parquet(out)
+
+
 def detail_report(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction list with both measures as whole numbers."""
     return cleaning.detail_report(clean_sales(spark, folder))

@@ -40,3 +40,9 @@ def test_giveaway_dashboard_on_missing_log_is_empty(spark, scratch):
     assert dashboards.giveaway_dashboard(spark, folder, out).count() == 0
     stock = spark.read.parquet(f"{out}/giveaway_stock")
     assert _as_set(stock.select("outlet", "used")) == {("North", 0.0), ("East", 0.0), ("South", 0.0)}
+
+
+def test_stored_clean_log_gives_the_same_totals(spark, sf_small, scratch):
+    from promolens.operators import sales as sales_ops
+    stored = logs.write_clean_sales_log(spark, sf_small, os.path.join(scratch, "clean"))
+    assert _as_set(sales_ops.sales_summary(stored)) == _as_set(sales.sales_summary(spark, sf_small))
