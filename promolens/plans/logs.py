@@ -116,9 +116,13 @@ def approx_reporting_outlets(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_reporting_outlets(clean_sales(spark, folder))
 
 
-def approx_heavy_outlets(spark: SparkSession, folder: str) -> DataFrame:
+# Share of usable reports from which an outlet counts as heavy.
+HEAVY_SHARE = 0.01
+
+
+def approx_heavy_outlets(spark: SparkSession, folder: str, min_share: float = HEAVY_SHARE) -> DataFrame:
     """Outlets holding at least 1% of usable reports, with their share."""
-    return quality.heavy_outlets(clean_sales(spark, folder), 0.01)
+    return quality.heavy_outlets(clean_sales(spark, folder), min_share)
 
 
 CLEAN_SALES_LOG_SQL = q.CLEAN_SALES_LOG_SQL
