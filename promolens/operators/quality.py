@@ -90,9 +90,11 @@ def unknown_outlet_reports(clean: DataFrame, known: DataFrame) -> DataFrame:
         F.coalesce(F.sum("liters_sold"), F.lit(0.0)).alias("liters_sold"),
         F.min("seq").alias("first_seq"))
     groups = groups.join(known.select("outlet"), "outlet", "left_anti")
-    norm_known = (known.select(normalize_name("outlet").alias("_norm"), F.col("outlet").alias("_cand"))
-                  .groupBy("_norm").agg(F.count(F.lit(1)).alias("_n"), F.min("_cand").alias("_cand"))
-                  .where(F.col("_n") == 1))
+    # Known names whose normalized form is shared by no other known name;
+    # counting per form and joining back keeps both steps hash-based.
+    keyed_known = known.select(normalize_name("outlet").alias("_norm"), F.col("outlet").alias("_cand"))
+    single = keyed_known.groupBy("_norm").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
+    norm_known = keyed_known.join(single.select("_norm"), "_norm", "left_semi")
     keyed = groups.withColumn("_norm", normalize_name("outlet"))
     return (keyed.join(norm_known, "_norm", "left")
             .select("outlet", "reports", "liters_sold", "first_seq", F.col("_cand").alias("suggested")))
