@@ -156,3 +156,21 @@ def test_live_estimated_sales_equals_batch(spark, scratch):
     _replay(spark, scratch, rows, start, pieces=2)
     expected = giveaways.estimated_sales(cleaning.clean_giveaway_log(rows), fx.rates(spark))
     assert fx.rows(spark.read.parquet(out)) == fx.rows(expected) == {("East", 107.0), ("North", 14.0)}
+
+
+def test_resent_copy_in_a_later_batch_counts_once_as_resent(spark, scratch):
+    rows = _rows_with_arrival(spark).where("seq <> 3")
+    copy = _rows_with_arrival(spark).where("seq = 3").limit(1)
+    known = known_outlets(fx.rule_docs(spark))
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "q")
+    rows.unionByName(copy).write.parquet(os.path.join(src, "increment=0"))
+    stream = live.read_log_stream(spark, src, schemas.SALES_REPORTS)
+    queries = live.start_live_quality_counts(stream, known, out, os.path.join(scratch, "cp"))
+    for q in queries:
+        q.processAllAvailable()
+    copy.write.parquet(os.path.join(src, "increment=1"))
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    got = dict(fx.rows(live.quality_counts_table(spark, out, known)))
+    assert got["resent"] == 1 and got["total"] == 11
