@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from promolens.llm.common import TextBlock, partitions_for
 
-BLOCKS_PER_PARTITION = 8
+BLOCKS_PER_PARTITION = 2
 ANSWERS = "block int, places binary, marks binary"
 _ANSWERS = pa.schema([("block", pa.int32()), ("places", pa.binary()), ("marks", pa.binary())])
 

@@ -44,17 +44,18 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit digest of each word."""
-    if not len(starts):
-        return np.empty(0, dtype=np.uint64)
-    lengths = ends - starts
-    powers = np.full(int(lengths.max()), MULTIPLIERS[seed], dtype=np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    values = byte_values(seed)[data[place + np.repeat(starts, lengths)]] * powers[place]
-    return mixed(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    """A 64-bit digest of each word, worked out for some thousand words at a time."""
+    values, digests = byte_values(seed), np.empty(len(starts), dtype=np.uint64)
+    for i in range(0, len(starts), 1 << 16):
+        start, lengths = starts[i:i + (1 << 16)], (ends - starts)[i:i + (1 << 16)]
+        powers = np.full(int(lengths.max()), MULTIPLIERS[seed], dtype=np.uint64)
+        powers[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        first = np.cumsum(lengths) - lengths
+        place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
+        letters = values[data[place + np.repeat(start, lengths)]] * powers[place]
+        digests[i:i + len(start)] = np.add.reduceat(letters, first) + lengths.astype(np.uint64)
+    return mixed(digests)
 
 
 def window_digests(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
