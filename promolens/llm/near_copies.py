@@ -26,9 +26,9 @@ from promolens.llm.hashing import mixed, window_digests, word_bounds, word_diges
 
 COUNTS = ("digests", "counts", "places")
 TILE = 512  # documents of one list that are compared in one task with as many others
-PAIR_COST = 4.0  # writing a pair of n-grams against reading one list entry
+PAIR_COST = 50.0  # writing a pair of n-grams to the shuffle against comparing one list entry
 SETS = ("doc_id bigint, n_shingles bigint, same binary, front array<bigint>, pair_front array<bigint>, "
-        "scanned double, shingles binary")
+        "shingles binary")
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +100,7 @@ def _fronts(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for k, (doc_id, n, end) in enumerate(zip(block.ids.tolist(), sizes.tolist(), ends.tolist())):
             own = digests[end - n:end]
             same = own.sum(dtype=np.uint64).tobytes() + mixed(own + np.uint64(1)).sum(dtype=np.uint64).tobytes() if n else None
-            row = [doc_id, n, same, None, None, 0.0, None]
+            row = [doc_id, n, same, None, None, None]
             # Sets below this size are similar only if they are equal.
             if n * (100 - percent) >= percent and same not in seen:
                 ordered = order[end - n:end][:front[k] + 1]
@@ -108,15 +108,13 @@ def _fronts(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if shared[:front[k]].any() or shared.sum() > 1:
                     keys = digests[ordered].view(np.int64)
                     single = keys[:front[k]][shared[:front[k]]]
-                    row[3:] = [single.tolist(), keys[shared].tolist(),
-                               float((2.0 ** often[ordered[:front[k]]][shared[:front[k]]]).sum()),
-                               own[often[end - n:end] > 0].astype("<u8").tobytes()]
+                    row[3:] = [single.tolist(), keys[shared].tolist(), own[often[end - n:end] > 0].astype("<u8").tobytes()]
             seen.add(same)
             rows.append(row)
         return pa.Table.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(sets.types)], schema=sets)
 
     sets = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("front", pa.list_(pa.int64())),
-                      ("pair_front", pa.list_(pa.int64())), ("scanned", pa.float64()), ("shingles", pa.binary())])
+                      ("pair_front", pa.list_(pa.int64())), ("shingles", pa.binary())])
     common = (blocks.groupBy("block").applyInArrow(count, question_columns(*COUNTS))
               .groupBy("bucket").applyInArrow(frequencies, ANSWERS))
     return blocks.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(summarise, SETS)
@@ -128,10 +126,13 @@ def size_boundary(sets: DataFrame) -> int:
     Costs are added up by size in steps of an eighth of an octave, so the
     driver sees a few hundred numbers at most.
     """
+    step = F.floor(F.log2("n_shingles") * 8).alias("step")
+    posts = sets.select(step, F.explode("front").alias("key")).groupBy("key", "step").agg(F.count("*").alias("n"))
+    lists = posts.groupBy("key").agg(F.sum("n").alias("entries"))
+    scanned = posts.join(lists, "key").groupBy("step").agg(F.sum(F.col("n") * F.col("entries")).alias("scanned"))
     pairs = F.size("pair_front") * (F.size("pair_front") - 1) / 2 * PAIR_COST
-    step = F.floor(F.log2("n_shingles") * 8)
-    costs = (sets.groupBy(step.alias("step")).agg(F.sum(pairs).alias("pairs"), F.sum("scanned").alias("scanned"),
-                                                  F.max("n_shingles").alias("size")).orderBy("step").collect())
+    written = sets.groupBy(step).agg(F.sum(pairs).alias("pairs"), F.max("n_shingles").alias("size"))
+    costs = written.join(scanned, "step", "left").fillna(0).orderBy("step").collect()
     best, boundary = sum(c["scanned"] for c in costs), 0
     cost = best
     for c in costs:
@@ -141,22 +142,37 @@ def size_boundary(sets: DataFrame) -> int:
     return boundary
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Groups of documents that may be similar: (members), at most 2 * TILE each."""
+def _lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Lists of documents that may be similar: (key, doc_id, n_shingles)."""
     boundary = size_boundary(sets)
     pairs = F.expr("flatten(transform(pair_front, (a, i) -> transform(slice(pair_front, i + 2, size(pair_front)), "
                    "b -> xxhash64(a, b))))")
-    small = sets.where(F.col("n_shingles") <= boundary).select("doc_id", "n_shingles", F.explode(pairs).alias("key"))
+    small = sets.where(F.col("n_shingles") <= boundary).select(F.explode(pairs).alias("key"), "doc_id", "n_shingles")
     # Small sets that a large one can be similar to stand in the lists as well.
-    large = sets.where(F.col("n_shingles") * 100 >= boundary * percent).select("doc_id", "n_shingles", F.explode("front").alias("key"))
-    posts = small.unionByName(large)
-    order = Window.partitionBy("key").orderBy("n_shingles", "doc_id")
-    posts = (posts.withColumn("tile", F.floor((F.row_number().over(order) - 1) / TILE))
-             .withColumn("tiles", F.max("tile").over(Window.partitionBy("key")) + 1))
-    met = posts.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-    groups = (met.groupBy("key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-              .agg(F.sort_array(F.collect_set("doc_id")).alias("members")).where(F.size("members") > 1))
-    return groups.select("members").distinct()
+    large = sets.where(F.col("n_shingles") * 100 >= boundary * percent).select(F.explode("front").alias("key"), "doc_id", "n_shingles")
+    return stored(small.unionByName(large), "candidate_lists")
+
+
+def _fewest_rows(lists: DataFrame) -> DataFrame:
+    """Replace the lists that hang together by one list of all their documents
+    wherever that sends fewer sets: near copies share many n-grams."""
+    other = F.min("doc_id").over(Window.partitionBy("key"))
+    whole = components(lists.select("doc_id", other.alias("other")).where("doc_id != other").distinct())
+    lists = lists.join(whole, "doc_id").withColumn("rows", F.ceil(F.count("*").over(Window.partitionBy("key")) / TILE))
+    n = F.count_distinct("doc_id")
+    merged = lists.groupBy("component_id").agg((n * F.ceil(n / TILE) <= F.sum("rows")).alias("merge"))
+    return lists.join(merged, "component_id").select(
+        "merge", F.when(F.col("merge"), F.col("component_id")).otherwise(F.col("key")).alias("key"), "doc_id", "n_shingles").distinct()
+
+
+def _groups(lists: DataFrame) -> DataFrame:
+    """Cut long lists into tiles that meet in pairs: (merge, key, low, high, doc_id)."""
+    key = Window.partitionBy("merge", "key")
+    tiled = (lists.withColumn("tile", F.floor((F.row_number().over(key.orderBy("n_shingles", "doc_id")) - 1) / TILE))
+             .withColumn("last", F.max("tile").over(key)))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
+    return tiled.withColumn("other", other).select(
+        "merge", "key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "doc_id")
 
 
 def _linked(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -190,9 +206,7 @@ def _linked(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = np.flatnonzero(label != np.arange(len(ids)))
         return pa.table({"doc_id": ids[links], "other": ids[label[links]]})
 
-    rows = groups.select(F.xxhash64("members").alias("group"), F.col("members")[0].alias("first"),
-                         F.explode("members").alias("doc_id"))
-    return (rows.join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id").groupBy("group", "first")
+    return (groups.join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id").groupBy("merge", "key", "low", "high")
             .applyInArrow(compare, "doc_id bigint, other bigint").distinct())
 
 
@@ -230,7 +244,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     firsts = stored(firsts, "equal_sets")
     distinct = stored(sets.where("front IS NOT NULL").join(firsts.where("doc_id = first").select("doc_id"), "doc_id", "left_semi"),
                       "distinct_sets")
-    found = components(_linked(_candidates(distinct, percent), distinct, percent)).withColumnRenamed("doc_id", "first")
+    found = components(_linked(_groups(_fewest_rows(_lists(distinct, percent))), distinct, percent)).withColumnRenamed("doc_id", "first")
     return (sets.select("doc_id", "n_shingles").join(firsts, "doc_id", "left")
             .withColumn("first", F.coalesce("first", "doc_id")).join(found, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id")))
