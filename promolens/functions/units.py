@@ -25,6 +25,21 @@ def liters_on_submit(quantity: Column | str, unit: Column | str, pack_size: int
     return _col(quantity) * F.when(_col(unit) == BOTTLE, F.lit(1)).otherwise(F.lit(pack_size))
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a DOUBLE that does not depend on the order of the rows.
+
+    Numbers of at most four decimals, up to a billion, are added as whole
+    ten-thousandths; only what does not fit is added as DOUBLE.  So thirty
+    times 0.1 is 3 however the rows are spread, and a floor taken of it holds.
+    Sums over no values are 0.
+    """
+    x = _col(c)
+    steps = F.round(x * 10_000)
+    fits = (F.abs(x) <= 1e9) & (steps / 10_000 == x)
+    return (F.coalesce(F.sum(F.when(fits, steps.cast("long"))), F.lit(0)) / F.lit(10_000.0)
+            + F.coalesce(F.sum(F.when(~fits, x)), F.lit(0.0)))
+
+
 def floor_div(total: Column | str, threshold: Column | str) -> Column:
     """floor(total / threshold) as BIGINT, rounding toward minus infinity.
 

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promolens.functions.labels import whole
 from promolens.functions.parsing import (
@@ -46,7 +47,17 @@ def drop_blank_rows(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Parse text measures to DOUBLE; anything but a plain decimal becomes NULL."""
-    return df.withColumns({c: parse_measure(c) for c in cols if c in df.columns})
+    return df.withColumns({c: _measure(df, c)[1] for c in cols if c in df.columns})
+
+
+def _measure(df: DataFrame, c: str) -> tuple[Column, Column]:
+    """Whether the cell is usable, and its DOUBLE value where it is.  A column
+    that is numeric already only has to be finite."""
+    if isinstance(df.schema[c].dataType, T.NumericType):
+        x = F.col(c).cast("double")
+        usable = F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
+        return usable, F.when(usable, x)
+    return is_plain_number(c), parse_measure(c)
 
 
 def _typed_measures(df: DataFrame, cols: Sequence[str], require: Sequence[str]) -> DataFrame:
@@ -54,8 +65,9 @@ def _typed_measures(df: DataFrame, cols: Sequence[str], require: Sequence[str])
     are dropped first, so those measures are shape-checked once per row."""
     required = [c for c in require if c in df.columns]
     for c in required:
-        df = df.where(is_plain_number(c))
-    return df.withColumns({c: plain_number_value(c) if c in required else parse_measure(c)
+        df = df.where(_measure(df, c)[0])
+    text = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    return df.withColumns({c: plain_number_value(c) if c in required and c in text else _measure(df, c)[1]
                            for c in cols if c in df.columns})
 
 

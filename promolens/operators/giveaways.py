@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.labels import liters_label, stock_label
-from promolens.functions.units import implied_liters
+from promolens.functions.units import exact_sum, implied_liters
+from promolens.session import checkpoint_root
+from promolens.sources.sinks import listed_problems
 
 _PAIR = ["outlet", "merch_type"]
 
@@ -27,15 +29,14 @@ def unrated_giveaways(clean: DataFrame, rates: DataFrame) -> DataFrame:
     return pairs.join(rates.select(*_PAIR), _PAIR, "left_anti")
 
 
-def check_rates(df: DataFrame, rates: DataFrame, sample: int = 20) -> None:
-    """Raise ``UnratedGiveawayError`` naming up to ``sample`` (outlet, gift)
-    pairs of ``df`` that have no rate.  The pairs are made distinct (map-side
+def check_rates(df: DataFrame, rates: DataFrame) -> None:
+    """Raise ``UnratedGiveawayError`` naming the (outlet, gift) pairs of
+    ``df`` that have no rate.  The pairs are made distinct (map-side
     first) before the anti join, so the join sees one row per pair."""
     pairs = df.select(*_PAIR).distinct()
-    bad = [(r["outlet"], r["merch_type"])
-           for r in pairs.join(rates.select(*_PAIR), _PAIR, "left_anti").limit(sample).collect()]
-    if bad:
-        raise UnratedGiveawayError(f"gifts without a liters-per-gift rate (outlet, gift): {bad!r}")
+    found = listed_problems(pairs.join(rates.select(*_PAIR), _PAIR, "left_anti"), "unrated_giveaways")
+    if found:
+        raise UnratedGiveawayError(f"gifts without a liters-per-gift rate (outlet, gift): {found}")
 
 
 def estimated_sales_detail(clean: DataFrame, rates: DataFrame, check: bool = True) -> DataFrame:
@@ -58,15 +59,19 @@ def estimated_sales(clean: DataFrame, rates: DataFrame, check: bool = True) -> D
     fixed per pair, so pricing the pair total is the same as pricing every
     row, and the join sees one row per pair instead of one per hand-out.
     """
+    used = used_by_pair(clean)
     if check:
-        check_rates(clean, rates)
-    return estimated_from_used(used_by_pair(clean), rates)
+        # One read of the log serves the check and the estimate.
+        checkpoint_root(clean.sparkSession)
+        used = used.checkpoint()
+        check_rates(used, rates)
+    return estimated_from_used(used, rates)
 
 
 def used_by_pair(clean: DataFrame) -> DataFrame:
     """Gifts handed out per (outlet, merch_type), NULL pairs included:
     ``outlet, merch_type, used, rows``."""
-    return clean.groupBy(*_PAIR).agg(F.sum("quantity").alias("used"), F.count(F.lit(1)).alias("rows"))
+    return clean.groupBy(*_PAIR).agg(exact_sum("quantity").alias("used"), F.count(F.lit(1)).alias("rows"))
 
 
 def estimated_from_used(used: DataFrame, rates: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.units import BOTTLE, CARTON, PACK_SIZE, floor_div
+from promolens.functions.units import BOTTLE, CARTON, PACK_SIZE, exact_sum, floor_div
 from promolens.operators.sales import outlet_totals
+from promolens.sources.sinks import listed_problems
 
 
 class UnknownOutletError(ValueError):
@@ -100,15 +101,14 @@ def merchandise_ledger(clean: DataFrame, rules: DataFrame, procured: int = 50) -
     return ledger_from_totals(outlet_totals(clean), rules, procured)
 
 
-def check_known_outlets(clean: DataFrame, known: DataFrame, sample: int = 20) -> None:
-    """Raise ``UnknownOutletError`` naming log outlets (NULL included) without
-    a rule document.  Runs one anti join and fetches at most ``sample`` names.
-    """
+def check_known_outlets(clean: DataFrame, known: DataFrame) -> None:
+    """Raise ``UnknownOutletError`` naming the log outlets (NULL included)
+    without a rule document.  The names are distinct before the anti join."""
     log_outlets = clean.select("outlet").distinct()
     unknown = log_outlets.join(known, log_outlets["outlet"].eqNullSafe(known["outlet"]), "left_anti")
-    names = [r["outlet"] for r in unknown.limit(sample).collect()]
-    if names:
-        raise UnknownOutletError(f"outlets without a rule document: {names!r}")
+    found = listed_problems(unknown, "unknown_outlets")
+    if found:
+        raise UnknownOutletError(f"outlets without a rule document: {found}")
 
 
 def rewards_strict(clean: DataFrame, rules: DataFrame, known: DataFrame,
@@ -122,7 +122,7 @@ def rewards_strict(clean: DataFrame, rules: DataFrame, known: DataFrame,
     """
     check_known_outlets(clean, known)
     by_unit = (clean.where(F.col("outlet").isNotNull() & F.col("unit").isNotNull())
-               .groupBy("outlet", "unit").agg(F.sum("quantity").alias("total")))
+               .groupBy("outlet", "unit").agg(exact_sum("quantity").alias("total")))
     reporting = clean.select("outlet").where(F.col("outlet").isNotNull()).distinct()
     r = rules.join(reporting, "outlet", "left_semi")
     joined = r.join(by_unit, ["outlet", "unit"], "left").fillna(0.0, subset=["total"])

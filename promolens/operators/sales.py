@@ -20,14 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.labels import liters_label, whole
-from promolens.functions.units import BOTTLE, CARTON, PACK_SIZE
+from promolens.functions.units import BOTTLE, CARTON, PACK_SIZE, exact_sum
 from promolens.session import checkpoint_root
 
 
-def _sum0(c) -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0.0))
-
-
 def outlet_totals(clean: DataFrame, pack_size: int = PACK_SIZE) -> DataFrame:
     """Per non-null outlet: liters, quantity, bottles, cartons, bottle
     equivalents, latest date, first seq and report count.
@@ -39,10 +35,10 @@ def outlet_totals(clean: DataFrame, pack_size: int = PACK_SIZE) -> DataFrame:
     q = F.col("quantity")
     unit = F.col("unit")
     aggs = [
-        _sum0("liters_sold").alias("liters_sold"),
-        _sum0(q).alias("quantity"),
-        _sum0(F.when(unit == BOTTLE, q)).alias("bottles"),
-        _sum0(F.when(unit == CARTON, q)).alias("cartons"),
+        exact_sum("liters_sold").alias("liters_sold"),
+        exact_sum(q).alias("quantity"),
+        exact_sum(F.when(unit == BOTTLE, q)).alias("bottles"),
+        exact_sum(F.when(unit == CARTON, q)).alias("cartons"),
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("reports"),
     ]
@@ -57,6 +53,16 @@ def sales_summary(clean: DataFrame) -> DataFrame:
     return outlet_totals(clean).select("outlet", "liters_sold")
 
 
+def weekly_sales(clean: DataFrame) -> DataFrame:
+    """Liters per outlet and report week: ``outlet, week, liters_sold``.
+
+    ``week`` is the Monday on or before the report date.  Rows without an
+    outlet or a date are left out; liters that are missing count 0.
+    """
+    dated = clean.where(F.col("outlet").isNotNull() & F.col("date").isNotNull())
+    return dated.groupBy("outlet", F.trunc("date", "week").alias("week")).agg(exact_sum("liters_sold").alias("liters_sold"))
+
+
 def attach_baseline(summary: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add ``history_avg`` and ``growth`` by exact outlet; unknown outlets get NULLs."""
     return summary.join(baselines.select("outlet", "history_avg", "growth"), "outlet", "left")
@@ -124,7 +130,7 @@ def monthly_sales(clean: DataFrame, baselines: DataFrame) -> DataFrame:
     """
     dated = clean.where(F.col("outlet").isNotNull() & F.col("date").isNotNull())
     monthly = (dated.groupBy("outlet", F.trunc("date", "month").alias("month"))
-               .agg(_sum0("liters_sold").alias("liters_sold")))
+               .agg(exact_sum("liters_sold").alias("liters_sold")))
     return (monthly.join(baselines.select("outlet", "history_avg"), "outlet", "left")
             .select("outlet", "month", "liters_sold", "history_avg"))
 

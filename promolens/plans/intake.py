@@ -1,8 +1,9 @@
 """Jobs that take form submissions into the logs.
 
-Each intake job checks a batch of submissions once, writes the rejects with
-their reason to a quarantine table and appends the accepted rows to a log
-table; the returned DataFrame reads back what was appended.
+Each intake job checks a batch of submissions once, appends the rejects with
+their reason to a quarantine table and the accepted rows to a log table.  Both
+are keyed by submission, so a batch taken in twice adds nothing; the returned
+DataFrame reads back the whole log table.
 """
 
 from __future__ import annotations
@@ -10,14 +11,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators import intake
 from promolens.plans.common import known, table
 from promolens.session import work_folder
-from promolens.sources.sinks import append_reports, write_table
-from promolens.sources.tables import is_missing_path
+from promolens.sources.sinks import append_new
 
 # The run date given to submissions that left the date empty; fixed so that
 # re-running an intake reproduces the same rows.
@@ -29,8 +28,8 @@ def _intake(spark: SparkSession, checked: DataFrame, accepted: DataFrame, name:
     out = out or work_folder(spark, name)
     checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(intake.rejects(checked), f"{out}/quarantine")
-        append_reports(accepted, f"{out}/log")
+        append_new(intake.rejects(checked), f"{out}/quarantine", "sub_id")
+        append_new(accepted, f"{out}/log", "sub_id")
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{out}/log")
@@ -59,21 +58,13 @@ def submission_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_into_table(spark: SparkSession, target: str, new_rows: DataFrame, initial: DataFrame,
                      key: str = "seq") -> None:
-    """Upsert ``new_rows`` into the table at ``target``; stored rows win.
+    """Upsert the log ``initial`` and ``new_rows`` into the table at ``target``.
 
-    The first merge writes ``initial`` (de-duplicated by ``key``) plus the new
-    rows.  Later merges append only rows whose key the table lacks, so a
-    repeated merge appends nothing and the table stays unchanged.
+    Stored rows win over the log, and the log wins over new rows.  Every merge
+    appends what the table lacks of both, so a log that has grown since the
+    last merge is caught up, and a repeated merge appends nothing.
     """
-    try:
-        current = spark.read.parquet(target)
-    except AnalysisException as err:
-        if not is_missing_path(err):
-            raise
-        write_table(intake.merge_log(initial, new_rows, key), target)
-        return
-    fresh = new_rows.dropDuplicates([key]).join(current.select(key), key, "left_anti")
-    append_reports(fresh.select(*current.columns), target)
+    append_new(intake.merge_log(initial, new_rows, key), target, key)
 
 
 def merge_sales_log(spark: SparkSession, folder: str, as_of: _dt.date = INTAKE_DATE,

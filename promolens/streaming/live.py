@@ -34,8 +34,10 @@ from promolens.operators import cleaning, giveaways, intake, quality, rewards, s
 def read_log_stream(spark: SparkSession, folder: str, schema=schemas.SALES_REPORTS,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a log folder (subfolders included) with a
-    declared schema.  New files are picked up in arrival order."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    declared schema.  New files are picked up in arrival order, however old
+    they are next to the newest one: late reports count like any other."""
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

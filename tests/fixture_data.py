@@ -52,14 +52,16 @@ RULE_LISTS = [
 
 BASELINES = [("North", 40, "10%"), ("South", 90, "3%")]
 
+# Hand-outs at other outlets than the sales above: a gift given in two reports,
+# one given beyond its stock, and one that is stocked and never given.
 GIVEAWAY_ROWS = [
-    (101, T0, "2025-05-01", "North", "Buy 2L get 1 shirt", "shirt", "4"),
-    (102, T0, "2025-05-02", "North", "Buy 2L get 1 shirt", "shirt", "3"),
-    (103, T0, "2025-05-02", "East", "Buy 3L get 1 cap", "cap", "35"),
-    (104, T0, "2025-05-03", "East", "Buy 1L get 1 pin", "pin", "2"),
+    (101, T0, "2025-06-03", "Harbor", "Buy 4L get 1 umbrella", "umbrella", "6"),
+    (102, T0, "2025-06-04", "Harbor", "Buy 5L get 1 lamp", "lamp", "2"),
+    (103, T0, "2025-06-10", "Mill", "Buy 7L get 1 towel", "towel", "11"),
+    (104, T0, "2025-06-12", "Harbor", "Buy 4L get 1 umbrella", "umbrella", "3"),
 ]
-RATES = [("North", "shirt", 2), ("East", "cap", 3), ("East", "pin", 1)]
-STOCK = [("North", "shirt", 50), ("East", "cap", 30), ("South", "mug", 10)]
+RATES = [("Harbor", "umbrella", 4), ("Harbor", "lamp", 5), ("Mill", "towel", 7)]
+STOCK = [("Harbor", "umbrella", 24), ("Mill", "towel", 8), ("Ridge", "lamp", 15)]
 
 
 def sales_raw(spark: SparkSession, rows=None) -> DataFrame:

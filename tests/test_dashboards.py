@@ -39,7 +39,7 @@ def test_giveaway_dashboard_on_missing_log_is_empty(spark, scratch):
     out = os.path.join(scratch, "dash")
     assert dashboards.giveaway_dashboard(spark, folder, out).count() == 0
     stock = spark.read.parquet(f"{out}/giveaway_stock")
-    assert _as_set(stock.select("outlet", "used")) == {("North", 0.0), ("East", 0.0), ("South", 0.0)}
+    assert _as_set(stock.select("outlet", "used")) == {("Harbor", 0.0), ("Mill", 0.0), ("Ridge", 0.0)}
 
 
 def test_stored_clean_log_gives_the_same_totals(spark, sf_small, scratch):

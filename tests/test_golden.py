@@ -135,19 +135,19 @@ def test_silent_outlets(spark, clean, rules):
 
 def test_estimated_sales_and_stock(spark):
     g = cleaning.clean_giveaway_log(fx.giveaways_raw(spark))
-    assert fx.rows(giveaways.estimated_sales(g, fx.rates(spark))) == {("East", 107.0), ("North", 14.0)}
+    assert fx.rows(giveaways.estimated_sales(g, fx.rates(spark))) == {("Harbor", 46.0), ("Mill", 77.0)}
     got = fx.rows(giveaways.giveaway_stock(g, fx.stock(spark)))
-    assert got == {("North", "shirt", 50, 7.0, 43.0, "shirt: 43 remaining (used 7 of 50)"),
-                   ("East", "cap", 30, 35.0, -5.0, "cap: -5 remaining (used 35 of 30)"),
-                   ("South", "mug", 10, 0.0, 10.0, "mug: 10 remaining (used 0 of 10)")}
+    assert got == {("Harbor", "umbrella", 24, 9.0, 15.0, "umbrella: 15 remaining (used 9 of 24)"),
+                   ("Mill", "towel", 8, 11.0, -3.0, "towel: -3 remaining (used 11 of 8)"),
+                   ("Ridge", "lamp", 15, 0.0, 15.0, "lamp: 15 remaining (used 0 of 15)")}
 
 
 def test_unrated_giveaway_fails(spark):
     g = cleaning.clean_giveaway_log(fx.giveaways_raw(spark))
-    rates = fx.rates(spark).where("merch_type <> 'pin'")
-    with pytest.raises(giveaways.UnratedGiveawayError, match="pin"):
+    rates = fx.rates(spark).where("merch_type <> 'lamp'")
+    with pytest.raises(giveaways.UnratedGiveawayError, match="lamp"):
         giveaways.estimated_sales(g, rates)
-    assert fx.rows(giveaways.unrated_giveaways(g, rates)) == {("East", "pin", 1)}
+    assert fx.rows(giveaways.unrated_giveaways(g, rates)) == {("Harbor", "lamp", 1)}
 
 
 def test_quality_report(spark, raw):
@@ -202,4 +202,4 @@ def test_low_stock(spark):
     from promolens.operators import giveaways as gv
     g = cleaning.clean_giveaway_log(fx.giveaways_raw(spark))
     got = fx.rows(gv.low_stock(gv.giveaway_stock(g, fx.stock(spark)), 0.2))
-    assert got == {("East", "cap", 30, 35.0, -5.0, -5.0 / 30)}
+    assert got == {("Mill", "towel", 8, 11.0, -3.0, -3.0 / 8)}

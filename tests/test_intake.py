@@ -27,11 +27,11 @@ SUBMISSIONS = [
     (8, T, "sales", None, "East", "dus", None, 0.0),
     (9, T, "sales", None, "East", "dus", None, None),
     (10, T, "sales", None, "East", "dus", None, float("nan")),
-    (11, T, "giveaway", None, "North", None, "shirt", 4.0),
-    (12, T, "giveaway", None, "North", None, "cap", 4.0),
+    (11, T, "giveaway", None, "Harbor", None, "lamp", 4.0),
+    (12, T, "giveaway", None, "Harbor", None, "towel", 4.0),
     (13, T, "giveaway", None, "West", None, "shirt", 4.0),
-    (14, T, "giveaway", None, "East", None, None, 1.0),
-    (15, T, "giveaway", dt.date(2025, 5, 2), "East", None, "cap", -1.0),
+    (14, T, "giveaway", None, "Mill", None, None, 1.0),
+    (15, T, "giveaway", dt.date(2025, 5, 2), "Mill", None, "towel", -1.0),
 ]
 
 
@@ -44,7 +44,7 @@ def test_accepted_and_rejected_cover_every_submission(spark):
     sales_ok = fx.rows(intake.prepare_sales(subs(spark), known, AS_OF))
     assert sales_ok == {(1, dt.date(2025, 5, 1), "North", "dus", 2.0, 12.0), (2, AS_OF, "North", "botol", 3.0, 3.0)}
     gifts_ok = fx.rows(intake.prepare_giveaways(subs(spark), fx.rates(spark), AS_OF))
-    assert gifts_ok == {(11, AS_OF, "North", "Buy 2L get 1 shirt", "shirt", 4.0)}
+    assert gifts_ok == {(11, AS_OF, "Harbor", "Buy 5L get 1 lamp", "lamp", 4.0)}
     rejected = {r["sub_id"]: r["reject_reason"]
                 for r in intake.submission_rejects(subs(spark), known, fx.rates(spark)).collect()}
     assert rejected == {3: "unknown_outlet", 4: "unknown_outlet", 5: "bad_unit", 6: "bad_unit",

@@ -120,7 +120,7 @@ def test_live_estimated_sales_stops_on_unrated_gift(spark, scratch):
                                   for i, r in enumerate(fx.GIVEAWAY_ROWS)], schemas.GIVEAWAY_REPORTS)
     src = os.path.join(scratch, "src")
     rows.write.parquet(os.path.join(src, "increment=0"))
-    rates = fx.rates(spark).where("merch_type <> 'pin'")
+    rates = fx.rates(spark).where("merch_type <> 'lamp'")
     stream = live.read_log_stream(spark, src, schemas.GIVEAWAY_REPORTS)
     q = live.start_live_estimated_sales(stream, rates, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
     with pytest.raises(StreamingQueryException, match="rate"):
