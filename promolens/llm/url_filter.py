@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm.common import read
+from promolens.llm.common import read, stored
 
 RULES = (
     ("com/", "allow"),
@@ -68,8 +68,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     moments), between 1 and 1,000 pages.  Hosts without a dot are their own
     domain and suffix.
     """
-    hosts = outcomes.groupBy("host").agg(
-        F.count("bad").alias("judged"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
+    # Stored, because every level reads the counts again and judging pages is costly.
+    hosts = stored(outcomes.groupBy("host").agg(
+        F.count("bad").alias("judged"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")), "host_counts")
     levels = hosts.select(
         F.lit("").alias("everything"), F.substring_index("host", ".", -1).alias("suffix"),
         F.substring_index("host", ".", -2).alias("domain"), "host", "judged", "bad")
