@@ -155,7 +155,7 @@ def test_live_estimated_sales_equals_batch(spark, scratch):
 
     _replay(spark, scratch, rows, start, pieces=2)
     expected = giveaways.estimated_sales(cleaning.clean_giveaway_log(rows), fx.rates(spark))
-    assert fx.rows(spark.read.parquet(out)) == fx.rows(expected) == {("East", 107.0), ("North", 14.0)}
+    assert fx.rows(spark.read.parquet(out)) == fx.rows(expected) == {("Harbor", 46.0), ("Mill", 77.0)}
 
 
 def test_resent_copy_in_a_later_batch_counts_once_as_resent(spark, scratch):
