@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from promolens.llm import language, mixing, neighbours, packing, token_store, url_filter
+from promolens.llm import encoding, language, mixing, neighbours, packing, token_store, url_filter
 from promolens.llm.encoding import tokenizer_file
 from promolens.session import work_folder
 
@@ -32,6 +33,19 @@ def test_ids_read_back_from_files(spark, docs, texts, empty):
     assert token_store.read_ids(spark, path + "-empty").count() == 0
 
 
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_encoder_agrees_with_the_library(name, spaces):
+    """Made-up texts of letters, symbols and blanks that encoders treat in their own way."""
+    parts = ["a", "B", "The", " the", "é", "À", "ß", "İ", "ς", "ŉ", "'s", "'", "~", ".", "...", "_", "12", "½", "中", "\u0301", "\u200b",
+             "\n", " ", "  ", "\t", "\xa0", "\r\n", "\x1c", "\0", "\x85", "\u2028", "<|", "|>", "<|endoftext|>"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(10_000)]
+    encode = encoding.TextEncoder(tokenizer_file(name), spaces, max_known=2_000)
+    for i in range(0, len(texts), 500):
+        expected = encode.tokenizer.encode_batch(texts[i:i + 500], add_special_tokens=False)
+        assert encode(texts[i:i + 500]) == [np.array(e.ids, dtype="<u4").tobytes() for e in expected]
+
+
 def test_packed_pieces_are_whole_and_gapless(docs, texts, empty):
     got, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1).collect():
