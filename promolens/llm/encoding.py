@@ -16,7 +16,7 @@ import numpy as np
 # Characters that Python counts as blanks and the tokenizers do not.
 UNSAFE = re.compile("[\x1c-\x1f]")
 # Blanks other than space and newline, and runs of blanks that encoders cut in their own way.
-UNUSUAL = re.compile("[\0\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+UNUSUAL = re.compile("[\0\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 LONG_BLANK = re.compile(r"\s\s(?:\s|\Z)")
 UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # A word of Latin letters or digits with ASCII symbols at its end, which encoders cut there.
@@ -40,7 +40,7 @@ class TextEncoder:
     remembered; others are encoded again when they come back.
     """
 
-    def __init__(self, path: str, spaces: bool, max_known: int = 700_000):
+    def __init__(self, path: str, spaces: bool, max_known: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.known, self.max_known = Tokenizer.from_file(path), {}, max_known
@@ -57,13 +57,13 @@ class TextEncoder:
 
         A text that may hold a special token's name is one unit.
         """
-        if "<|" in text or UNSAFE.search(text):
+        if "<|" in text:
             return [text]
-        if not self.spaces:
-            return text.split()
-        if UNUSUAL.search(text) or LONG_BLANK.search(text):
-            return UNITS.findall(text)
-        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+        if self.spaces and not (UNUSUAL.search(text) or LONG_BLANK.search(text)):
+            return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+        if UNSAFE.search(text):
+            return [text]
+        return UNITS.findall(text) if self.spaces else text.split()
 
     def _learn(self, new: set[str]) -> dict[str, bytes]:
         """Ids of new units.  Symbols at the end of a word are looked up by themselves."""
