@@ -7,11 +7,12 @@ set beside the liters the sales log reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.labels import liters_label, stock_label
-from promolens.functions.units import exact_sum, implied_liters
+from promolens.functions.units import BOTTLE, CARTON, exact_sum, floor_div, implied_liters
+from promolens.operators.rewards import rule_total
 from promolens.session import checkpoint_root
 from promolens.sources.sinks import listed_problems
 
@@ -141,3 +142,58 @@ def earned_vs_handed_out(earned: DataFrame, totals: DataFrame) -> DataFrame:
     both = both.fillna(0, subset=["earned"]).fillna(0.0, subset=["handed_out"])
     return both.select("outlet", "item", "earned", "handed_out",
                        (F.col("earned") - F.col("handed_out")).alias("gap"))
+
+
+def _running(events: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """``events`` with each of ``sums`` added up over the rows of the same keys
+    until ``received_at``, equal times included.
+
+    Rows are added within a day, and days from one row each, so that the rows
+    of a busy outlet are spread over its days.
+    """
+    events = events.withColumn("_day", F.to_date("received_at"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy(*keys, "_day").agg(*[F.sum(s).alias(s) for s in sums])
+    days = days.select(*keys, "_day", *[F.sum(s).over(earlier).alias(f"_{s}") for s in sums])
+    today = Window.partitionBy(*keys, "_day").orderBy("received_at")
+    # Rounding takes away what adding fractions of a gift or bottle leaves behind.
+    totals = {s: F.round(F.coalesce(F.sum(s).over(today), F.lit(0.0)) + F.coalesce(f"_{s}", F.lit(0.0)), 6) for s in sums}
+    return events.join(days, [*keys, "_day"]).withColumns(totals).drop("_day", *[f"_{s}" for s in sums])
+
+
+def gifts_before_earned(clean: DataFrame, giveaways: DataFrame, rules: DataFrame) -> DataFrame:
+    """Gifts handed out before the outlet's sales had earned them:
+    ``outlet, item, first_at, hand_outs, max_excess``.
+
+    At the arrival of each hand-out, the gifts handed out so far are set
+    against those earned by the sales that had arrived by then.  Later sales
+    never clear an earlier excess.  Gifts without a rule are left out.
+    """
+    sold = clean.where(F.col("outlet").isNotNull()).groupBy("outlet", "received_at").agg(
+        exact_sum(F.when(F.col("unit") == BOTTLE, F.col("quantity"))).alias("bottles"),
+        exact_sum(F.when(F.col("unit") == CARTON, F.col("quantity"))).alias("cartons"))
+    handed = giveaways.groupBy("outlet", F.col("merch_type").alias("item"), "received_at").agg(
+        exact_sum("quantity").alias("handed"), F.count(F.lit(1)).alias("rows"))
+    handed = _running(handed.join(rules, ["outlet", "item"]), ["outlet", "item"], ["handed"])
+    events = _running(sold.unionByName(handed, allowMissingColumns=True), ["outlet"], ["bottles", "cartons"])
+    earned = F.greatest(floor_div(rule_total("zero"), "threshold"), F.lit(0))
+    return (events.where(F.col("item").isNotNull()).withColumn("excess", F.col("handed") - earned)
+            .where(F.col("excess") > 0).groupBy("outlet", "item")
+            .agg(F.min("received_at").alias("first_at"), F.sum("rows").alias("hand_outs"), F.max("excess").alias("max_excess")))
+
+
+def settle(earned: DataFrame, totals: DataFrame, opening_stock: DataFrame) -> DataFrame:
+    """What is left to do when a promotion ends, per outlet and gift:
+    ``outlet, item, earned, handed_out, owed, in_stock, to_buy``.
+
+    ``owed`` gifts are earned and not handed out; ``to_buy`` are those of them
+    that the stock left does not cover.  A gift without a stock row has none;
+    ``in_stock`` is negative when more was handed out than stocked.
+    """
+    zero = F.lit(0.0)
+    stock = opening_stock.select("outlet", F.col("merch_type").alias("item"), "initial_stock")
+    return (earned_vs_handed_out(earned, totals).join(stock, ["outlet", "item"], "left")
+            .withColumn("owed", F.greatest(F.col("earned") - F.col("handed_out"), zero))
+            .withColumn("in_stock", F.coalesce("initial_stock", zero) - F.col("handed_out"))
+            .withColumn("to_buy", F.greatest(F.col("owed") - F.greatest("in_stock", zero), zero))
+            .select("outlet", "item", "earned", "handed_out", "owed", "in_stock", "to_buy"))

@@ -90,14 +90,26 @@ def unknown_outlet_reports(clean: DataFrame, known: DataFrame) -> DataFrame:
         F.coalesce(F.sum("liters_sold"), F.lit(0.0)).alias("liters_sold"),
         F.min("seq").alias("first_seq"))
     groups = groups.join(known.select("outlet"), "outlet", "left_anti")
+    return _suggest(groups, known).select("outlet", "reports", "liters_sold", "first_seq", "suggested")
+
+
+def _suggest(names: DataFrame, known: DataFrame) -> DataFrame:
+    """``names`` with the single known outlet that each ``outlet`` likely means, or NULL."""
     # Known names whose normalized form is shared by no other known name;
     # counting per form and joining back keeps both steps hash-based.
-    keyed_known = known.select(normalize_name("outlet").alias("_norm"), F.col("outlet").alias("_cand"))
+    keyed_known = known.select(normalize_name("outlet").alias("_norm"), F.col("outlet").alias("suggested"))
     single = keyed_known.groupBy("_norm").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
     norm_known = keyed_known.join(single.select("_norm"), "_norm", "left_semi")
-    keyed = groups.withColumn("_norm", normalize_name("outlet"))
-    return (keyed.join(norm_known, "_norm", "left")
-            .select("outlet", "reports", "liters_sold", "first_seq", F.col("_cand").alias("suggested")))
+    return names.withColumn("_norm", normalize_name("outlet")).join(norm_known, "_norm", "left").drop("_norm")
+
+
+def repair_outlet_names(log: DataFrame, known: DataFrame) -> DataFrame:
+    """``log`` with unknown outlet names replaced by the known outlet they
+    mean (see ``unknown_outlet_reports``); names with no or several matches stay."""
+    unknown = log.select("outlet").distinct().join(known.select("outlet"), "outlet", "left_anti")
+    renamed = _suggest(unknown, known).where(F.col("suggested").isNotNull())
+    return (log.join(renamed, "outlet", "left")
+            .withColumn("outlet", F.coalesce("suggested", "outlet")).select(*log.columns))
 
 
 def normalize_name(c: str) -> F.Column:

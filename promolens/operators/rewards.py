@@ -158,11 +158,42 @@ def rewards_stacked(clean: DataFrame, rules: DataFrame) -> DataFrame:
     Each rule is floored on its own, then summed per (outlet, item); only
     positive sums are kept.
     """
+    return _stacked(clean, rules).select("outlet", "item", "reward_qty")
+
+
+def _stacked(clean: DataFrame, rules: DataFrame) -> DataFrame:
     earned = earned_from_totals(outlet_totals(clean), rules, "bottles", how="right")
-    return (earned.groupBy("outlet", "item").agg(F.sum("reward_qty").alias("reward_qty"))
+    return (earned.groupBy("outlet", "item")
+            .agg(F.sum("reward_qty").alias("reward_qty"), F.min("rule_pos").alias("item_pos"))
             .where(F.col("reward_qty") > 0))
 
 
+def rewards_stacked_in_rule_order(clean: DataFrame, rules: DataFrame, positions: DataFrame) -> DataFrame:
+    """``rewards_stacked`` ordered as the rule file names outlets and gifts.
+
+    ``outlet_pos, outlet, item_pos, item, reward_qty``.  ``positions`` has
+    ``outlet, outlet_pos``; ``item_pos`` is the first rule of the outlet that
+    gives the gift, whether or not that rule earned any.
+    """
+    return (_stacked(clean, rules).join(positions.select("outlet", "outlet_pos"), "outlet")
+            .select("outlet_pos", "outlet", "item_pos", "item", "reward_qty").orderBy("outlet_pos", "item_pos"))
+
+
+def rule_change_impact(clean: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Gifts each reporting outlet has under the current rules and would have
+    under the proposed ones: ``outlet, item, current, proposed, change``.
+
+    Several rules for one gift are floored each and then added.  A gift that
+    one side does not know counts 0 there.
+    """
+    both = current.withColumn("new", F.lit(False)).unionByName(proposed.select(*current.columns).withColumn("new", F.lit(True)))
+    earned = earned_from_totals(outlet_totals(clean), both, "zero")
+    sides = earned.groupBy("outlet", "item").agg(
+        F.sum(F.when(F.col("new"), 0).otherwise(F.col("reward_qty"))).alias("current"),
+        F.sum(F.when(F.col("new"), F.col("reward_qty")).otherwise(0)).alias("proposed"))
+    return sides.withColumn("change", F.col("proposed") - F.col("current"))
+
+
 def rewards_snapshot(clean: DataFrame, rules: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     """One row per earning rule entry, stamped with the run date.
 

@@ -14,6 +14,7 @@ is collapsed to one row per task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -122,6 +123,19 @@ def top_outlets(summary: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "outlet", "liters_sold")
 
 
+def period_baselines(clean: DataFrame, first_day: _dt.date, months: int = 3) -> DataFrame:
+    """Average liters per month of each outlet over whole months: ``outlet, history_avg``.
+
+    The period starts at ``first_day`` and lasts ``months`` months by report
+    date.  A month without reports counts as 0 liters; the average is
+    truncated to a whole number.  Outlets without a report in it give no row.
+    """
+    start = F.lit(first_day).cast("date")
+    inside = (F.col("date") >= start) & (F.col("date") < F.add_months(start, months))
+    return (clean.where(F.col("outlet").isNotNull() & inside).groupBy("outlet")
+            .agg(whole(exact_sum("liters_sold") / months).alias("history_avg")))
+
+
 def monthly_sales(clean: DataFrame, baselines: DataFrame) -> DataFrame:
     """Liters per outlet and report month beside the historical monthly average.
 

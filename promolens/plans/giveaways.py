@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.operators import cleaning, quality
 from promolens.operators import giveaways as gv
-from promolens.operators import quality
 from promolens.operators import rewards as rw
 from promolens.operators import sales
 from promolens.plans import sql_parts as q
-from promolens.plans.common import clean_giveaways, clean_sales, rules, table
+from promolens.plans.common import clean_giveaways, clean_sales, known, rules, table
+from promolens.session import work_folder
+from promolens.sources.sinks import publish
 
 
 def estimated_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +71,29 @@ def backdated_giveaways(spark: SparkSession, folder: str) -> DataFrame:
     return quality.backdated_reports(clean_giveaways(spark, folder))
 
 
+def gifts_before_earned(spark: SparkSession, folder: str) -> DataFrame:
+    """Gifts handed out before the outlet's reported sales had earned them."""
+    return gv.gifts_before_earned(clean_sales(spark, folder), clean_giveaways(spark, folder), rules(spark, folder))
+
+
+def promotion_settlement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Gifts earned, handed out, owed and to buy when the promotion closes.
+
+    Both logs are repaired first: resent copies go, and an outlet name that
+    differs from one known outlet only in case or blanks becomes that outlet.
+    Publishes the repaired ``sales_log`` and ``giveaway_log`` under ``out``,
+    and the usable reports whose outlet is still missing or unknown as
+    ``unknown_outlets``.
+    """
+    out, outlets = out or work_folder(spark, "promotion_settlement"), known(spark, folder)
+    publish({name: quality.repair_outlet_names(cleaning.dedup_log(table(spark, folder, source)), outlets)
+             for name, source in (("sales_log", "sales_reports"), ("giveaway_log", "giveaway_reports"))}, out)
+    sold = cleaning.clean_sales_log(spark.read.parquet(f"{out}/sales_log"))
+    given = cleaning.clean_giveaway_log(spark.read.parquet(f"{out}/giveaway_log"))
+    publish({"unknown_outlets": cleaning.union_reports(sold, given).join(outlets, "outlet", "left_anti")}, out)
+    return gv.settle(rw.rewards(sold, rules(spark, folder)), gv.giveaway_totals(given), table(spark, folder, "opening_stock"))
+
+
 _GTOTALS = """
 SELECT outlet, merch_type, sum(quantity) AS quantity, count(*) AS reports FROM gclean
 WHERE outlet IS NOT NULL AND merch_type IS NOT NULL GROUP BY outlet, merch_type"""
@@ -138,3 +163,26 @@ SELECT outlet, merch_type, initial_stock, used, remaining, remaining_share FROM
     SELECT outlet, merch_type, sum(quantity) AS used FROM gclean GROUP BY outlet, merch_type) AS u
   ON u.outlet = s.outlet AND u.merch_type = s.merch_type) AS t
 WHERE coalesce(remaining_share < {RESTOCK_SHARE}, used > 0)""")
+GIFTS_BEFORE_EARNED_SQL = q.with_clean("""
+SELECT outlet, item, min(received_at) AS first_at, count(*) AS hand_outs, max(excess) AS max_excess FROM (
+  SELECT g.outlet, r.item, g.received_at,
+         (SELECT sum(x.quantity) FROM gclean AS x
+          WHERE x.outlet = g.outlet AND x.merch_type = g.merch_type AND x.received_at <= g.received_at)
+         - greatest(0, floor(coalesce((SELECT sum(s.quantity) FROM clean AS s
+             WHERE s.outlet = g.outlet AND s.unit = r.unit AND s.unit IN ('botol', 'dus')
+               AND s.received_at <= g.received_at), 0) / r.threshold)) AS excess
+  FROM gclean AS g JOIN rules AS r ON r.outlet = g.outlet AND r.item = g.merch_type) AS e
+WHERE excess > 0 GROUP BY outlet, item""")
+_NAME = "lower(regexp_replace(replace(outlet, chr(160), ' '), '^\\s+|\\s+$', '', 'g'))"
+_REPAIRED = """(SELECT * REPLACE (CASE WHEN outlet IN (SELECT outlet FROM rule_docs) THEN outlet
+    ELSE coalesce((SELECT min(k.name) FROM names AS k WHERE k.norm = {norm}), outlet) END AS outlet)
+  FROM (SELECT DISTINCT ON (seq) * FROM main.{log}) AS l)"""
+PROMOTION_SETTLEMENT_SQL = f"""
+WITH names AS (SELECT {_NAME} AS norm, min(outlet) AS name FROM rule_docs GROUP BY 1 HAVING count(*) = 1),
+sales_reports AS {_REPAIRED.format(norm=_NAME, log="sales_reports")},
+giveaway_reports AS {_REPAIRED.format(norm=_NAME, log="giveaway_reports")},
+gap AS ({EARNED_VS_HANDED_OUT_SQL})
+SELECT g.outlet, g.item, g.earned, g.handed_out, greatest(g.gap, 0) AS owed,
+       coalesce(s.initial_stock, 0) - g.handed_out AS in_stock,
+       greatest(greatest(g.gap, 0) - greatest(coalesce(s.initial_stock, 0) - g.handed_out, 0), 0) AS to_buy
+FROM gap AS g LEFT JOIN opening_stock AS s ON s.outlet = g.outlet AND s.merch_type = g.item"""

@@ -64,6 +64,18 @@ def localized_view(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.localized_view(clean_sales(spark, folder), "sales")
 
 
+def localized_merchandise_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlet, unit and quantity of the cleaned sales log under the localized labels."""
+    return cleaning.localized_view(clean_sales(spark, folder), "merchandise")
+
+
+def localized_transactions_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and hand-outs together under the localized labels: sales have no
+    promotion text, hand-outs no liters."""
+    both = cleaning.union_reports(clean_sales(spark, folder), clean_giveaways(spark, folder))
+    return cleaning.localized_view(both, "transactions")
+
+
 def parse_report_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Date text, parsed date and format for every distinct submission."""
     return cleaning.parse_report_dates(table(spark, folder, "sales_reports"))
@@ -196,3 +208,8 @@ GROUP BY outlet HAVING count(*) FILTER (WHERE off) > 0""")
 LOCALIZED_VIEW_SQL = q.with_clean("""
 SELECT date AS "Tanggal", outlet AS "Nama Toko", unit AS "Unit", quantity AS "Qty", liters_sold AS "Liter"
 FROM clean""")
+LOCALIZED_MERCHANDISE_VIEW_SQL = q.with_clean("""
+SELECT outlet AS "Nama Toko", unit AS "Unit", quantity AS "Qty" FROM clean""")
+LOCALIZED_TRANSACTIONS_VIEW_SQL = q.with_clean("""
+SELECT date AS "Tanggal", outlet AS "Nama Toko", NULL::VARCHAR AS "Promo", quantity AS "Qty", liters_sold AS "Liter" FROM clean
+UNION ALL SELECT date, outlet, promo, quantity, NULL FROM gclean""")

@@ -104,6 +104,28 @@ def ledger_against_stock(spark: SparkSession, folder: str) -> DataFrame:
     return rw.ledger_against_stock(merchandise_ledger(spark, folder), table(spark, folder, "opening_stock"))
 
 
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Gifts each outlet would gain or lose if the list-form rules replaced the map-form ones."""
+    return rw.rule_change_impact(clean_sales(spark, folder), rules(spark, folder), rule_lists(spark, folder))
+
+
+def ledger_from_rule_file(spark: SparkSession, folder: str, rule_file: str, out: str | None = None) -> DataFrame:
+    """The merchandise ledger with the rules of one JSON file for all outlets.
+
+    Rules without a positive threshold earn nothing and are published under
+    ``out`` as ``quarantine``.  A missing or malformed file fails the job.
+    """
+    docs = rule_io.read_rule_file(spark, rule_file)
+    publish({"quarantine": rule_io.rule_doc_problems(docs)}, out or work_folder(spark, "ledger_from_rule_file"))
+    return rw.merchandise_ledger(clean_sales(spark, folder), rule_io.load_rules(docs), FLAT_STOCK)
+
+
+def rewards_stacked_in_rule_order(spark: SparkSession, folder: str, rule_file: str) -> DataFrame:
+    """Stacked rewards in the order in which a list-form rule file names outlets and gifts."""
+    lists = rule_io.read_rule_list_file(spark, rule_file)
+    return rw.rewards_stacked_in_rule_order(clean_sales(spark, folder), rule_io.load_rule_lists(lists), lists)
+
+
 LOAD_RULES_SQL = f"SELECT outlet, rule_pos, item, unit, threshold FROM ({q.RULES_SQL}) AS r"
 LOAD_RULE_LISTS_SQL = f"SELECT outlet, rule_pos, item, unit, threshold FROM ({q.RULE_LIST_RULES_SQL}) AS r"
 RULE_PROBLEMS_SQL = f"""
@@ -153,3 +175,10 @@ FROM ({_LEDGER}) AS l GROUP BY item""")
 LEDGER_AGAINST_STOCK_SQL = q.with_clean(f"""
 SELECT l.outlet, l.item, l.used, s.initial_stock, s.initial_stock - l.used AS remaining
 FROM ({_LEDGER}) AS l LEFT JOIN opening_stock AS s ON s.outlet = l.outlet AND s.merch_type = l.item""")
+RULE_CHANGE_IMPACT_SQL = q.with_clean(f"""
+SELECT outlet, item, CAST(sum(old) AS BIGINT) AS current, CAST(sum(new) AS BIGINT) AS proposed,
+       CAST(sum(new) - sum(old) AS BIGINT) AS change
+FROM (SELECT t.outlet, r.item, floor(({_T_ZERO}) / r.threshold) AS old, 0 AS new FROM totals AS t JOIN rules AS r USING (outlet)
+      UNION ALL
+      SELECT t.outlet, r.item, 0, floor(({_T_ZERO}) / r.threshold) FROM totals AS t JOIN lrules AS r USING (outlet)) AS e
+GROUP BY outlet, item""")

@@ -98,26 +98,35 @@ def rule_problems(rule_docs: DataFrame, rule_lists: DataFrame) -> DataFrame:
     return rule_doc_problems(rule_docs).unionByName(rule_list_problems(rule_lists))
 
 
+def _read_document(spark, path: str, rules: str) -> DataFrame:
+    """The one JSON object of a rule file, as ``outlet_pos`` (from 0), outlet and rules.
+
+    A file that is blank, of another shape, or null for an outlet fails the
+    read, and so does a folder that does not hold exactly one file.
+    """
+    files = spark.read.text(path, wholetext=True).agg(F.collect_list("value").alias("files"))
+    doc = F.from_json(F.get("files", F.lit(0)), f"map<string,{rules}>", _FAILFAST)
+    wrong = (F.size("files") != 1) | F.coalesce(F.exists(F.map_values(doc), lambda r: r.isNull()), F.lit(True))
+    checked = F.when(wrong, F.raise_error(F.lit(f"not a rule file: {path}"))).otherwise(doc)
+    return files.select(F.posexplode(checked).alias("outlet_pos", "outlet", "rules"))
+
+
 def read_rule_file(spark, path: str) -> DataFrame:
     """Read a whole map-form rule file ``{outlet: {gift: {"unit", "qty"}}}``
     into the ``rule_docs`` shape (``outlet, body``), keeping document order.
 
     The file is parsed with a declared shape and fails when it does not fit.
     """
-    doc = spark.read.text(path, wholetext=True)
-    shape = f"map<string,{schemas.RULE_DOC_BODY}>"
-    outlets = doc.select(F.posexplode(F.from_json("value", shape, _FAILFAST)).alias("outlet_pos", "outlet", "rules"))
-    return outlets.select("outlet", F.to_json("rules").alias("body"))
+    return _read_document(spark, path, schemas.RULE_DOC_BODY).select("outlet", F.to_json("rules").alias("body"))
 
 
 def read_rule_list_file(spark, path: str) -> DataFrame:
     """Read a whole list-form rule file ``{outlet: [entry, ...]}`` into the
-    ``rule_lists`` shape (``outlet, entries``).
+    ``rule_lists`` shape (``outlet, entries``), with each outlet's place in
+    the file, from 1, as ``outlet_pos``.
 
     An entry may be a JSON object or a JSON string holding one; both arrive
     as the object's JSON text.
     """
-    doc = spark.read.text(path, wholetext=True)
-    outlets = doc.select(F.explode(F.from_json("value", "map<string,array<string>>", _FAILFAST))
-                         .alias("outlet", "entries"))
-    return outlets.select("outlet", "entries")
+    outlets = _read_document(spark, path, "array<string>")
+    return outlets.select("outlet", F.col("rules").alias("entries"), (F.col("outlet_pos") + 1).alias("outlet_pos"))
