@@ -91,7 +91,7 @@ def submission_rejects(submissions: DataFrame, known: DataFrame, rates: DataFram
 
 
 def as_log_rows(accepted: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Accepted sales rows in the stored text shape of the sales log.
+    """Accepted rows of either form in the stored text shape of their log.
 
     ``seq`` is the submission id and ``received_at`` its send time; the date
     is ``yyyy-MM-dd`` text and the measures are whole-number text.
@@ -99,8 +99,9 @@ def as_log_rows(accepted: DataFrame, submissions: DataFrame) -> DataFrame:
     sent = submissions.select("sub_id", "received_at")
     return accepted.join(sent, "sub_id", "inner").select(
         F.col("sub_id").alias("seq"), "received_at",
-        F.date_format("date", "yyyy-MM-dd").alias("date"), "outlet", "unit",
-        whole_text("quantity").alias("quantity"), whole_text("liters_sold").alias("liters_sold"))
+        F.date_format("date", "yyyy-MM-dd").alias("date"),
+        *[whole_text(c).alias(c) if c in ("quantity", "liters_sold") else F.col(c)
+          for c in accepted.columns if c not in ("sub_id", "date")])
 
 
 def merge_log(log: DataFrame, new_rows: DataFrame, key: str = "seq") -> DataFrame:

@@ -13,10 +13,11 @@ import datetime as _dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.operators import intake
-from promolens.plans.common import known, table
+from promolens.operators import cleaning, giveaways, intake, rewards
+from promolens.plans.common import known, rules, table
+from promolens.plans.rewards import FLAT_STOCK, MERCHANDISE_LEDGER_SQL
 from promolens.session import work_folder
-from promolens.sources.sinks import append_new
+from promolens.sources.sinks import append_new, publish
 
 # The run date given to submissions that left the date empty; fixed so that
 # re-running an intake reproduces the same rows.
@@ -77,6 +78,26 @@ def merge_sales_log(spark: SparkSession, folder: str, as_of: _dt.date = INTAKE_D
     return spark.read.parquet(target)
 
 
+def refresh_after_intake(spark: SparkSession, folder: str, as_of: _dt.date = INTAKE_DATE,
+                         out: str | None = None) -> DataFrame:
+    """Take in all waiting submissions and return the merchandise ledger over the merged log.
+
+    Keeps the merged ``sales_log`` and ``giveaway_log`` under ``out`` and
+    publishes ``ledger``, ``stock`` and ``rejects`` beside them.  Running it
+    again with the same submissions adds nothing.
+    """
+    out = out or work_folder(spark, "refresh_after_intake")
+    subs, rates = table(spark, folder, "submissions"), table(spark, folder, "giveaway_rates")
+    sold = merge_sales_log(spark, folder, as_of, f"{out}/sales_log")
+    accepted = intake.accepted_giveaways(intake.check_giveaway_submissions(subs, rates), as_of)
+    merge_into_table(spark, f"{out}/giveaway_log", intake.as_log_rows(accepted, subs), table(spark, folder, "giveaway_reports"))
+    given = cleaning.clean_giveaway_log(spark.read.parquet(f"{out}/giveaway_log"))
+    publish({"ledger": rewards.merchandise_ledger(cleaning.clean_sales_log(sold), rules(spark, folder), FLAT_STOCK),
+             "stock": giveaways.giveaway_stock(given, table(spark, folder, "opening_stock")),
+             "rejects": submission_rejects(spark, folder)}, out)
+    return spark.read.parquet(f"{out}/ledger")
+
+
 _KNOWN = "(SELECT DISTINCT outlet FROM rule_docs)"
 _SALES_REASON = f"""
 CASE WHEN s.outlet IS NULL OR s.outlet NOT IN {_KNOWN} THEN 'unknown_outlet'
@@ -115,3 +136,6 @@ SELECT a.sub_id AS seq, s.received_at, strftime(a.date, '%Y-%m-%d') AS date, a.o
        CAST(CAST(trunc(a.liters_sold) AS BIGINT) AS VARCHAR) AS liters_sold
 FROM acc AS a JOIN submissions AS s USING (sub_id)
 WHERE a.sub_id NOT IN (SELECT seq FROM log)"""
+REFRESH_AFTER_INTAKE_SQL = f"""
+WITH sales_reports AS ({MERGE_SALES_LOG_SQL.replace("FROM sales_reports", "FROM main.sales_reports")})
+SELECT * FROM ({MERCHANDISE_LEDGER_SQL}) AS l"""

@@ -10,6 +10,7 @@ import pytest
 from promolens import schemas
 from promolens.operators import giveaways, quality, rewards, sales
 from promolens.operators.cleaning import clean_giveaway_log, clean_sales_log
+from promolens.plans import intake
 from promolens.sources import rules as rule_io
 from tests import fixture_data as fx
 
@@ -83,3 +84,13 @@ def test_outlet_names_are_repaired(spark):
     known = spark.createDataFrame([("North Shop",), ("Twin",), ("TWIN",)], "outlet string")
     log = spark.createDataFrame([(i, n) for i, n in enumerate(["North Shop", " north\u00a0shop ", "twin", "Other", None])], "seq int, outlet string")
     assert fx.rows(quality.repair_outlet_names(log, known)) == {(0, "North Shop"), (1, "North Shop"), (2, "twin"), (3, "Other"), (4, None)}
+
+
+def test_a_repeated_refresh_adds_nothing(spark, data_root, scratch):
+    folder, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "refresh")
+    seen = []
+    for _ in range(2):
+        ledger = fx.rows(intake.refresh_after_intake(spark, folder, out=out))
+        seen.append((ledger, *[sorted(map(str, spark.read.parquet(f"{out}/{t}").collect()))
+                               for t in ("sales_log", "giveaway_log", "stock", "rejects")]))
+    assert seen[0] == seen[1] and all(seen[0])
