@@ -3,8 +3,8 @@
 A host's reputation is its rate of bad pages, shrunk by beta-binomial priors
 down the levels all pages > public suffix > registered domain > host.  A host
 with few judged pages stays near its domain's rate; one with many keeps its
-own.  A page is blocked when even a low estimate of its host's rate is above
-the limit.
+own.  A page is blocked when even a low estimate of its host's rate stands out
+from the rate of all pages.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ RULES = (
     ("net/fr/", "block"),
 )
 
-MAX_BAD_RATE = 0.5
+# Words that spam and adult sites name themselves and their pages by.
+SPAM_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling",
+              "jackpot", "pills", "poker", "porn", "porno", "sex", "slots", "spam", "viagra", "warez", "xxx")
+MIN_LIFT = 3.0  # odds of a bad page on a blocked host, over those of all pages
 Z = 1.645  # one-sided 95% bound
 LEVELS = ("everything", "suffix", "domain", "host")
 
@@ -46,21 +49,30 @@ def listed(rules=RULES) -> Column:
     return F.coalesce(*fits)
 
 
-def page_outcomes(pages: DataFrame, max_symbol_words: float = 0.3) -> DataFrame:
-    """Judge pages by their own text: (url, bad), bad null without words.
+def page_outcomes(pages: DataFrame, max_symbol_words: float = 0.3, spam_words=SPAM_WORDS,
+                  max_spam_words: float = 0.05) -> DataFrame:
+    """Judge pages by their own address and text: (url, bad).
 
-    A page is bad when more than ``max_symbol_words`` of its visible words end
-    in a run of three or more symbols, the mark of generated junk text.
+    A page is bad when its host or path has one of ``spam_words`` between
+    characters other than a-z, when more than ``max_spam_words`` of its visible
+    words are such, or when more than ``max_symbol_words`` of them end in a run
+    of three or more symbols, the mark of generated junk text.  ``bad`` is null
+    for a page without words whose address says nothing.
     """
     text = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     text = F.regexp_replace(text, "&amp;", "&")
     words = F.regexp_count(text, F.lit(r"[^\s]+"))
     junk = F.regexp_count(text, F.lit(r"[^\s\p{L}\p{N}]{3,}(?=\s|$)"))
-    return pages.select("url", F.when(words > 0, (junk > words * max_symbol_words)).alias("bad"))
+    listed_words = "(?:" + "|".join(spam_words) + ")"
+    spam = F.regexp_count(text, F.lit(rf"(?i)(?<![\p{{L}}\p{{N}}]){listed_words}(?![\p{{L}}\p{{N}}])"))
+    address = F.concat(*host_and_path(F.col("url")))
+    return pages.select("url", F.when(address.rlike(f"(?i)(?<![a-z]){listed_words}(?![a-z])"), True)
+                        .when(words > 0, (junk > words * max_symbol_words) | (spam > words * max_spam_words)).alias("bad"))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Posterior of the bad-page rate per host: host, judged, bad_rate, low.
+    """Posterior of the bad-page rate per host: host, judged, bad_rate, low,
+    and the rate of all pages as usual.
 
     ``outcomes`` has host and bad (null: not judged).  At each level the prior
     mean is the posterior mean of the level above, and the prior's weight is
@@ -76,6 +88,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         F.substring_index("host", ".", -2).alias("domain"), "host", "judged", "bad")
     above = levels.groupBy("everything").agg(
         ((F.sum("bad") + 1) / (F.sum("judged") + 2)).alias("mean"))
+    usual = above.select(F.col("mean").alias("usual"))
     for parent, level in zip(LEVELS, LEVELS[1:]):
         keys = list(dict.fromkeys([parent, level]))
         groups = (levels.groupBy(*keys).agg(F.sum("judged").alias("n"), F.sum("bad").alias("k"))
@@ -90,23 +103,28 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
             level, F.col("n").alias("seen"), ((F.col("k") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))).alias("mean"),
             (F.col("n") + F.col("weight")).alias("total"))
     spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("total") + 1))
-    return above.select("host", F.col("seen").alias("judged"), F.col("mean").alias("bad_rate"),
-                        F.greatest(F.lit(0.0), F.col("mean") - Z * spread).alias("low"))
+    return above.crossJoin(F.broadcast(usual)).select(
+        "host", F.col("seen").alias("judged"), F.col("mean").alias("bad_rate"),
+        F.greatest(F.lit(0.0), F.col("mean") - Z * spread).alias("low"), "usual")
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, max_bad_rate: float = MAX_BAD_RATE) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, min_lift: float = MIN_LIFT) -> DataFrame:
     """A verdict for every page: page_id, host, path, rule, verdict, bad_rate.
 
-    ``outcomes`` (url, bad) are the judged pages.  A null URL or one without
+    ``outcomes`` (url, bad) are the judged pages.  A host is blocked when its
+    odds of a bad page, by the low estimate, are over ``min_lift`` times the
+    odds of all pages.  A null URL or one without
     ``://`` has an empty host and is judged like any other host.  Repeated
     pages are judged alike, one row each.
     """
     host, path = host_and_path(F.col("url"))
     known = host_reputation(outcomes.select(host.alias("host"), "bad"))
+    odds = min_lift * F.col("usual")
+    stands_out = F.col("low") > odds / (odds + 1 - F.col("usual"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("hit", listed(rules))
     return judged.join(known, "host", "left").select(
         "page_id", "host", "path", F.col("hit.rule").alias("rule"),
-        F.coalesce("hit.verdict", F.when(F.col("low") > max_bad_rate, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("hit.verdict", F.when(stands_out, "block").otherwise("allow")).alias("verdict"),
         "bad_rate")
 
 

@@ -129,3 +129,15 @@ def test_url_verdicts(spark):
         (3, "a.net", "/fr/x", "net/fr/", "block"), (4, "bad.org", "/x", "", "block"), (5, "good.org", "/x", "", "allow"),
         (6, "", "", "", "allow"), (7, "", "", "", "allow"), (8, "example.com", "", "", "allow"),
         (9, "notexample.com", "/en/", "com/", "allow"), (9, "", "", "", "allow")])
+
+
+def test_hosts_blocked_by_their_pages(spark):
+    """Made-up pages: one host has spam in its name, one in its text, one junk text, the others neither."""
+    plain, spam = "<p>the rain fell on the old town</p>", "<p>casino bonus and free poker for the old town</p>"
+    hosts = {"casino-win.org": plain, "blog.lucky.org": spam, "junk.net": "<p>BUY!!! NOW!!! the</p>", "news.org": plain, "essex.org": plain}
+    hosts |= {f"site{k}.net": plain for k in range(20)}
+    rows = [(k, f"https://{host}/a/{k}", html) for host, html in hosts.items() for k in range(8)]
+    rows += [(8, "https://news.org/a/8", spam), (9, "https://news.org/a/9", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = url_filter.judge_urls(pages, url_filter.page_outcomes(pages), rules=(("none.example/", "block"),))
+    assert {r.host for r in got.where("verdict = 'block'").collect()} == {"casino-win.org", "blog.lucky.org", "junk.net"}
