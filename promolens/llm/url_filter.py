@@ -9,6 +9,8 @@ from the rate of all pages.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,21 @@ RULES = (
 SPAM_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling",
               "jackpot", "pills", "poker", "porn", "porno", "sex", "slots", "spam", "viagra", "warez", "xxx")
 MIN_LIFT = 3.0  # odds of a bad page on a blocked host, over those of all pages
+# Public suffixes of several labels that are common on the web, written as in the
+# Public Suffix List: "*." stands for any label, "!" for an exception from that.
+SUFFIXES = tuple("""
+    co.uk org.uk ac.uk gov.uk me.uk ltd.uk plc.uk net.uk *.sch.uk nhs.uk com.au net.au org.au edu.au gov.au id.au
+    co.nz org.nz net.nz ac.nz govt.nz co.za org.za gov.za ac.za com.br net.br org.br gov.br edu.br blog.br com.ar
+    gob.ar org.ar edu.ar com.mx org.mx gob.mx edu.mx com.co edu.co gov.co com.pe com.ve com.ec com.uy com.py com.bo
+    com.cn net.cn org.cn gov.cn edu.cn ac.cn com.tw org.tw edu.tw gov.tw com.hk org.hk edu.hk co.jp ne.jp or.jp ac.jp
+    go.jp ad.jp ed.jp gr.jp co.kr or.kr go.kr ac.kr ne.kr re.kr co.in net.in org.in gov.in ac.in edu.in firm.in co.id
+    or.id go.id ac.id sch.id web.id my.id com.my com.sg edu.sg gov.sg com.ph gov.ph edu.ph co.th or.th ac.th go.th in.th
+    com.vn edu.vn gov.vn com.pk *.np *.bd *.ck !www.ck com.tr org.tr gov.tr edu.tr co.il org.il ac.il gov.il com.sa
+    com.eg com.ng co.ke com.gh com.ua org.ua gov.ua com.pl net.pl org.pl edu.pl gov.pl com.ru com.es org.es com.pt
+    com.gr com.cy com.mt com.ro co.at or.at ac.at co.hu asso.fr gouv.fr gov.it edu.it github.io gitlab.io blogspot.com
+    netlify.app vercel.app pages.dev web.app firebaseapp.com herokuapp.com
+    """.split())
+
 Z = 1.645  # one-sided 95% bound
 LEVELS = ("everything", "suffix", "domain", "host")
 
@@ -49,6 +66,28 @@ def listed(rules=RULES) -> Column:
     return F.coalesce(*fits)
 
 
+def suffix_and_domain(host: Column, suffixes=SUFFIXES) -> Column:
+    """Public suffix and registered domain, one label more, as (suffix, domain).
+
+    ``suffixes`` are rules of the Public Suffix List; the longest that fits
+    counts, exceptions first, and the last label where none does.  A host that
+    is itself a suffix is its own domain.
+    """
+    def last(labels: int) -> Column:
+        return F.substring_index(host, ".", -labels)
+
+    rules = defaultdict(list)
+    for rule in suffixes:
+        name = rule.lstrip("!*.")
+        rules[rule[:1] if rule[:1] in "!*" else "", name.count(".") + 1].append(name)
+    fits = [(last(n).isin(names), n - 1) for (kind, n), names in sorted(rules.items()) if kind == "!"]
+    for n in range(max((n for _, n in rules), default=0) + 1, 1, -1):
+        fits.append((last(n).isin(rules.get(("", n), []))
+                     | (last(n - 1).isin(rules.get(("*", n - 1), [])) & (host != last(n - 1))), n))
+    return F.coalesce(*[F.when(fit, F.struct(last(n).alias("suffix"), last(n + 1).alias("domain"))) for fit, n in fits],
+                      F.struct(last(1).alias("suffix"), last(2).alias("domain")))
+
+
 def page_outcomes(pages: DataFrame, max_symbol_words: float = 0.3, spam_words=SPAM_WORDS,
                   max_spam_words: float = 0.05) -> DataFrame:
     """Judge pages by their own address and text: (url, bad).
@@ -70,7 +109,7 @@ def page_outcomes(pages: DataFrame, max_symbol_words: float = 0.3, spam_words=SP
                         .when(words > 0, (junk > words * max_symbol_words) | (spam > words * max_spam_words)).alias("bad"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes=SUFFIXES) -> DataFrame:
     """Posterior of the bad-page rate per host: host, judged, bad_rate, low,
     and the rate of all pages as usual.
 
@@ -83,9 +122,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     # Stored, because every level reads the counts again and judging pages is costly.
     hosts = stored(outcomes.groupBy("host").agg(
         F.count("bad").alias("judged"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")), "host_counts")
-    levels = hosts.select(
-        F.lit("").alias("everything"), F.substring_index("host", ".", -1).alias("suffix"),
-        F.substring_index("host", ".", -2).alias("domain"), "host", "judged", "bad")
+    levels = hosts.withColumn("part", suffix_and_domain(F.col("host"), suffixes)).select(
+        F.lit("").alias("everything"), "part.suffix", "part.domain", "host", "judged", "bad")
     above = levels.groupBy("everything").agg(
         ((F.sum("bad") + 1) / (F.sum("judged") + 2)).alias("mean"))
     usual = above.select(F.col("mean").alias("usual"))
@@ -108,7 +146,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         F.greatest(F.lit(0.0), F.col("mean") - Z * spread).alias("low"), "usual")
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, min_lift: float = MIN_LIFT) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, min_lift: float = MIN_LIFT,
+               suffixes=SUFFIXES) -> DataFrame:
     """A verdict for every page: page_id, host, path, rule, verdict, bad_rate.
 
     ``outcomes`` (url, bad) are the judged pages.  A host is blocked when its
@@ -118,7 +157,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, min_lift: flo
     pages are judged alike, one row each.
     """
     host, path = host_and_path(F.col("url"))
-    known = host_reputation(outcomes.select(host.alias("host"), "bad"))
+    known = host_reputation(outcomes.select(host.alias("host"), "bad"), suffixes)
     odds = min_lift * F.col("usual")
     stands_out = F.col("low") > odds / (odds + 1 - F.col("usual"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("hit", listed(rules))

@@ -141,3 +141,16 @@ def test_hosts_blocked_by_their_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = url_filter.judge_urls(pages, url_filter.page_outcomes(pages), rules=(("none.example/", "block"),))
     assert {r.host for r in got.where("verdict = 'block'").collect()} == {"casino-win.org", "blog.lucky.org", "junk.net"}
+
+
+def test_sites_under_suffixes_of_several_labels(spark):
+    known = {"www.spam.co.uk": ("co.uk", "spam.co.uk"), "m.spam.co.uk": ("co.uk", "spam.co.uk"), "a.b.github.io": ("github.io", "b.github.io"),
+             "a.news.org": ("org", "news.org"), "co.uk": ("co.uk", "co.uk"), "x.shop.any.ck": ("any.ck", "shop.any.ck"),
+             "a.www.ck": ("ck", "www.ck"), "ck": ("ck", "ck"), "": ("", "")}
+    hosts = spark.createDataFrame([(h,) for h in known], "host string")
+    got = hosts.select("host", url_filter.suffix_and_domain(hosts["host"]).alias("part")).collect()
+    assert {r.host: tuple(r.part) for r in got} == known
+    outcomes = [(f"www.spam{k}.co.uk", True) for k in range(3)] * 30 + [(f"www.news{k}.co.uk", False) for k in range(9)] * 30
+    outcomes += [("m.spam1.co.uk", None), ("m.news1.co.uk", None)]
+    rates = {r.host: r.bad_rate for r in url_filter.host_reputation(spark.createDataFrame(outcomes, "host string, bad boolean")).collect()}
+    assert rates["m.spam1.co.uk"] > 0.9 and rates["m.news1.co.uk"] < 0.1
