@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promolens.session import work_folder
 from promolens.sources.tables import table_path
@@ -32,6 +33,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """(row_id, row): each row of ``docs`` as a struct under an id of its own.
+
+    Row ids follow the order of doc_id and are the doc_ids themselves if those
+    are unique.  Where a doc_id is null or repeated, rows are numbered in order
+    of their values and stored, so that they have the same number when read again.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return rows.withColumnRenamed("doc_id", "row_id")
+    others = [name for name, kind in docs.dtypes if name not in ("doc_id", "text") and "map<" not in kind]
+    rows = rows.orderBy("doc_id", *[F.col("row")[name] for name in ("text", *others)])
+    return stored(rows.select(F.monotonically_increasing_id().alias("row_id"), "row"), "numbered_rows")
+
+
 def partitions_for(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which is set for the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

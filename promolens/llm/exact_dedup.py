@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm.common import BLANKS, partitions_for, read, stored
+from promolens.llm.common import BLANKS, partitions_for, read, stored, with_row_ids
 from promolens.session import work_folder
 
 
@@ -45,29 +45,43 @@ class DigestIndex:
         for this text: the smallest id of the batch that first brought it),
         group_size (documents of this batch with the text), kept, text_sha256.
         Texts are equal when they are after every run of blanks became one
-        space; a null text counts as empty.  A document given again under its
-        own id stays kept.  Other columns of ``docs`` are not looked at.
+        space; a null text counts as empty.  A document given again in a later
+        batch under its own id stays kept; of rows with the same doc_id and text
+        in one batch, one does.  Other columns of ``docs`` are not looked at.
         """
-        digests = stored(docs.select("doc_id", text_digest().alias("digest")), "text_digests")
-        groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        found = self._add(docs.select(F.col("doc_id").alias("row_id"), "doc_id", "text"))
+        return (found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+                .select("doc_id", "keep_id", "group_size", (F.col("kept") & (F.col("copy") == 1)).alias("kept"), "text_sha256"))
+
+    def first_rows(self, rows: DataFrame) -> DataFrame:
+        """Add (row_id, doc_id, text) like a batch and return the row_ids that stay, one for each text."""
+        return self._add(rows).where("kept").select("row_id")
+
+    def _add(self, rows: DataFrame) -> DataFrame:
+        """One row per doc_id and text, with the smallest row_id and how many times it was given."""
+        digests = stored(rows.select("row_id", "doc_id", text_digest().alias("digest")), "text_digests")
+        digests = digests.groupBy("digest", "doc_id").agg(F.min("row_id").alias("row_id"), F.count("*").alias("times"))
+        groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.sum("times").alias("group_size"))
         new = groups.hint("merge").join(self.rows(), "digest", "left_anti").select("digest", "keep_id")
         new = stored(new, "new_digests")
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
         known = groups.select("digest", "group_size").hint("merge").join(self.rows(), "digest")
         return digests.join(known, "digest").select(
-            "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+            "row_id", "doc_id", "times", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame, location: str | None = None) -> DataFrame:
-    """The documents that stay, with all their columns.
+    """The documents that stay, one row for each text, with all their columns.
 
     ``location`` names an index to continue; without one, only copies within
     ``docs`` are dropped.
     """
     spark = docs.sparkSession
     index = DigestIndex(spark, location or work_folder(spark, "digest_index"), partitions_for(docs))
-    return docs.join(index.add(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_ids(docs)
+    first = index.first_rows(rows.select("row_id", "row.doc_id", "row.text"))
+    return rows.join(first, "row_id", "left_semi").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

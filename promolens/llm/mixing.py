@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.common import WORD, read, stored
+from promolens.llm.common import WORD, read, stored, with_row_ids
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
@@ -75,24 +75,29 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_copies: float = MAX_COPIES, seed:
     """How often each document is taken: doc_id, size, source_size, target,
     copies, taken (= copies * size).
 
-    ``doc_id`` must be unique.  Sizes are words; documents without words (null
+    Rows that repeat a doc_id are documents of their own.  Sizes are words; documents without words (null
     or empty text) are taken 0 times.  Null is a source of its own.  The words
     taken from a source differ from its target by at most half of one
     document.  The same input gives the same mix.
     """
-    sized = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    return _mix_rows(with_row_ids(docs), weights, max_copies, seed).drop("row_id")
+
+
+def _mix_rows(rows: DataFrame, weights, max_copies: float, seed: int = 0) -> DataFrame:
+    """The mix of ``with_row_ids``, with row_id."""
+    sized = stored(rows.select("row_id", "row.doc_id", "row.source", F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0))
                                .cast("long").alias("size")), "document_sizes")
     targets = stored(source_targets(sized, weights, max_copies), "source_targets")
     same = sized["source"].eqNullSafe(targets["source"])
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     base = F.floor(rate + WHOLE)
     shares = sized.join(targets, same).select(
-        "doc_id", sized["source"], "size", "source_size", "target", "n_docs", base.alias("base"),
+        "row_id", "doc_id", sized["source"], "size", "source_size", "target", "n_docs", base.alias("base"),
         F.greatest(rate - base, F.lit(0.0)).alias("p"))
     shares = stored(shares, "copy_shares")
 
     rest = shares.where(F.col("p") > WHOLE).select("source", "n_docs", F.struct(
-        F.col("size").cast("double").alias("size"), "doc_id", "p").alias("item"))
+        F.col("size").cast("double").alias("size"), F.col("row_id").alias("doc_id"), "p").alias("item"))
     most, settled, level = shares.agg(F.max("n_docs")).first()[0] or 0, [], 0
     while True:
         level += 1
@@ -111,17 +116,18 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_copies: float = MAX_COPIES, seed:
     ups = settled[0]
     for part in settled[1:]:
         ups = ups.unionByName(part)
-    ups = ups.where("up").select("doc_id", F.lit(1).alias("one"))
-    return shares.join(ups, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("base") + F.coalesce("one", F.lit(0))).alias("copies"),
+    ups = ups.where("up").select(F.col("doc_id").alias("row_id"), F.lit(1).alias("one"))
+    return shares.join(ups, "row_id", "left").select(
+        "row_id", "doc_id", "size", "source_size", "target", (F.col("base") + F.coalesce("one", F.lit(0))).alias("copies"),
     ).withColumn("taken", F.col("size") * F.col("copies"))
 
 
 def take_mix(docs: DataFrame, weights=WEIGHTS, max_copies: float = MAX_COPIES) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it."""
-    taken = mix(docs, weights, max_copies).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    rows = with_row_ids(docs)
+    taken = _mix_rows(rows, weights, max_copies).where("copies > 0").select("row_id", "copies")
+    return (rows.join(taken, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("row.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

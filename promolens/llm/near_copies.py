@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from promolens.llm.blocks import (ANSWERS, answered, answers, block_text, by_bucket, in_blocks, pack_places, packed_rows,
                                   question_columns, settled, unpack_places)
-from promolens.llm.common import TextBlock, partitions_for, read, stored
+from promolens.llm.common import TextBlock, partitions_for, read, stored, with_row_ids
 from promolens.llm.hashing import mixed, window_digests, word_bounds, word_digests
 
 COUNTS = ("digests", "counts", "places")
@@ -236,8 +236,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Two documents are linked when their sets of ``width`` words in a row have a
     Jaccard similarity of at least ``percent`` / 100; a component is what links
     reach, named by its smallest doc_id.  A document without words, null text
-    included, is linked with nothing.
+    included, is linked with nothing.  Rows that repeat a doc_id are documents
+    of their own.
     """
+    rows = with_row_ids(docs)
+    found = _similar_rows(rows, width, percent)
+    ids = rows.select("row_id", "row.doc_id")
+    names = ids.select(F.col("row_id").alias("component_id"), F.col("doc_id").alias("name"))
+    return (found.withColumnRenamed("doc_id", "row_id").join(ids, "row_id").join(names, "component_id")
+            .select("doc_id", "n_shingles", F.col("name").alias("component_id")))
+
+
+def _similar_rows(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """The groups of ``with_row_ids``, with row ids for doc_ids."""
+    docs = rows.select(F.col("row_id").alias("doc_id"), "row.text")
     sets = stored(_fronts(docs, width, percent), "shingle_sets")
     worded = sets.where("same IS NOT NULL").select("doc_id", "same")
     firsts = worded.join(worded.groupBy("same").agg(F.min("doc_id").alias("first")), "same").select("doc_id", "first")
@@ -253,8 +265,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest
     doc_id, with all its columns."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_ids(docs)
+    first = _similar_rows(rows, width=5, percent=80).where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(first, "row_id", "left_semi").select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

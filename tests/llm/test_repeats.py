@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from promolens.llm import exact_dedup, near_copies, repeated_bytes, repeated_words
+from promolens.llm import exact_dedup, mixing, near_copies, repeated_bytes, repeated_words
 from promolens.session import work_folder
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,3 +80,20 @@ def test_exact_copies_and_a_continued_index(spark, docs, texts, empty):
     assert again.where("kept").count() == 0 and index.rows().count() == len(first)
     assert index.add(empty).count() == 0
     assert exact_dedup.drop_exact_copies(docs).columns == docs.columns
+
+
+def test_rows_that_repeat_a_document(spark):
+    """Made-up rows: a document given three times, and two texts under one doc_id."""
+    words = [" ".join(f"w{k}x{i}" for i in range(30)) for k in range(6)]
+    rows = [(1, words[0], "a")] * 3 + [(2, words[0], "a"), (3, words[1], "a"), (3, words[2], "b"), (4, words[2] + " end", "b"), (5, words[3], "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    once = sorted([rows[0], *rows[4:]])
+    assert sorted(map(tuple, exact_dedup.drop_exact_copies(docs).collect())) == once
+    added = exact_dedup.DigestIndex(spark, work_folder(spark, "index"), 3).add(docs).collect()
+    assert len(added) == len(rows) and sum(r.kept for r in added) == len(once)
+    assert sorted(map(tuple, near_copies.keep_one_of_each(docs).collect())) == sorted([rows[0], *rows[4:6], rows[7]])
+    groups = near_copies.similar_documents(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, groups)) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 3), (3, 3), (4, 3), (5, 5)]
+    mixed = mixing.mix(docs).collect()
+    assert len(mixed) == len(rows)
+    assert mixing.take_mix(docs).count() == sum(r.copies for r in mixed) <= 3 * len(rows)
