@@ -14,7 +14,7 @@ from promolens.llm.encoding import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in some language; texts without a letter go."""
+    """Documents whose text is in a language of the labelled ones; all with letters if none is labelled."""
     return language.keep_identified(docs)
 
 

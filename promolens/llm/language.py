@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm.common import read, text_blocks
+from promolens.llm.common import read, stored, text_blocks, with_row_ids
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -127,18 +127,36 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
-def held_out():
+def held_out(doc_id: Column | str = "doc_id") -> Column:
     """Documents that prototypes never learn from: a quarter by digest of doc_id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def score_floor(found: DataFrame, labels: DataFrame, share: float = 0.999) -> float:
+    """Half the score that ``share`` of the rightly identified held-out documents reach, 0 without any.
+
+    Half, because a few documents say little about how low a score can be.
+    ``found`` has doc_id, lang_pred and score, ``labels`` doc_id, held_out and lang.
+    """
+    right = found.join(labels.where("held_out AND lang IS NOT NULL"), "doc_id").where("lang_pred = lang")
+    return (right.agg(F.percentile_approx("score", 1 - share)).first()[0] or 0.0) / 2
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language, with all their columns.
+    """The documents whose text is in a known language, with all their columns.
 
-    Prototypes are learnt from the documents' own labels.
+    Prototypes are learnt from the documents' own labels.  A text stays if it
+    is not much farther from a prototype than labelled documents are that were
+    not learnt from.  Without labels to learn from, every text with a letter stays.
     """
-    found = identify(docs, learn_prototypes(docs.where(~held_out())))
-    return docs.join(found.where(F.col("lang_pred") != UNKNOWN).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    prototypes = learn_prototypes(docs.where(~held_out()))
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = with_row_ids(docs)
+    found = stored(identify(rows.select(F.col("row_id").alias("doc_id"), "row.text"), prototypes), "languages")
+    labels = rows.select(F.col("row_id").alias("doc_id"), held_out(F.col("row.doc_id")).alias("held_out"), "row.lang")
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= score_floor(found, labels)))
+    return rows.join(known.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select("row.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from promolens.llm import encoding, language, mixing, neighbours, packing, token_store, url_filter
 from promolens.llm.encoding import tokenizer_file
@@ -154,3 +155,17 @@ def test_sites_under_suffixes_of_several_labels(spark):
     outcomes += [("m.spam1.co.uk", None), ("m.news1.co.uk", None)]
     rates = {r.host: r.bad_rate for r in url_filter.host_reputation(spark.createDataFrame(outcomes, "host string, bad boolean")).collect()}
     assert rates["m.spam1.co.uk"] > 0.9 and rates["m.news1.co.uk"] < 0.1
+
+
+def test_documents_kept_by_language(spark):
+    """Made-up languages of a few syllables, and texts in neither of them."""
+    rng = random.Random(3)
+    languages = {"aa": ["ba", "lo", "mi", "ne"], "bb": ["strk", "ovu", "zhy", "ek"]}
+    rows = [(k, " ".join("".join(rng.choices(languages[lang], k=3)) for _ in range(60)), lang)
+            for k, lang in enumerate(["aa", "bb"] * 60)]
+    odd = [(200, "qxw jjf qpx wfq xjq", "aa"), (201, "12 -- 7", "aa"), (202, None, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.keep_identified(docs).collect()}
+    assert len(kept) >= 119 and kept <= set(range(120))
+    unlabelled = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {r.doc_id for r in unlabelled.collect()} == {*range(120), 200}
