@@ -115,10 +115,11 @@ def answers(rows: list[tuple[int, np.ndarray, np.ndarray | None]]) -> pa.Table:
 
 
 def answered(table: pa.Table, size: int) -> np.ndarray:
-    """The marks that a block got, over its ``size`` places: 0 where none, 1 for a bare answer."""
+    """The largest mark that a block got for each of its ``size`` places: 0 where none, 1 for a bare answer."""
     marks = np.zeros(size, dtype=np.uint8)
-    for places, given in zip(table["places"].to_pylist(), table["marks"].to_pylist()):
-        marks[unpack_places(places)] = 1 if given is None else np.frombuffer(given, dtype=np.uint8)
+    for packed, given in zip(table["places"].to_pylist(), table["marks"].to_pylist()):
+        places = unpack_places(packed)
+        marks[places] = np.maximum(marks[places], 1 if given is None else np.frombuffer(given, dtype=np.uint8))
     return marks
 
 

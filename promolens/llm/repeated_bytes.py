@@ -7,6 +7,10 @@ Strings in a row with the same decider travel as one segment, and only those
 whose decider occurs more than once travel at all.  Where segments meet, equal
 ones are folded into their first occurrence and the rest is put into suffix
 arrays, whose neighbours with 100 bytes in common are the repeats.
+
+At the edge of a passage that very many documents share, one decider has a
+different segment in each of them.  Strings under a decider with more segments
+than fit an array go to where their own digest sends them, and meet there.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.llm.blocks import (ANSWERS, answered, answers, block_text, by_bucket, covered, in_blocks, pack_places,
@@ -25,9 +30,10 @@ from promolens.llm.suffixes import common_prefixes, sort_suffixes
 
 LENGTH = 100
 DECIDER = 24
-DECIDERS = ("digests", "places")
+DECIDERS = ("digests", "places", "counts")
 SEGMENTS = ("deciders", "places", "strings", "text")
 ARRAY_BYTES = 1 << 20  # segments are sorted about a megabyte at a time
+CROWDED = 2  # mark of a decider with more segments than that
 
 
 def _deciders(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,6 +81,29 @@ def _decider_digests(data: np.ndarray, deciders: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
+def _string_digests(data: np.ndarray, strings: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+    """The digests of the strings of ``length`` bytes at ascending places."""
+    found = [np.empty(0, dtype=np.uint64)]
+    for start in range(0, len(data), 1 << 20):
+        own = strings[np.searchsorted(strings, start):np.searchsorted(strings, start + (1 << 20))] - start
+        if len(own):
+            part = byte_values(seed)[data[start:start + (1 << 20) + length - 1]]
+            found.append(mixed(window_digests(part, length, seed)[own]))
+    return np.concatenate(found)
+
+
+def _repeated_alone(table: pa.Table) -> list[tuple]:
+    """Answers for strings that came as 96 bits of digest, in order of block."""
+    if not table.num_rows:
+        return []
+    raw = table["deciders"].to_pylist()
+    sizes = [len(x) // 12 for x in raw]
+    later, _ = repeats_inside(np.concatenate([np.frombuffer(x, dtype="<u8", count=n) for x, n in zip(raw, sizes)]),
+                              np.concatenate([np.frombuffer(x, dtype="<u4", offset=8 * n) for x, n in zip(raw, sizes)]))
+    return [(b, unpack_places(places)[found], None) for b, places, found in zip(
+        table["block"].to_pylist(), table["places"].to_pylist(), np.split(later, np.cumsum(sizes)[:-1])) if found.any()]
+
+
 def repeated_strings(segments: list[bytes], length: int) -> list[np.ndarray]:
     """For each segment, which of its strings of ``length`` bytes occur in an
     earlier segment of the list or earlier in the same one."""
@@ -111,9 +140,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         places = np.unique(_deciders(block.data, block.bounds, length)[2])
         digests = _decider_digests(block.data, places)
         later, repeated = repeats_inside(digests)
-        rows = [(number % n_buckets, number, None, pack_places(places[repeated]))]
+        rows = [(number % n_buckets, number, None, pack_places(places[repeated]), None)]
+        distinct, counts = np.unique(digests, return_counts=True)
         places, digests = places[~later], digests[~later]
-        rows += [(b, number, digests[i].astype("<u4").tobytes(), pack_places(places[i]))
+        counts = counts[np.searchsorted(distinct, digests)].astype("<u4")
+        rows += [(b, number, digests[i].astype("<u4").tobytes(), pack_places(places[i]), counts[i].tobytes())
                  for b, i in by_bucket(digests, n_buckets)]
         return packed_rows(rows, *DECIDERS)
 
@@ -123,10 +154,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return answers(rows)
         digests = [np.frombuffer(x, dtype="<u4") for x in table["digests"].to_pylist()]
         _, repeated = repeats_inside(np.concatenate(digests))
+        counts = np.concatenate([np.frombuffer(x, dtype="<u4") for x in table["counts"].to_pylist()])
+        _, number = np.unique(np.concatenate(digests), return_inverse=True)
+        # A segment is shorter than two strings.
+        crowded = np.bincount(number, weights=counts)[number] * 2 * length > ARRAY_BYTES
+        marks = np.where(crowded, CROWDED, repeated).astype(np.uint8)
         for b, places, found in zip(table["block"].to_pylist(), table["places"].to_pylist(),
-                                    np.split(repeated, np.cumsum([len(d) for d in digests])[:-1])):
+                                    np.split(marks, np.cumsum([len(d) for d in digests])[:-1])):
             if found.any():
-                rows.append((b, unpack_places(places)[found], None))
+                rows.append((b, unpack_places(places)[found > 0], found[found > 0]))
         return answers(rows)
 
     def send(table: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -134,13 +170,25 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return question_schema(*SEGMENTS).empty_table()
         block, number = block_text(table), table["block"][0].as_py()
         firsts, ends, chosen = _deciders(block.data, block.bounds, length)
-        asked = answered(repeated, len(block.data))[chosen] > 0
-        firsts, ends, chosen = firsts[asked], ends[asked], chosen[asked]
+        marks = answered(repeated, len(block.data))[chosen]
+        firsts, ends, chosen, marks = firsts[marks > 0], ends[marks > 0], chosen[marks > 0], marks[marks > 0]
+        digests = _decider_digests(block.data, chosen)
+        crowded = np.isin(digests, digests[marks == CROWDED])  # only a decider's first place has the mark
         raw, seen = block.data.tobytes(), set()
         segments = [raw[s:e + length - 1] for s, e in zip(firsts.tolist(), ends.tolist())]
         new = np.array([not (s in seen or seen.add(s)) for s in segments], dtype=bool)
         rows = [(number % n_buckets, number, None, pack_places(_spread(firsts[~new], ends[~new])), None, None)]
-        firsts, ends, digests = firsts[new], ends[new], _decider_digests(block.data, chosen[new])
+        strings = _spread(firsts[new & crowded], ends[new & crowded])
+        if len(strings):
+            own, more = (_string_digests(block.data, strings, length, seed) for seed in (0, 1))
+            more = more.astype("<u4")
+            later, _ = repeats_inside(own, more)
+            rows.append((number % n_buckets, number, None, pack_places(strings[later]), None, None))
+            strings, own, more = strings[~later], own[~later], more[~later]
+            rows += [(b, number, own[i].astype("<u8").tobytes() + more[i].tobytes(), pack_places(strings[i]), None, None)
+                     for b, i in by_bucket(own, n_buckets)]
+        new &= ~crowded
+        firsts, ends, digests = firsts[new], ends[new], digests[new]
         for b, i in by_bucket(digests, n_buckets):
             text = b"".join([raw[s:e + length - 1] for s, e in zip(firsts[i].tolist(), ends[i].tolist())])
             rows.append((b, number, digests[i].astype("<u4").tobytes(), pack_places(firsts[i]),
@@ -149,6 +197,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         table, rows = settled(table, "deciders")
+        rows += _repeated_alone(table.filter(pc.is_null(table["text"])))
+        table = table.filter(pc.is_valid(table["text"]))
         if not table.num_rows:
             return answers(rows)
         blocks_, places, counts, deciders, segments = [], [], [], [], []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from promolens.llm import exact_dedup, mixing, near_copies, repeated_bytes, repeated_words
@@ -97,3 +98,24 @@ def test_rows_that_repeat_a_document(spark):
     mixed = mixing.mix(docs).collect()
     assert len(mixed) == len(rows)
     assert mixing.take_mix(docs).count() == sum(r.copies for r in mixed) <= 3 * len(rows)
+
+
+def test_edges_of_a_passage_that_all_share(spark, monkeypatch):
+    """Made-up texts around one passage: no suffix array grows with their number."""
+    sort, most = repeated_bytes.repeated_strings, 4000
+
+    def bounded(segments, length):
+        assert sum(len(s) + 1 for s in segments) <= most
+        return sort(segments, length)
+
+    monkeypatch.setattr(repeated_bytes, "ARRAY_BYTES", most)
+    monkeypatch.setattr(repeated_bytes, "repeated_strings", bounded)
+    rng = random.Random(8)
+    passage, *own = ["".join(rng.choices("abcdefgh ", k=150)) for _ in range(121)]
+    rows = [(k, own[k % 50] + passage + own[k + 60]) for k in range(60)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        gone = _covered(text.encode(), 100, seen)
+        expected[doc_id] = (sum(gone), hashlib.sha256(bytes(b for b, g in zip(text.encode(), gone) if not g)).hexdigest())
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _by_id(repeated_bytes.remove_repeated_bytes(docs), "n_removed", "kept_sha256") == expected
