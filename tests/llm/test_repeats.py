@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from promolens.llm import exact_dedup, mixing, near_copies, repeated_bytes, repeated_words
 from promolens.session import work_folder
 
@@ -83,6 +85,19 @@ def test_exact_copies_and_a_continued_index(spark, docs, texts, empty):
     assert exact_dedup.drop_exact_copies(docs).columns == docs.columns
 
 
+def test_an_index_is_continued_under_another_partition_setting(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(400)], "doc_id long, text string")
+    location, before = work_folder(spark, "index"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert exact_dedup.drop_exact_copies(docs, location).count() == 400
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        assert exact_dedup.drop_exact_copies(docs.selectExpr("doc_id + 1000 AS doc_id", "text"), location).count() == 0
+        with pytest.raises(ValueError, match="buckets"):
+            exact_dedup.DigestIndex(spark, location, 7)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_rows_that_repeat_a_document(spark):
     """Made-up rows: a document given three times, and two texts under one doc_id."""
     words = [" ".join(f"w{k}x{i}" for i in range(30)) for k in range(6)]
