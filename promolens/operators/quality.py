@@ -25,14 +25,19 @@ def quality_flag_sums(raw: DataFrame) -> DataFrame:
     the shuffle; whether an outlet is known is decided afterwards on these
     per-outlet rows instead of on every report.
     """
+    return raw.groupBy("outlet").agg(*_flag_counts(F.lit(True)))
+
+
+def _flag_counts(counted: F.Column) -> list[F.Column]:
+    """The per-row checks over the rows that are ``counted``."""
     blank = F.coalesce(*[F.col(f) for f in SALES_FIELDS]).isNull()
     nb = ~blank
 
     def count_if(cond: F.Column) -> F.Column:
-        return F.count(F.when(cond, True))
+        return F.count(F.when(counted & cond, True))
 
-    return raw.groupBy("outlet").agg(
-        F.count(F.lit(1)).alias("total"),
+    return [
+        count_if(F.lit(True)).alias("total"),
         count_if(blank).alias("blank"),
         count_if(nb & ~is_plain_number("quantity")).alias("bad_quantity"),
         count_if(nb & ~is_plain_number("liters_sold")).alias("bad_liters"),
@@ -40,17 +45,37 @@ def quality_flag_sums(raw: DataFrame) -> DataFrame:
         count_if(nb & F.col("outlet").isNull()).alias("null_outlet"),
         count_if(nb).alias("_named"),
         count_if(nb & ~F.coalesce(F.col("unit").isin(BOTTLE, CARTON), F.lit(False))).alias("odd_unit"),
-    )
+    ]
+
 
+# What the rows of ``running_quality`` are about: an outlet, or a range of seq values.
+RUNNING_KEY = ("_outlet", "_range")
 
-def _per_row_checks(per_outlet: DataFrame, known: DataFrame) -> DataFrame:
-    """Global per-check sums from per-outlet sums; ``unknown_outlet`` counts
-    the non-blank rows of non-NULL outlets without a rule document."""
+
+def running_quality(raw: DataFrame) -> DataFrame:
+    """The quality checks as one aggregate that a stream can keep.
+
+    Each report counts once for its outlet and once for the range of ``seq``
+    values that its own is in.  A range holds a bit for each value that has
+    come, 4 KB for 32,768 of them, and so counts copies only once.
+    """
+    number = F.col("_number")
+    twice = (raw.withColumn("_number", F.explode(F.array(F.lit(False), F.lit(True))))
+             .withColumn("_outlet", F.when(~number, F.col("outlet")))
+             .withColumn("_range", F.when(number, F.expr("bitmap_bucket_number(seq)"))))
+    seqs = F.bitmap_count(F.bitmap_construct_agg(F.when(number, F.bitmap_bit_position("seq"))))
+    return twice.groupBy(*RUNNING_KEY).agg(*_flag_counts(~number), seqs.alias("seqs"))
+
+
+def _per_row_checks(per_outlet: DataFrame, known: DataFrame, *more: F.Column) -> DataFrame:
+    """Global per-check sums from per-outlet sums, and ``more`` aggregates;
+    ``unknown_outlet`` counts the non-blank rows of non-NULL outlets without a
+    rule document."""
     flagged = per_outlet.join(known.select("outlet", F.lit(True).alias("_known")), "outlet", "left")
     unknown = F.when(F.col("outlet").isNotNull() & F.col("_known").isNull(), F.col("_named")).otherwise(0)
     per_row = [c for c in QUALITY_CHECKS if c not in ("resent", "unknown_outlet")]
     return flagged.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in per_row],
-                       F.coalesce(F.sum(unknown), F.lit(0)).cast("long").alias("unknown_outlet"))
+                       F.coalesce(F.sum(unknown), F.lit(0)).cast("long").alias("unknown_outlet"), *more)
 
 
 def _as_rows(wide: DataFrame) -> DataFrame:
@@ -69,12 +94,10 @@ def data_quality_report(raw: DataFrame, known: DataFrame) -> DataFrame:
     return _as_rows(wide.withColumn("resent", F.col("total") - seqs))
 
 
-def quality_from_sums(per_outlet: DataFrame, known: DataFrame, distinct_seqs: DataFrame) -> DataFrame:
-    """Quality report from running per-outlet check sums and a one-row table
-    holding the distinct-seq count ``seqs`` (the two pieces a stream keeps)."""
-    seqs = distinct_seqs.select(F.coalesce(F.sum("seqs"), F.lit(0)).cast("long")).scalar()
-    wide = _per_row_checks(per_outlet, known)
-    return _as_rows(wide.withColumn("resent", F.col("total") - seqs))
+def quality_from_running(running: DataFrame, known: DataFrame) -> DataFrame:
+    """``data_quality_report`` from the rows of ``running_quality``."""
+    wide = _per_row_checks(running.withColumnRenamed("_outlet", "outlet"), known, F.coalesce(F.sum("seqs"), F.lit(0)).alias("_seqs"))
+    return _as_rows(wide.withColumn("resent", F.col("total") - F.col("_seqs")))
 
 
 def unknown_outlet_reports(clean: DataFrame, known: DataFrame) -> DataFrame:

@@ -6,21 +6,22 @@ log's declared schema and keeps running totals in Spark's state store:
 * one row per outlet (sales) or per (outlet, gift) pair (giveaways), so the
   state grows with the number of outlets, never with the number of reports;
 * no watermark: reports may be back-dated by weeks and must still count, so
-  no outlet's total is ever closed or dropped;
-* rules, rates and stock are applied to the running totals inside
-  ``foreachBatch``, after the aggregate.  After a restart a changed rule
-  therefore applies to all history, and left joins driven by the static
-  side (stock rows never handed out) are possible.
-
-Each batch publishes the full current table by overwriting one output
-folder; a replayed batch after a failure rewrites the same content, so the
-published table is exactly-once with respect to the checkpoint.
+  no outlet's total is ever closed or dropped.
+
+A batch brings the new totals of the outlets it has reports of.  They go to a
+versioned table, and the tables for readers (ledger, rewards, stock, ...) are
+worked out from it for those outlets alone.  So rules, rates and stock apply to
+totals and not to single reports, and when a stream starts again the tables are
+first brought in line with the current ones, whether or not reports arrive.
+
+Every table remembers the batch it was published for.  A batch that is run
+again after a failure changes nothing that it had published before.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promolens import schemas
 from promolens.operators import cleaning, giveaways, intake, quality, rewards, sales
+from promolens.sources.versions import VersionedTable
 
 
 def read_log_stream(spark: SparkSession, folder: str, schema=schemas.SALES_REPORTS,
@@ -43,20 +45,22 @@ def read_log_stream(spark: SparkSession, folder: str, schema=schemas.SALES_REPOR
     return reader.parquet(folder)
 
 
-def _publisher(out: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function that publishes the whole current table to ``out``."""
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        result = transform(batch) if transform else batch
-        result.write.mode("overwrite").parquet(out)
-    return publish
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a table that a live job keeps at ``path``."""
+    return VersionedTable(spark, path, ["outlet"]).read()
 
 
-def _start(agg: DataFrame, out: str, checkpoint: str, transform=None, trigger: dict | None = None,
-           name: str | None = None, publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Start a complete-mode query over ``agg`` that publishes after every
-    batch, by default the (transformed) table to ``out``."""
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish or _publisher(out, transform)))
+def _run(agg: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None], trigger: dict | None = None,
+         name: str | None = None) -> StreamingQuery:
+    """Start a query that hands the changed rows of ``agg`` to ``publish`` after every batch."""
+    def kept(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            publish(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(kept)
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
@@ -64,6 +68,39 @@ def _start(agg: DataFrame, out: str, checkpoint: str, transform=None, trigger: d
     return writer.start()
 
 
+def _start(agg: DataFrame, key: Sequence[str], tables: dict[str, Callable[[DataFrame], DataFrame]], out: str,
+           checkpoint: str, check: Callable[[DataFrame], None] | None = None, **kw) -> StreamingQuery:
+    """Keep ``out/totals`` and the ``tables`` made from it current.
+
+    Each of ``tables`` is a function of the totals whose rows belong to an
+    outlet each; it is published as ``out/<name>``.  ``check`` may refuse the
+    changed totals of a batch.
+    """
+    spark = agg.sparkSession
+    totals = VersionedTable(spark, f"{out}/totals", key)
+    made = [(VersionedTable(spark, f"{out}/{name}", ["outlet"]), make) for name, make in tables.items()]
+    if totals.state() is not None:
+        for table, make in made:
+            table.replace(make(totals.read()), totals.batch())
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        if check:
+            check(batch)
+        totals.update(batch.select(*key), batch, epoch_id)
+        outlets = batch.select("outlet").distinct()
+
+        def of_changed(rows: DataFrame) -> DataFrame:
+            return rows.join(outlets.toDF("_changed"), F.col("outlet").eqNullSafe(F.col("_changed")), "left_semi")
+
+        for table, make in made:
+            if table.state() is None:
+                table.replace(make(totals.read()), epoch_id)
+            else:
+                table.update(outlets, of_changed(make(of_changed(totals.read()))), epoch_id)
+
+    return _run(agg, checkpoint, publish, **kw)
+
+
 def running_outlet_totals(log_stream: DataFrame) -> DataFrame:
     """Running per-outlet totals (liters, bottles, cartons, latest date, ...)
     of the default-cleaned sales log stream."""
@@ -71,40 +108,37 @@ def running_outlet_totals(log_stream: DataFrame) -> DataFrame:
 
 
 def start_live_sales(log_stream: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep liters per outlet current: publishes ``outlet, liters_sold``."""
-    return _start(running_outlet_totals(log_stream).select("outlet", "liters_sold"), out, checkpoint, **kw)
+    """Keep liters per outlet current: publishes ``out/sales`` (outlet, liters_sold)."""
+    return _start(running_outlet_totals(log_stream), ["outlet"], {"sales": _liters}, out, checkpoint, **kw)
+
+
+def _liters(totals: DataFrame) -> DataFrame:
+    return totals.select("outlet", "liters_sold")
 
 
 def start_live_ledger(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str,
                       procured: int = 50, **kw) -> StreamingQuery:
-    """Keep the merchandise ledger current; the current rules apply to the
-    running totals, so all history counts under them."""
-    return _start(running_outlet_totals(log_stream), out, checkpoint,
-                  lambda totals: rewards.ledger_from_totals(totals, rules, procured), **kw)
+    """Keep the merchandise ledger current in ``out/ledger``; the current rules
+    apply to the running totals, so all history counts under them."""
+    return _start(running_outlet_totals(log_stream), ["outlet"],
+                  {"ledger": lambda totals: rewards.ledger_from_totals(totals, rules, procured)}, out, checkpoint, **kw)
 
 
 def start_live_rewards(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep gifts earned per outlet and rule current (zero counts kept)."""
-    return _start(running_outlet_totals(log_stream), out, checkpoint,
-                  lambda totals: rewards.rewards_from_totals(totals, rules), **kw)
+    """Keep gifts earned per outlet and rule current in ``out/rewards`` (zero counts kept)."""
+    return _start(running_outlet_totals(log_stream), ["outlet"],
+                  {"rewards": lambda totals: rewards.rewards_from_totals(totals, rules)}, out, checkpoint, **kw)
 
 
 def start_live_sales_tables(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str,
                             procured: int = 50, **kw) -> StreamingQuery:
     """Keep the sales table, the merchandise ledger and the rewards current
     from one running aggregate: one state store and one pass over each batch
-    of reports feed all three, published to ``out/sales``, ``out/ledger``
-    and ``out/rewards`` after every batch."""
-    def publish_all(totals: DataFrame, epoch_id: int) -> None:
-        totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            totals.select("outlet", "liters_sold").write.mode("overwrite").parquet(f"{out}/sales")
-            rewards.ledger_from_totals(totals, rules, procured).write.mode("overwrite").parquet(f"{out}/ledger")
-            rewards.rewards_from_totals(totals, rules).write.mode("overwrite").parquet(f"{out}/rewards")
-        finally:
-            totals.unpersist()
-
-    return _start(running_outlet_totals(log_stream), out, checkpoint, publish=publish_all, **kw)
+    of reports feed ``out/sales``, ``out/ledger`` and ``out/rewards``."""
+    return _start(running_outlet_totals(log_stream), ["outlet"], {
+        "sales": _liters,
+        "ledger": lambda totals: rewards.ledger_from_totals(totals, rules, procured),
+        "rewards": lambda totals: rewards.rewards_from_totals(totals, rules)}, out, checkpoint, **kw)
 
 
 def running_gifts_used(giveaway_stream: DataFrame) -> DataFrame:
@@ -114,41 +148,35 @@ def running_gifts_used(giveaway_stream: DataFrame) -> DataFrame:
 
 def start_live_giveaway_stock(giveaway_stream: DataFrame, stock: DataFrame, out: str, checkpoint: str,
                               **kw) -> StreamingQuery:
-    """Keep stock left per outlet and gift current, stock never handed out included."""
-    return _start(running_gifts_used(giveaway_stream), out, checkpoint,
-                  lambda used: giveaways.stock_from_used(used, stock), **kw)
+    """Keep stock left per outlet and gift current in ``out/stock``, stock never handed out included."""
+    return _start(running_gifts_used(giveaway_stream), ["outlet", "merch_type"],
+                  {"stock": lambda used: giveaways.stock_from_used(used, stock)}, out, checkpoint, **kw)
 
 
 def start_live_estimated_sales(giveaway_stream: DataFrame, rates: DataFrame, out: str, checkpoint: str,
                                **kw) -> StreamingQuery:
-    """Keep liters implied by hand-outs current.  A batch bringing a gift
-    without a rate stops the stream with ``UnratedGiveawayError``."""
-    def priced(used: DataFrame) -> DataFrame:
-        giveaways.check_rates(used, rates)
-        return giveaways.estimated_from_used(used, rates)
-    return _start(running_gifts_used(giveaway_stream), out, checkpoint, priced, **kw)
-
-
-def start_live_quality_counts(log_stream: DataFrame, known: DataFrame, out: str, checkpoint: str,
-                              **kw) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep the data-quality counts current.
-
-    Two queries over the same stream: one keeps per-outlet sums of the
-    per-row checks (one row of state per outlet), the other counts distinct
-    ``seq`` values for the resent count (one de-duplication key per
-    submission, kept in the state store).  Their outputs are published to
-    ``out/sums`` and ``out/seqs``; ``quality_counts_table`` combines them
-    with the current outlet catalog.
+    """Keep liters implied by hand-outs current in ``out/estimates``.  A batch
+    bringing a gift without a rate stops the stream with ``UnratedGiveawayError``."""
+    return _start(running_gifts_used(giveaway_stream), ["outlet", "merch_type"],
+                  {"estimates": lambda used: giveaways.estimated_from_used(used, rates)}, out, checkpoint,
+                  check=lambda used: giveaways.check_rates(used, rates), **kw)
+
+
+def start_live_quality_counts(log_stream: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep what the data-quality report is made of current in ``out``.
+
+    One aggregate holds the per-row checks of each outlet and which ``seq``
+    values have come, a bit each, so all counts are those of the same batch.
+    ``quality_counts_table`` sets them against the current outlet catalog.
     """
-    sums = quality.quality_flag_sums(log_stream)
-    seqs = log_stream.select("seq").dropDuplicates(["seq"]).agg(F.count(F.lit(1)).alias("seqs"))
-    return (_start(sums, f"{out}/sums", f"{checkpoint}/sums", **kw),
-            _start(seqs, f"{out}/seqs", f"{checkpoint}/seqs", **kw))
+    table = VersionedTable(log_stream.sparkSession, out, quality.RUNNING_KEY)
+    return _run(quality.running_quality(log_stream), checkpoint,
+                lambda batch, epoch_id: table.update(batch.select(*quality.RUNNING_KEY), batch, epoch_id), **kw)
 
 
 def quality_counts_table(spark: SparkSession, out: str, known: DataFrame) -> DataFrame:
-    """The data-quality report from the tables ``start_live_quality_counts`` publishes."""
-    return quality.quality_from_sums(spark.read.parquet(f"{out}/sums"), known, spark.read.parquet(f"{out}/seqs"))
+    """The data-quality report from the table that ``start_live_quality_counts`` keeps."""
+    return quality.quality_from_running(VersionedTable(spark, out, quality.RUNNING_KEY).read(), known)
 
 
 def start_ingest(submission_stream: DataFrame, known: DataFrame, accepted_out: str, quarantine_out: str,

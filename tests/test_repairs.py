@@ -27,7 +27,7 @@ def test_a_file_much_older_than_the_newest_counts(spark, scratch):
         query = live.start_live_sales(live.read_log_stream(spark, src), out, cp)
         query.processAllAvailable()
         query.stop()
-    assert fx.rows(spark.read.parquet(out)) == {("North", 31.0), ("East", 120.0)}
+    assert fx.rows(live.read_published(spark, f"{out}/sales")) == {("North", 31.0), ("East", 120.0)}
 
 
 def test_numeric_measures_are_kept_whatever_their_size(spark):

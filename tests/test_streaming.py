@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from promolens import schemas
 from promolens.operators import cleaning, giveaways, quality, rewards, sales
 from promolens.sources.rules import known_outlets, load_rules
+from promolens.sources.versions import VersionedTable
 from promolens.streaming import live
 from tests import fixture_data as fx
 
@@ -59,8 +60,8 @@ def test_live_sales_and_ledger_equal_batch(spark, scratch):
 
     _replay(spark, scratch, rows, start)
     clean = cleaning.clean_sales_log(rows)
-    assert fx.rows(spark.read.parquet(out_s)) == fx.rows(sales.sales_summary(clean))
-    assert fx.rows(spark.read.parquet(out_l)) == fx.rows(rewards.merchandise_ledger(clean, rules))
+    assert fx.rows(live.read_published(spark, f"{out_s}/sales")) == fx.rows(sales.sales_summary(clean))
+    assert fx.rows(live.read_published(spark, f"{out_l}/ledger")) == fx.rows(rewards.merchandise_ledger(clean, rules))
 
 
 def test_live_quality_counts_equal_batch(spark, scratch):
@@ -70,7 +71,7 @@ def test_live_quality_counts_equal_batch(spark, scratch):
 
     def start(src):
         stream = live.read_log_stream(spark, src, schemas.SALES_REPORTS)
-        return live.start_live_quality_counts(stream, known, out, os.path.join(scratch, "cp_q"))
+        return (live.start_live_quality_counts(stream, out, os.path.join(scratch, "cp_q")),)
 
     _replay(spark, scratch, rows, start)
     got = fx.rows(live.quality_counts_table(spark, out, known))
@@ -90,7 +91,7 @@ def test_live_giveaway_stock_equals_batch(spark, scratch):
 
     _replay(spark, scratch, rows, start, pieces=2)
     expected = giveaways.giveaway_stock(cleaning.clean_giveaway_log(rows), fx.stock(spark))
-    assert fx.rows(spark.read.parquet(out)) == fx.rows(expected)
+    assert fx.rows(live.read_published(spark, f"{out}/stock")) == fx.rows(expected)
 
 
 def test_ingest_exactly_once_after_restart(spark, scratch):
@@ -139,9 +140,9 @@ def test_one_stream_feeds_sales_ledger_and_rewards(spark, scratch):
 
     _replay(spark, scratch, rows, start)
     clean = cleaning.clean_sales_log(rows)
-    assert fx.rows(spark.read.parquet(f"{out}/sales")) == fx.rows(sales.sales_summary(clean))
-    assert fx.rows(spark.read.parquet(f"{out}/ledger")) == fx.rows(rewards.merchandise_ledger(clean, rules))
-    assert fx.rows(spark.read.parquet(f"{out}/rewards")) == fx.rows(rewards.rewards(clean, rules))
+    assert fx.rows(live.read_published(spark, f"{out}/sales")) == fx.rows(sales.sales_summary(clean))
+    assert fx.rows(live.read_published(spark, f"{out}/ledger")) == fx.rows(rewards.merchandise_ledger(clean, rules))
+    assert fx.rows(live.read_published(spark, f"{out}/rewards")) == fx.rows(rewards.rewards(clean, rules))
 
 
 def test_live_estimated_sales_equals_batch(spark, scratch):
@@ -155,7 +156,7 @@ def test_live_estimated_sales_equals_batch(spark, scratch):
 
     _replay(spark, scratch, rows, start, pieces=2)
     expected = giveaways.estimated_sales(cleaning.clean_giveaway_log(rows), fx.rates(spark))
-    assert fx.rows(spark.read.parquet(out)) == fx.rows(expected) == {("Harbor", 46.0), ("Mill", 77.0)}
+    assert fx.rows(live.read_published(spark, f"{out}/estimates")) == fx.rows(expected) == {("Harbor", 46.0), ("Mill", 77.0)}
 
 
 def test_resent_copy_in_a_later_batch_counts_once_as_resent(spark, scratch):
@@ -165,12 +166,43 @@ def test_resent_copy_in_a_later_batch_counts_once_as_resent(spark, scratch):
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "q")
     rows.unionByName(copy).write.parquet(os.path.join(src, "increment=0"))
     stream = live.read_log_stream(spark, src, schemas.SALES_REPORTS)
-    queries = live.start_live_quality_counts(stream, known, out, os.path.join(scratch, "cp"))
-    for q in queries:
-        q.processAllAvailable()
+    query = live.start_live_quality_counts(stream, out, os.path.join(scratch, "cp"))
+    query.processAllAvailable()
     copy.write.parquet(os.path.join(src, "increment=1"))
-    for q in queries:
-        q.processAllAvailable()
-        q.stop()
+    query.processAllAvailable()
+    query.stop()
     got = dict(fx.rows(live.quality_counts_table(spark, out, known)))
     assert got["resent"] == 1 and got["total"] == 11
+
+
+def test_changed_rules_apply_on_restart_without_a_new_report(spark, scratch):
+    src, out, cp = (os.path.join(scratch, n) for n in ("src", "out", "cp"))
+    rows, rules = _rows_with_arrival(spark), load_rules(fx.rule_docs(spark))
+    rows.write.parquet(os.path.join(src, "increment=0"))
+    for current in (rules, rules.withColumn("threshold", F.col("threshold") * 2), rules.where("false")):
+        query = live.start_live_ledger(live.read_log_stream(spark, src), current, out, cp)
+        query.processAllAvailable()
+        query.stop()
+        expected = fx.rows(rewards.merchandise_ledger(cleaning.clean_sales_log(rows), current))
+        assert fx.rows(live.read_published(spark, f"{out}/ledger")) == expected
+
+
+def test_a_small_batch_writes_the_outlets_it_changed(spark, scratch):
+    """Made-up reports: forty outlets first, then one of them and a new one."""
+    src, out, cp = (os.path.join(scratch, n) for n in ("src", "out", "cp"))
+    report = "2025-05-01", "botol", "2", "2"
+    first = [(i, fx.T0, report[0], f"shop{i}", *report[1:]) for i in range(40)]
+    second = [(50, fx.T0, report[0], "shop3", *report[1:]), (51, fx.T0, report[0], "new shop", *report[1:])]
+    os.makedirs(src)
+    query = live.start_live_sales(live.read_log_stream(spark, src), out, cp)
+    table = VersionedTable(spark, f"{out}/sales", ["outlet"])
+    fx.sales_raw(spark, first).write.parquet(os.path.join(src, "increment=0"))
+    query.processAllAvailable()
+    seen = table.read()  # a reader that is still at work while the next version comes
+    fx.sales_raw(spark, second).write.parquet(os.path.join(src, "increment=1"))
+    query.processAllAvailable()
+    query.stop()
+    assert fx.rows(seen) == {(f"shop{i}", 2.0) for i in range(40)}
+    assert fx.rows(table.read()) == {(f"shop{i}", 2.0 if i != 3 else 4.0) for i in range(40)} | {("new shop", 2.0)}
+    changes = table.state()["changes"]
+    assert {r["outlet"] for r in spark.read.parquet(*changes).collect()} == {"shop3", "new shop"}
