@@ -205,9 +205,12 @@ def relabel(df: DataFrame, labels: dict[str, str] | Sequence[str]) -> DataFrame:
     return df.toDF(*labels)
 
 
-def dedup_log(raw: DataFrame, key: str = "seq") -> DataFrame:
-    """Each submission once: drop resent copies, which repeat a row exactly."""
-    return raw.dropDuplicates([key])
+def dedup_log(raw: DataFrame) -> DataFrame:
+    """Each submission once: drop resent copies, which repeat a row exactly.
+
+    Comparing whole rows keeps the aggregation hash-based and map-side.
+    """
+    return raw.distinct()
 
 
 def resent_reports(raw: DataFrame) -> DataFrame:

@@ -40,17 +40,18 @@ def check_rates(df: DataFrame, rates: DataFrame) -> None:
         raise UnratedGiveawayError(f"gifts without a liters-per-gift rate (outlet, gift): {found}")
 
 
-def estimated_sales_detail(clean: DataFrame, rates: DataFrame, check: bool = True) -> DataFrame:
+def estimated_sales_detail(clean: DataFrame, rates: DataFrame) -> DataFrame:
     """The cleaned giveaway log with ``liters_sold = quantity x liters_per_item``.
 
     Columns: seq, date, outlet, promo, merch_type, quantity, liters_sold.
-    With ``check`` the job first fails if any hand-out has no rate.
+    A hand-out without a rate fails the job, which reads the log once.
     """
-    if check:
-        check_rates(clean, rates)
-    joined = clean.join(rates.select(*_PAIR, "liters_per_item"), _PAIR, "inner")
-    return joined.select("seq", "date", "outlet", "promo", "merch_type", "quantity",
-                         implied_liters("quantity", "liters_per_item").alias("liters_sold"))
+    joined = clean.join(rates.select(*_PAIR, "liters_per_item"), _PAIR, "left")
+    pair = F.concat_ws(", ", *[F.coalesce(c, F.lit("null")) for c in _PAIR])
+    missing = F.raise_error(F.concat(F.lit("gift without a liters-per-gift rate (outlet, gift): "), pair))
+    rated = joined.where(F.when(F.col("liters_per_item").isNull(), missing.cast("boolean")).otherwise(True))
+    return rated.select("seq", "date", "outlet", "promo", "merch_type", "quantity",
+                        implied_liters("quantity", "liters_per_item").alias("liters_sold"))
 
 
 def estimated_sales(clean: DataFrame, rates: DataFrame, check: bool = True) -> DataFrame:

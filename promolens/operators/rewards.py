@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.units import BOTTLE, CARTON, PACK_SIZE, exact_sum, floor_div
 from promolens.operators.sales import outlet_totals
+from promolens.session import checkpoint_root
 from promolens.sources.sinks import listed_problems
 
 
@@ -101,10 +102,10 @@ def merchandise_ledger(clean: DataFrame, rules: DataFrame, procured: int = 50) -
     return ledger_from_totals(outlet_totals(clean), rules, procured)
 
 
-def check_known_outlets(clean: DataFrame, known: DataFrame) -> None:
+def check_known_outlets(log: DataFrame, known: DataFrame) -> None:
     """Raise ``UnknownOutletError`` naming the log outlets (NULL included)
     without a rule document.  The names are distinct before the anti join."""
-    log_outlets = clean.select("outlet").distinct()
+    log_outlets = log.select("outlet").distinct()
     unknown = log_outlets.join(known, log_outlets["outlet"].eqNullSafe(known["outlet"]), "left_anti")
     found = listed_problems(unknown, "unknown_outlets")
     if found:
@@ -120,11 +121,11 @@ def rewards_strict(clean: DataFrame, rules: DataFrame, known: DataFrame,
     than ``botol`` or ``dus`` is taken to be counted in bottles and is
     divided by ``pack_size`` x threshold.  Zero counts are kept.
     """
-    check_known_outlets(clean, known)
-    by_unit = (clean.where(F.col("outlet").isNotNull() & F.col("unit").isNotNull())
-               .groupBy("outlet", "unit").agg(exact_sum("quantity").alias("total")))
-    reporting = clean.select("outlet").where(F.col("outlet").isNotNull()).distinct()
-    r = rules.join(reporting, "outlet", "left_semi")
+    # One read of the log serves the check, the list of outlets and the totals.
+    checkpoint_root(clean.sparkSession)
+    by_unit = clean.groupBy("outlet", "unit").agg(exact_sum("quantity").alias("total")).checkpoint()
+    check_known_outlets(by_unit, known)
+    r = rules.join(by_unit.select("outlet").distinct(), "outlet", "left_semi")
     joined = r.join(by_unit, ["outlet", "unit"], "left").fillna(0.0, subset=["total"])
     divisor = F.when(F.col("unit").isin(BOTTLE, CARTON), F.col("threshold")).otherwise(pack_size * F.col("threshold"))
     return joined.select("outlet", "item", floor_div("total", divisor).alias("reward_qty"))
@@ -141,9 +142,8 @@ def rewards_wide(clean: DataFrame, global_rules: Sequence[tuple[str, str, int]]
     One row per distinct outlet value; rows with a NULL outlet form one row
     whose counts are always 0.  Rules are given as (gift, unit, threshold).
     """
-    q = F.col("quantity")
     units = sorted({u for _, u, _ in global_rules})
-    sums = [F.coalesce(F.sum(F.when(F.col("unit") == u, q)), F.lit(0.0)).alias(f"_t_{u}") for u in units]
+    sums = [exact_sum(F.when(F.col("unit") == u, F.col("quantity"))).alias(f"_t_{u}") for u in units]
     totals = clean.groupBy("outlet").agg(*sums)
     cols = [F.when(F.col("outlet").isNull(), F.lit(0)).otherwise(floor_div(f"_t_{u}", F.lit(n))).cast("long").alias(g)
             for g, u, n in global_rules]

@@ -103,7 +103,7 @@ def sales_series(summary: DataFrame) -> DataFrame:
 def quantity_by(clean: DataFrame, key: str = "unit") -> DataFrame:
     """Quantity per outlet and ``key`` (unit, or gift), NULL keys left out."""
     return (clean.where(F.col("outlet").isNotNull() & F.col(key).isNotNull())
-            .groupBy("outlet", key).agg(F.sum("quantity").alias("quantity")))
+            .groupBy("outlet", key).agg(exact_sum("quantity").alias("quantity")))
 
 
 def reporting_outlets(clean: DataFrame) -> DataFrame:

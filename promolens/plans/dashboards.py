@@ -69,7 +69,7 @@ def giveaway_dashboard(spark: SparkSession, folder: str, out: str | None = None)
     giveaways.check_rates(used, rates)
     publish({
         "giveaway_stock": giveaways.stock_from_used(used, table(spark, folder, "opening_stock")),
-        "estimated_sales_detail": giveaways.estimated_sales_detail(clean, rates, check=False),
+        "estimated_sales_detail": giveaways.estimated_sales_detail(clean, rates),
     }, out)
     return giveaways.with_liters_label(giveaways.estimated_from_used(used, rates))
 

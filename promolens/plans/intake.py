@@ -17,7 +17,9 @@ from promolens.operators import cleaning, giveaways, intake, rewards
 from promolens.plans.common import known, rules, table
 from promolens.plans.rewards import FLAT_STOCK, MERCHANDISE_LEDGER_SQL
 from promolens.session import work_folder
+from promolens.sources.bucketed import KeyedLog
 from promolens.sources.sinks import append_new, publish
+from promolens.sources.tables import table_path
 
 # The run date given to submissions that left the date empty; fixed so that
 # re-running an intake reproduces the same rows.
@@ -65,17 +67,26 @@ def merge_into_table(spark: SparkSession, target: str, new_rows: DataFrame, init
     appends what the table lacks of both, so a log that has grown since the
     last merge is caught up, and a repeated merge appends nothing.
     """
-    append_new(intake.merge_log(initial, new_rows, key), target, key)
+    log = KeyedLog(spark, target, initial, key)
+    log.add(initial)
+    log.add(new_rows)
+
+
+def _merged(spark: SparkSession, folder: str, name: str, new_rows: DataFrame, target: str) -> DataFrame:
+    """Keep the merged log at ``target``: the log ``name`` of ``folder``, of
+    which only files that are new are read, and the rows of accepted submissions."""
+    log = KeyedLog(spark, target, table(spark, folder, name))
+    log.follow(table_path(folder, name))
+    log.add(new_rows)
+    return log.rows()
 
 
 def merge_sales_log(spark: SparkSession, folder: str, as_of: _dt.date = INTAKE_DATE,
                     target: str | None = None) -> DataFrame:
     """The sales log with accepted sales submissions upserted by row id."""
-    target = target or work_folder(spark, "merged_sales_log")
     subs = table(spark, folder, "submissions")
     accepted = intake.prepare_sales(subs, known(spark, folder), as_of)
-    merge_into_table(spark, target, intake.as_log_rows(accepted, subs), table(spark, folder, "sales_reports"))
-    return spark.read.parquet(target)
+    return _merged(spark, folder, "sales_reports", intake.as_log_rows(accepted, subs), target or work_folder(spark, "merged_sales_log"))
 
 
 def refresh_after_intake(spark: SparkSession, folder: str, as_of: _dt.date = INTAKE_DATE,
@@ -90,8 +101,8 @@ def refresh_after_intake(spark: SparkSession, folder: str, as_of: _dt.date = INT
     subs, rates = table(spark, folder, "submissions"), table(spark, folder, "giveaway_rates")
     sold = merge_sales_log(spark, folder, as_of, f"{out}/sales_log")
     accepted = intake.accepted_giveaways(intake.check_giveaway_submissions(subs, rates), as_of)
-    merge_into_table(spark, f"{out}/giveaway_log", intake.as_log_rows(accepted, subs), table(spark, folder, "giveaway_reports"))
-    given = cleaning.clean_giveaway_log(spark.read.parquet(f"{out}/giveaway_log"))
+    given = _merged(spark, folder, "giveaway_reports", intake.as_log_rows(accepted, subs), f"{out}/giveaway_log")
+    given = cleaning.clean_giveaway_log(given)
     publish({"ledger": rewards.merchandise_ledger(cleaning.clean_sales_log(sold), rules(spark, folder), FLAT_STOCK),
              "stock": giveaways.giveaway_stock(given, table(spark, folder, "opening_stock")),
              "rejects": submission_rejects(spark, folder)}, out)

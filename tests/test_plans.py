@@ -59,3 +59,18 @@ def test_heavy_outlet_total_reuses_the_count_shuffle(spark, sf_small):
     # After execution the scalar total reads the per-outlet counts' shuffle
     # instead of scanning the log a second time.
     assert "ReusedExchange" in buf.getvalue()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_read_the_log_once(spark, sf_small):
+    from promolens.operators.rewards import rewards_strict
+    from promolens.plans import common, giveaways, logs
+    assert _plan(giveaways.estimated_sales_detail(spark, sf_small)).count("giveaway_reports.parquet") == 1
+    assert "SortAggregate" not in _plan(logs.dedup_sales_log(spark, sf_small))
+    clean = common.clean_sales(spark, sf_small)
+    known = spark.createDataFrame(clean.select("outlet").distinct().collect(), "outlet string")
+    strict = rewards_strict(clean, common.rules(spark, sf_small), known)
+    assert "sales_reports.parquet" not in _plan(strict)  # it goes on from the totals that were checked
