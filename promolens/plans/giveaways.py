@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.operators import cleaning, quality
+from promolens.operators import cleaning, planning, quality
 from promolens.operators import giveaways as gv
 from promolens.operators import rewards as rw
 from promolens.operators import sales
@@ -94,6 +94,22 @@ def promotion_settlement(spark: SparkSession, folder: str, out: str | None = Non
     return gv.settle(rw.rewards(sold, rules(spark, folder)), gv.giveaway_totals(given), table(spark, folder, "opening_stock"))
 
 
+def stock_transfer_plan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Gifts that outlets with spare stock send to outlets that still owe some.
+
+    Works on the settlement of the promotion, which is published under ``out``
+    with its logs; the gifts that must be bought after all transfers are
+    published as ``to_buy``.
+    """
+    out = out or work_folder(spark, "stock_transfer_plan")
+    publish({"settlement": promotion_settlement(spark, folder, out)}, out)
+    balance = planning.stock_balance(spark.read.parquet(f"{out}/settlement"), table(spark, folder, "opening_stock"))
+    publish({"transfers": planning.transfers(balance)}, out)
+    moved = spark.read.parquet(f"{out}/transfers")
+    publish({"to_buy": planning.still_to_buy(balance, moved)}, out)
+    return moved
+
+
 _GTOTALS = """
 SELECT outlet, merch_type, sum(quantity) AS quantity, count(*) AS reports FROM gclean
 WHERE outlet IS NOT NULL AND merch_type IS NOT NULL GROUP BY outlet, merch_type"""
@@ -186,3 +202,18 @@ SELECT g.outlet, g.item, g.earned, g.handed_out, greatest(g.gap, 0) AS owed,
        coalesce(s.initial_stock, 0) - g.handed_out AS in_stock,
        greatest(greatest(g.gap, 0) - greatest(coalesce(s.initial_stock, 0) - g.handed_out, 0), 0) AS to_buy
 FROM gap AS g LEFT JOIN opening_stock AS s ON s.outlet = g.outlet AND s.merch_type = g.item"""
+
+_LINE = """
+SELECT outlet, item, {n} AS n, sum({n}) OVER (PARTITION BY item ORDER BY outlet ROWS UNBOUNDED PRECEDING) AS upto
+FROM balance WHERE {n} > 0"""
+STOCK_TRANSFER_PLAN_SQL = f"""
+WITH settled AS ({PROMOTION_SETTLEMENT_SQL}),
+balance AS (
+  SELECT coalesce(p.outlet, s.outlet) AS outlet, coalesce(p.item, s.merch_type) AS item,
+         CAST(greatest(coalesce(floor(p.in_stock - p.owed), s.initial_stock), 0) AS BIGINT) AS spare,
+         CAST(coalesce(ceil(p.to_buy), 0) AS BIGINT) AS missing
+  FROM settled AS p FULL JOIN opening_stock AS s ON s.outlet = p.outlet AND s.merch_type = p.item),
+givers AS ({_LINE.format(n="spare")}), takers AS ({_LINE.format(n="missing")})
+SELECT g.item, g.outlet AS from_outlet, t.outlet AS to_outlet,
+       CAST(least(g.upto, t.upto) - greatest(g.upto - g.n, t.upto - t.n) AS BIGINT) AS quantity
+FROM givers AS g JOIN takers AS t ON g.item = t.item AND g.upto - g.n < t.upto AND t.upto - t.n < g.upto"""

@@ -6,8 +6,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.operators import planning
 from promolens.operators import rewards as rw
 from promolens.operators.cleaning import REQUIRE_NONE
+from promolens.operators.sales import outlet_totals
 from promolens.plans import sql_parts as q
 from promolens.plans.common import clean_sales, known, rule_lists, rules, table
 from promolens.session import work_folder
@@ -18,6 +20,8 @@ from promolens.sources.sinks import publish
 SNAPSHOT_DATE = _dt.date(2025, 10, 1)
 # Stock of every gift at every outlet when the ledger assumes a flat stock.
 FLAT_STOCK = 50
+# A report is unusual above so many times the outlet's median quantity.
+UNUSUAL_TIMES = 20.0
 
 
 def load_rules(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -109,6 +113,31 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     return rw.rule_change_impact(clean_sales(spark, folder), rules(spark, folder), rule_lists(spark, folder))
 
 
+def fit_rules_to_stock(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Reward rules for the next promotion that the opening stock would have covered.
+
+    The rule documents with the new thresholds are written as one rule file,
+    ``out/rule_file``, in the shape that ``ledger_from_rule_file`` reads.
+    """
+    out, docs = out or work_folder(spark, "fit_rules_to_stock"), table(spark, folder, "rule_docs")
+    fitted = planning.fitted_rules(outlet_totals(clean_sales(spark, folder)), rule_io.load_rules(docs), table(spark, folder, "opening_stock"))
+    publish({"rules": fitted}, out)
+    fitted = spark.read.parquet(f"{out}/rules")
+    rule_io.write_rule_file(rule_io.with_thresholds(docs, fitted), f"{out}/rule_file")
+    return fitted.drop("rule_pos")
+
+
+def gifts_on_unusual_reports(spark: SparkSession, folder: str, out: str | None = None, times: float = UNUSUAL_TIMES) -> DataFrame:
+    """Earned gifts that rest on reports far above the outlet's usual size.
+
+    The unusual reports themselves are published under ``out`` as ``reports``.
+    """
+    clean = clean_sales(spark, folder)
+    flagged = planning.unusual_reports(clean, times)
+    publish({"reports": flagged.where("unusual").select(*clean.columns)}, out or work_folder(spark, "gifts_on_unusual_reports"))
+    return planning.gifts_at_stake(flagged, rules(spark, folder))
+
+
 def ledger_from_rule_file(spark: SparkSession, folder: str, rule_file: str, out: str | None = None) -> DataFrame:
     """The merchandise ledger with the rules of one JSON file for all outlets.
 
@@ -182,3 +211,23 @@ FROM (SELECT t.outlet, r.item, floor(({_T_ZERO}) / r.threshold) AS old, 0 AS new
       UNION ALL
       SELECT t.outlet, r.item, 0, floor(({_T_ZERO}) / r.threshold) FROM totals AS t JOIN lrules AS r USING (outlet)) AS e
 GROUP BY outlet, item""")
+
+_TOTAL = "CASE WHEN r.unit = 'botol' THEN coalesce(t.bottles, 0) WHEN r.unit = 'dus' THEN coalesce(t.cartons, 0) ELSE 0 END"
+FIT_RULES_TO_STOCK_SQL = q.with_clean(f"""
+, e AS (SELECT r.*, {_TOTAL} AS total, s.initial_stock, greatest(s.initial_stock, 0) AS most
+        FROM rules AS r LEFT JOIN totals AS t USING (outlet)
+        LEFT JOIN opening_stock AS s ON s.outlet = r.outlet AND s.merch_type = r.item),
+n AS (SELECT *, CASE WHEN initial_stock IS NULL OR floor(total / threshold) <= most THEN threshold
+                     ELSE CAST(floor(total / (most + 1)) AS BIGINT) + 1 END AS new_threshold FROM e)
+SELECT outlet, item, unit, threshold, CAST(floor(total / threshold) AS BIGINT) AS earned, initial_stock, new_threshold,
+       CAST(floor(total / new_threshold) AS BIGINT) AS new_earned FROM n""")
+GIFTS_ON_UNUSUAL_REPORTS_SQL = q.with_clean(f"""
+, d AS (SELECT outlet, unit, quantity FROM clean WHERE outlet IS NOT NULL AND unit IN ('botol', 'dus')),
+u AS (SELECT outlet, unit, median(quantity) AS usual FROM d WHERE quantity > 0 GROUP BY outlet, unit),
+t AS (SELECT outlet, unit, sum(quantity) AS total,
+             coalesce(sum(quantity) FILTER (WHERE NOT coalesce(quantity > {UNUSUAL_TIMES} * usual, false)), 0) AS usual_total,
+             count(*) FILTER (WHERE quantity > {UNUSUAL_TIMES} * usual) AS reports
+      FROM d LEFT JOIN u USING (outlet, unit) GROUP BY outlet, unit),
+g AS (SELECT outlet, item, CAST(floor(total / threshold) AS BIGINT) AS earned,
+             CAST(floor(usual_total / threshold) AS BIGINT) AS supported, reports FROM rules JOIN t USING (outlet, unit))
+SELECT outlet, item, earned, supported, earned - supported AS at_stake, reports FROM g WHERE earned > supported""")

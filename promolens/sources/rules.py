@@ -130,3 +130,34 @@ def read_rule_list_file(spark, path: str) -> DataFrame:
     """
     outlets = _read_document(spark, path, "array<string>")
     return outlets.select("outlet", F.col("rules").alias("entries"), (F.col("outlet_pos") + 1).alias("outlet_pos"))
+
+
+def with_thresholds(rule_docs: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Map-form documents with the ``qty`` of some rules replaced: ``outlet, body``.
+
+    ``thresholds`` has ``outlet, rule_pos, new_threshold``.  Gifts keep their
+    order, and all else stays as stored.
+    """
+    entries = rule_docs.select("outlet", F.posexplode_outer(F.from_json("body", "map<string,string>", _FAILFAST)).alias("pos", "item", "rule"))
+    changed = entries.withColumn("rule_pos", F.col("pos") + 1).join(
+        thresholds.select("outlet", "rule_pos", "new_threshold"), ["outlet", "rule_pos"], "left")
+    quantity = F.concat(F.lit('"qty": '), F.col("new_threshold").cast("string"))
+    rule = F.coalesce(F.regexp_replace("rule", F.lit(r'"qty"\s*:\s*[0-9]+'), quantity), "rule")
+    line = F.concat(_json_text("item"), F.lit(": "), rule)
+    in_order = F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", line.alias("line")))))
+    return changed.groupBy("outlet").agg(F.concat(F.lit("{"), F.array_join(in_order["line"], ", "), F.lit("}")).alias("body"))
+
+
+def _json_text(name: str) -> F.Column:
+    """A text column as a quoted JSON string."""
+    return F.regexp_replace(F.to_json(F.array(name)), r"^\[|\]$", "")
+
+
+def write_rule_file(rule_docs: DataFrame, path: str) -> None:
+    """Write all documents as the one JSON object that ``read_rule_file`` reads, outlets in order of name."""
+    first = rule_docs.agg(F.min("outlet")).scalar()
+    comma = F.when(F.col("outlet") == first, F.lit("")).otherwise(F.lit(","))
+    lines = rule_docs.select(F.lit(1).alias("place"), "outlet", F.concat(comma, _json_text("outlet"), F.lit(": "), "body").alias("value"))
+    ends = rule_docs.sparkSession.createDataFrame([(0, None, "{"), (2, None, "}")], "place int, outlet string, value string")
+    # A rule file is one file, so one task writes it, line by line.
+    lines.unionByName(ends).repartitionByRange(1, "place").sortWithinPartitions("place", "outlet").select("value").write.text(path)

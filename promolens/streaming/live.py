@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promolens import schemas
-from promolens.operators import cleaning, giveaways, intake, quality, rewards, sales
+from promolens.operators import cleaning, giveaways, intake, notices, quality, rewards, sales
 from promolens.sources.versions import VersionedTable
 
 
@@ -162,6 +162,37 @@ def start_live_estimated_sales(giveaway_stream: DataFrame, rates: DataFrame, out
                   check=lambda used: giveaways.check_rates(used, rates), **kw)
 
 
+def start_live_reward_notices(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Notify outlets of newly earned gifts as reports arrive, once each.
+
+    Appends ``outlet, item, total_gifts, new_gifts, earned_at`` to
+    ``out/notices`` (see ``read_notices``) and remembers in ``out/seen`` what
+    each outlet has sold and the most gifts it has had.  Both are written before
+    the batch counts as done, the notices first, in a folder of their batch: a
+    batch that is run again replaces its own notices or finds all done.
+    """
+    spark = log_stream.sparkSession
+    seen = VersionedTable(spark, f"{out}/seen", ["outlet"])
+
+    def notify(batch: DataFrame, epoch_id: int) -> None:
+        if seen.batch() >= epoch_id:
+            return
+        before = spark.createDataFrame([], notices.SEEN) if seen.state() is None else seen.read()
+        counted = notices.counted_reports(cleaning.clean_sales_log(batch), rules, before)
+        notices.new_notices(counted).write.mode("overwrite").parquet(f"{out}/notices/batch={epoch_id}")
+        after = notices.seen_after(cleaning.clean_sales_log(batch), counted, before)
+        seen.update(after.select("outlet"), after, epoch_id)
+
+    writer = log_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(notify)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_notices(spark: SparkSession, out: str) -> DataFrame:
+    """All notices given so far."""
+    return spark.read.parquet(f"{out}/notices").drop("batch")
+
+
 def start_live_quality_counts(log_stream: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep what the data-quality report is made of current in ``out``.
 
