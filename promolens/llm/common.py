@@ -3,7 +3,7 @@ the whole-text view of an Arrow batch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolens.operators.sales import with_position
 from promolens.session import work_folder
 from promolens.sources.tables import table_path
 
@@ -33,19 +34,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has a doc_id that no other row has."""
+    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+
+
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """(row_id, row): each row of ``docs`` as a struct under an id of its own.
 
     Row ids follow the order of doc_id and are the doc_ids themselves if those
     are unique.  Where a doc_id is null or repeated, rows are numbered in order
-    of their values and stored, so that they have the same number when read again.
+    of their values, so the same table always gets the same numbers, and stored.
     """
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+    if has_own_ids(docs):
         return rows.withColumnRenamed("doc_id", "row_id")
-    others = [name for name, kind in docs.dtypes if name not in ("doc_id", "text") and "map<" not in kind]
-    rows = rows.orderBy("doc_id", *[F.col("row")[name] for name in ("text", *others)])
-    return stored(rows.select(F.monotonically_increasing_id().alias("row_id"), "row"), "numbered_rows")
+    others = ["text", *(name for name, kind in docs.dtypes if name not in ("doc_id", "text") and "map<" not in kind)]
+    values = {f"_value_{k}": F.col("row")[name] for k, name in enumerate(others)}
+    numbered = with_position(rows.withColumns(values), ["doc_id", *values], "row_id")
+    return stored(numbered.select("row_id", "row"), "numbered_rows")
+
+
+def on_own_ids(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of an operator that needs a doc_id for each document.
+
+    Rows without a doc_id, which come first, and rows that share one are
+    documents of their own.
+    """
+    if has_own_ids(docs):
+        return operator(docs.select("doc_id", "text"))
+    rows = with_row_ids(docs)
+    found = operator(rows.select(F.col("row_id").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "row_id")
+    return rows.select("row_id", "row.doc_id").join(found, "row_id").drop("row_id")
 
 
 def partitions_for(df: DataFrame) -> int:

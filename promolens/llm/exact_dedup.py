@@ -8,15 +8,12 @@ new are appended.  Digests, never texts, are shuffled.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm.common import BLANKS, read, stored, with_row_ids
 from promolens.session import work_folder
-from promolens.sources.tables import is_missing_path
+from promolens.sources.bucketed import open_bucketed
 
 
 def text_digest() -> Column:
@@ -28,28 +25,12 @@ class DigestIndex:
     """Digests seen so far, each with the document that was kept for it.
 
     ``location`` is a folder that all executors reach; opening an index that
-    exists there continues it.  A digest is looked for in its own bucket only,
-    so the number of buckets is stored with the index: ``buckets`` is for a new
-    one (by default the session's number of shuffle partitions), and an index
-    with another number refuses it.
+    exists there continues it, with the number of buckets it was started with.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
-        self.spark, settings = spark, f"{location}/settings"
-        try:
-            self.buckets = spark.read.schema("buckets int").parquet(settings).first()["buckets"]
-        except AnalysisException as err:
-            if not is_missing_path(err):
-                raise
-            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.parquet(settings)
-        if buckets not in (None, self.buckets):
-            raise ValueError(f"the index at {location} has {self.buckets} buckets, not {buckets}")
-        # One catalog entry for each index, however often it is opened.
-        self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}/digests'")
-        spark.catalog.refreshTable(self.table)
+        self.spark = spark
+        self.table, self.buckets = open_bucketed(spark, location, "digest BINARY, keep_id BIGINT", "digest", buckets)
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)

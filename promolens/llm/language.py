@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm.common import read, stored, text_blocks, with_row_ids
+from promolens.llm.common import on_own_ids, read, stored, text_blocks, with_row_ids
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -107,8 +107,13 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
 
     The score is the cosine, 0 at least.  A text that is null or has no letter
     is ``und`` with score 0; so is every text when no language was learnt.
-    Equal cosines go to the first language in alphabetical order.
+    Equal cosines go to the first language in alphabetical order.  One row
+    comes back for each row, those without a doc_id included.
     """
+    return on_own_ids(docs, lambda own: _identify(own, prototypes))
+
+
+def _identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     names = sorted(prototypes)
     dimensions = len(prototypes[names[0]]) if names else DIMENSIONS
     known = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(-1, dimensions)
@@ -153,7 +158,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = with_row_ids(docs)
-    found = stored(identify(rows.select(F.col("row_id").alias("doc_id"), "row.text"), prototypes), "languages")
+    found = stored(_identify(rows.select(F.col("row_id").alias("doc_id"), "row.text"), prototypes), "languages")
     labels = rows.select(F.col("row_id").alias("doc_id"), held_out(F.col("row.doc_id")).alias("held_out"), "row.lang")
     known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= score_floor(found, labels)))
     return rows.join(known.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select("row.*")

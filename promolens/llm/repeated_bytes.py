@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.llm.blocks import (ANSWERS, answered, answers, block_text, by_bucket, covered, in_blocks, pack_places,
                                   packed_rows, question_columns, question_schema, repeats_inside, settled, unpack_places)
-from promolens.llm.common import partitions_for, read
+from promolens.llm.common import on_own_ids, partitions_for, read
 from promolens.llm.hashing import byte_values, mixed, window_digests
 from promolens.llm.suffixes import common_prefixes, sort_suffixes
 
@@ -130,8 +130,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     one; strings may overlap, never cross documents and are judged on the
     texts as given.  Returns one row per document: doc_id, n_bytes, n_removed,
     n_spans (runs of removed bytes), kept (the bytes left, which may cut a
-    character), kept_sha256.  A null text is empty.
+    character), kept_sha256.  A null text is empty.  Rows without a doc_id come
+    first, and rows that share one are documents of their own.
     """
+    return on_own_ids(docs, lambda own: _remove_repeated_bytes(own, length))
+
+
+def _remove_repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
     n_buckets = partitions_for(docs)
     blocks = in_blocks(docs)
 

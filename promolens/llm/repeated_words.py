@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.llm.blocks import (ANSWERS, answered, answers, block_text, by_bucket, covered, in_blocks, pack_places,
                                   packed_rows, question_columns, question_schema, repeats_inside, settled, unpack_places)
-from promolens.llm.common import TextBlock, partitions_for, read
+from promolens.llm.common import TextBlock, on_own_ids, partitions_for, read
 from promolens.llm.hashing import mixed, window_digests, word_bounds, word_digests
 
 WINDOW = 20
@@ -48,8 +48,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     one; windows are judged on the texts as given.  Returns one row per
     document: doc_id, n_words, n_removed, kept_text, kept_sha256, where the
     kept words are joined by one space.  A null text has no words.  Words are
-    compared as they are, by 96 bits of digest.
+    compared as they are, by 96 bits of digest.  Rows without a doc_id come
+    first, and rows that share one are documents of their own.
     """
+    return on_own_ids(docs, lambda own: _remove_repeats(own, window))
+
+
+def _remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     anchor, n_buckets = window // 2, partitions_for(docs)
     blocks = in_blocks(docs)
 

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from promolens.llm import exact_dedup, mixing, near_copies, repeated_bytes, repeated_words
+from promolens.llm import exact_dedup, language, mixing, near_copies, repeated_bytes, repeated_words
 from promolens.session import work_folder
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -134,3 +134,22 @@ def test_edges_of_a_passage_that_all_share(spark, monkeypatch):
         expected[doc_id] = (sum(gone), hashlib.sha256(bytes(b for b, g in zip(text.encode(), gone) if not g)).hexdigest())
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert _by_id(repeated_bytes.remove_repeated_bytes(docs), "n_removed", "kept_sha256") == expected
+
+
+def test_documents_without_or_with_the_same_doc_id(spark):
+    """Made-up rows: a passage first under no doc_id, then twice under the same one."""
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(3, passage + " end"), (3, passage), (None, passage), (9, None)], "doc_id long, text string").repartition(3)
+    words = repeated_words.remove_repeats(docs).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted(map(str, map(tuple, words))) == sorted(map(str, [(3, 41, 40), (3, 40, 40), (None, 40, 0), (9, 0, 0)]))
+    size = len(passage)
+    found = repeated_bytes.remove_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(3, size + 4, size), (3, size, size), (None, size, 0), (9, 0, 0)]))
+    prototypes = language.learn_prototypes(spark.createDataFrame([("en", passage)], "lang string, text string"))
+    assert sorted(str(r.doc_id) for r in language.identify(docs, prototypes).collect()) == ["3", "3", "9", "None"]
+
+
+def test_the_mix_of_repeated_documents_is_the_same_again(spark):
+    docs = spark.range(4000).selectExpr("id % 2000 AS doc_id", "repeat('w ', 1 + int(id % 7)) AS text", "concat('s', id % 3) AS source")
+    first, second = (sorted(map(tuple, mixing.mix(docs.repartition(n)).collect())) for n in (3, 11))
+    assert first == second
