@@ -10,11 +10,13 @@ from the rate of all pages.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm.common import read, stored
+from promolens.llm.text_quality import is_junk, learn_junk
 
 RULES = (
     ("com/", "allow"),
@@ -88,25 +90,28 @@ def suffix_and_domain(host: Column, suffixes=SUFFIXES) -> Column:
                       F.struct(last(1).alias("suffix"), last(2).alias("domain")))
 
 
-def page_outcomes(pages: DataFrame, max_symbol_words: float = 0.3, spam_words=SPAM_WORDS,
-                  max_spam_words: float = 0.05) -> DataFrame:
+def page_outcomes(pages: DataFrame, junk_weights: Sequence[float] = (), max_symbol_words: float = 0.3,
+                  spam_words=SPAM_WORDS, max_spam_words: float = 0.05) -> DataFrame:
     """Judge pages by their own address and text: (url, bad).
 
     A page is bad when its host or path has one of ``spam_words`` between
     characters other than a-z, when more than ``max_spam_words`` of its visible
-    words are such, or when more than ``max_symbol_words`` of them end in a run
-    of three or more symbols, the mark of generated junk text.  ``bad`` is null
-    for a page without words whose address says nothing.
+    words are such, or when its text is junk to the classifier with
+    ``junk_weights`` (see ``text_quality.learn_junk``).  Where none was learnt,
+    junk is text with more than ``max_symbol_words`` of its words ending in
+    three or more symbols.  ``bad`` is null for a page without words whose
+    address says nothing.
     """
     text = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     text = F.regexp_replace(text, "&amp;", "&")
     words = F.regexp_count(text, F.lit(r"[^\s]+"))
-    junk = F.regexp_count(text, F.lit(r"[^\s\p{L}\p{N}]{3,}(?=\s|$)"))
+    junk = (is_junk(text, junk_weights) if junk_weights else
+            F.regexp_count(text, F.lit(r"[^\s\p{L}\p{N}]{3,}(?=\s|$)")) > words * max_symbol_words)
     listed_words = "(?:" + "|".join(spam_words) + ")"
     spam = F.regexp_count(text, F.lit(rf"(?i)(?<![\p{{L}}\p{{N}}]){listed_words}(?![\p{{L}}\p{{N}}])"))
     address = F.concat(*host_and_path(F.col("url")))
     return pages.select("url", F.when(address.rlike(f"(?i)(?<![a-z]){listed_words}(?![a-z])"), True)
-                        .when(words > 0, (junk > words * max_symbol_words) | (spam > words * max_spam_words)).alias("bad"))
+                        .when(words > 0, junk | (spam > words * max_spam_words)).alias("bad"))
 
 
 def host_reputation(outcomes: DataFrame, suffixes=SUFFIXES) -> DataFrame:
@@ -168,6 +173,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, min_lift: flo
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict, with host reputations learnt from the pages' text."""
+    """Every page's verdict, with host reputations from the pages' text, judged as labelled documents are."""
     pages = read(spark, folder, "pages")
-    return judge_urls(pages, page_outcomes(pages))
+    weights = learn_junk(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return judge_urls(pages, page_outcomes(pages, weights))
