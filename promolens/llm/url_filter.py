@@ -138,8 +138,8 @@ def host_reputation(outcomes: DataFrame, suffixes=SUFFIXES) -> DataFrame:
                   .join(above.select(parent, "mean"), parent))
         expected = F.col("mean") * (1 - F.col("mean"))
         # E[(k - n m)^2] = n m (1 - m) (1 + (n - 1) rho), and the weight is 1 / rho - 1.
-        rho = groups.agg((F.sum(F.pow(F.col("k") - F.col("n") * F.col("mean"), 2) - F.col("n") * expected)
-                          / F.sum(F.col("n") * (F.col("n") - 1) * expected)).alias("rho"))
+        rho = groups.agg(F.try_divide(F.sum(F.pow(F.col("k") - F.col("n") * F.col("mean"), 2) - F.col("n") * expected),
+                                      F.sum(F.col("n") * (F.col("n") - 1) * expected)).alias("rho"))
         weight = F.least(F.greatest(1 / F.greatest(F.coalesce("rho", F.lit(0.0)), F.lit(1e-3)) - 1, F.lit(1.0)),
                          F.lit(1000.0))
         above = groups.crossJoin(F.broadcast(rho.select(weight.alias("weight")))).select(
