@@ -1,8 +1,9 @@
-"""Eigenvalues and eigenvectors kept up to date while vectors are added one by one.
+"""Eigenvalues and eigenvectors kept up to date while vectors are added.
 
 Adding a vector changes a scatter matrix by a matrix of rank one.  The new
 eigenvalues are the zeros of a secular equation, one between any two old ones,
-and the new eigenvectors follow from them.
+and the new eigenvectors follow from them.  Many vectors are first replaced by
+as many as they have dimensions, with the same scatter.
 """
 
 from __future__ import annotations
@@ -27,21 +28,25 @@ class Spectrum:
     def empty(cls, sums: np.ndarray) -> Spectrum:
         return cls(0, sums * 0, np.zeros(len(sums)), np.zeros(len(sums)), np.eye(len(sums)))
 
-    def add(self, vector: np.ndarray) -> None:
-        """Take in one vector."""
-        step = vector - self.mean
-        self.values, self.directions = updated(self.values, self.directions, step, self.n / (self.n + 1))
-        self.n += 1
-        self.sums = self.sums + vector
-        self.mean = self.mean + step / self.n
+    def add(self, vectors: np.ndarray) -> None:
+        """Take in the rows of a matrix."""
+        mean = vectors.mean(axis=0)
+        rows = vectors - mean
+        # The triangular factor of a matrix has the same scatter in fewer rows.
+        self._take(np.linalg.qr(rows, mode="r") if len(rows) > len(mean) else rows, np.ones(len(rows)),
+                   len(vectors), vectors.sum(axis=0), mean)
 
     def merge(self, other: Spectrum) -> None:
         """Take in the vectors of another spectrum, one direction after the other."""
-        for value, direction in zip(other.values, other.directions.T):
-            self.values, self.directions = updated(self.values, self.directions, direction, value)
-        n, step = self.n + other.n, other.mean - self.mean
-        self.values, self.directions = updated(self.values, self.directions, step, self.n * other.n / n)
-        self.n, self.sums, self.mean = n, self.sums + other.sums, self.mean + step * (other.n / n)
+        self._take(other.directions.T, other.values, other.n, other.sums, other.mean)
+
+    def _take(self, rows: np.ndarray, weights: np.ndarray, n: int, sums: np.ndarray, mean: np.ndarray) -> None:
+        """Add ``n`` vectors whose scatter around their ``mean`` is that of weighted ``rows``."""
+        for row, weight in zip(rows, weights):
+            self.values, self.directions = updated(self.values, self.directions, row, weight)
+        total, step = self.n + n, mean - self.mean
+        self.values, self.directions = updated(self.values, self.directions, step, self.n * n / total)
+        self.n, self.sums, self.mean = total, self.sums + sums, self.mean + step * (n / total)
 
 
 def updated(values: np.ndarray, directions: np.ndarray, vector: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray]:

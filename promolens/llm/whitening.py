@@ -1,7 +1,7 @@
 """Whitening: turning vectors so that their components are uncorrelated and of equal spread.
 
-Every partition keeps the spectrum of the vectors it has seen and takes in one
-vector at a time.  Spectra are combined in a tree, so neither a task nor the
+Every partition keeps the spectrum of the vectors it has seen and brings it up
+to date with each batch.  Spectra are combined in a tree, so neither a task nor the
 driver gets more than a few of them.  The combined directions then span the
 space in which the covariance is measured once more over all vectors and solved
 again, which removes what many small steps have added up to.
@@ -98,9 +98,7 @@ def spectrum(vectors: DataFrame) -> Spectrum | None:
         for batch in batches:
             for matrix in _matrices(batch.column(0)):
                 matrix = matrix.astype(kind)
-                seen = own.setdefault(matrix.shape[1], Spectrum.empty(matrix[0]))
-                for vector in matrix:
-                    seen.add(vector)
+                own.setdefault(matrix.shape[1], Spectrum.empty(matrix[0])).add(matrix)
         for size, seen in own.items():
             yield pa.record_batch([[TaskContext.get().partitionId()], [size], [seen.n], [_packed(seen)]], schema=PART)
 

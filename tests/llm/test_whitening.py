@@ -19,8 +19,9 @@ def test_spectra_of_parts_give_the_scatter_of_all(vectors):
     parts = []
     for part in np.array_split(vectors, min(3, len(vectors))):
         parts.append(Spectrum.empty(part[0]))
-        for vector in part:
-            parts[-1].add(vector)
+        for block in (part[:1], part[1:4], part[4:]):  # one vector, fewer than dimensions, and many
+            if len(block):
+                parts[-1].add(block)
     for other in parts[1:]:
         parts[0].merge(other)
     found, centred = parts[0], vectors - vectors.mean(axis=0)
