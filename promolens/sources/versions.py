@@ -14,13 +14,10 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promolens.sources.tables import is_missing_path
-
 MAX_CHANGES = 50  # versions after which the whole table is written again, however small they were
 
 
@@ -36,13 +33,18 @@ class VersionedTable:
 
     def state(self) -> dict | None:
         """What the pointer says: version, batch, schema and the folders to read; None before the first version."""
-        try:
-            row = self.spark.read.text(f"{self.path}/current", wholetext=True).first()
-        except AnalysisException as err:
-            if not is_missing_path(err):
-                raise
+        current = self._path("current")
+        system = current.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not system.exists(current):
             return None
-        return json.loads(row["value"])
+        source = system.open(current)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+        finally:
+            source.close()
+
+    def _path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
@@ -70,7 +72,7 @@ class VersionedTable:
             self._publish(rows, None, batch)
             return
         changed = keys.select(*self.key).count()
-        if len(state["changes"]) >= MAX_CHANGES or state["changed"] + changed > state["keys"]:
+        if len(state["changes"]) >= MAX_CHANGES or state["changed"] + changed > state["rows"]:
             kept = self._without(self._rows(state), keys.select(*self.key))
             self._publish(kept.unionByName(rows.select(*kept.columns)), None, batch)
         else:
@@ -113,8 +115,8 @@ class VersionedTable:
         folder = f"{self.path}/versions/{version:08d}-{uuid.uuid4().hex[:8]}"
         if before is None:
             rows.write.parquet(folder)
-            keys = self.spark.read.schema(rows.schema).parquet(folder).select(*self.key).distinct().count()
-            state = {"whole": folder, "changes": [], "keys": keys, "changed": 0, "schema": rows.schema.jsonValue()}
+            size = self.spark.read.schema(rows.schema).parquet(folder).count()
+            state = {"whole": folder, "changes": [], "rows": size, "changed": 0, "schema": rows.schema.jsonValue()}
         else:
             rows.withColumn("_version", F.lit(version).cast("long")).write.parquet(folder)
             state = {**before, "changes": [*before["changes"], folder]}
@@ -124,12 +126,12 @@ class VersionedTable:
         """Replace the pointer file in one step, by renaming a new one over it."""
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         conf = self.spark._jsc.hadoopConfiguration()
-        current, new = hadoop.Path(f"{self.path}/current"), hadoop.Path(f"{self.path}/_new-{uuid.uuid4().hex}")
+        current, new = self._path("current"), self._path(f"_new-{uuid.uuid4().hex}")
         system = current.getFileSystem(conf)
         out = system.create(new)
         out.write(bytearray(text.encode()))
         out.close()
-        overwrite = getattr(hadoop, "Options$Rename").OVERWRITE
-        options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
-        options[0] = overwrite
+        rename = getattr(hadoop, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
         hadoop.FileContext.getFileContext(system.getUri(), conf).rename(system.makeQualified(new), system.makeQualified(current), options)

@@ -109,7 +109,13 @@ def running_outlet_totals(log_stream: DataFrame) -> DataFrame:
 
 def start_live_sales(log_stream: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep liters per outlet current: publishes ``out/sales`` (outlet, liters_sold)."""
-    return _start(running_outlet_totals(log_stream), ["outlet"], {"sales": _liters}, out, checkpoint, **kw)
+    return _run(_liters(running_outlet_totals(log_stream)), checkpoint,
+                _updates(VersionedTable(log_stream.sparkSession, f"{out}/sales", ["outlet"])), **kw)
+
+
+def _updates(table: VersionedTable) -> Callable[[DataFrame, int], None]:
+    """Publish the changed rows of an aggregate as they are."""
+    return lambda batch, epoch_id: table.update(batch.select(*table.key), batch, epoch_id)
 
 
 def _liters(totals: DataFrame) -> DataFrame:
@@ -200,9 +206,8 @@ def start_live_quality_counts(log_stream: DataFrame, out: str, checkpoint: str,
     values have come, a bit each, so all counts are those of the same batch.
     ``quality_counts_table`` sets them against the current outlet catalog.
     """
-    table = VersionedTable(log_stream.sparkSession, out, quality.RUNNING_KEY)
     return _run(quality.running_quality(log_stream), checkpoint,
-                lambda batch, epoch_id: table.update(batch.select(*quality.RUNNING_KEY), batch, epoch_id), **kw)
+                _updates(VersionedTable(log_stream.sparkSession, out, quality.RUNNING_KEY)), **kw)
 
 
 def quality_counts_table(spark: SparkSession, out: str, known: DataFrame) -> DataFrame:
