@@ -9,8 +9,10 @@ ones are folded into their first occurrence and the rest is put into suffix
 arrays, whose neighbours with 100 bytes in common are the repeats.
 
 At the edge of a passage that very many documents share, one decider has a
-different segment in each of them.  Strings under a decider with more segments
-than fit an array go to where their own digest sends them, and meet there.
+different segment in each of them.  Segments under a decider with more of them
+than fit an array are cut into pieces of ``STEP`` strings, and what the strings
+of a piece have in common decides where it goes.  A suffix array then holds
+pieces that differ in no more than their first and last byte.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.llm.blocks import (ANSWERS, answered, answers, block_text, by_bucket, covered, in_blocks, pack_places,
@@ -34,6 +35,7 @@ DECIDERS = ("digests", "places", "counts")
 SEGMENTS = ("deciders", "places", "strings", "text")
 ARRAY_BYTES = 1 << 20  # segments are sorted about a megabyte at a time
 CROWDED = 2  # mark of a decider with more segments than that
+STEP = 2  # strings in a piece of their segments
 
 
 def _deciders(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,27 +83,28 @@ def _decider_digests(data: np.ndarray, deciders: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
-def _string_digests(data: np.ndarray, strings: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+def _string_digests(data: np.ndarray, strings: np.ndarray, length: int) -> np.ndarray:
     """The digests of the strings of ``length`` bytes at ascending places."""
     found = [np.empty(0, dtype=np.uint64)]
     for start in range(0, len(data), 1 << 20):
         own = strings[np.searchsorted(strings, start):np.searchsorted(strings, start + (1 << 20))] - start
         if len(own):
-            part = byte_values(seed)[data[start:start + (1 << 20) + length - 1]]
-            found.append(mixed(window_digests(part, length, seed)[own]))
+            part = byte_values()[data[start:start + (1 << 20) + length - 1]]
+            found.append(mixed(window_digests(part, length)[own]))
     return np.concatenate(found)
 
 
-def _repeated_alone(table: pa.Table) -> list[tuple]:
-    """Answers for strings that came as 96 bits of digest, in order of block."""
-    if not table.num_rows:
-        return []
-    raw = table["deciders"].to_pylist()
-    sizes = [len(x) // 12 for x in raw]
-    later, _ = repeats_inside(np.concatenate([np.frombuffer(x, dtype="<u8", count=n) for x, n in zip(raw, sizes)]),
-                              np.concatenate([np.frombuffer(x, dtype="<u4", offset=8 * n) for x, n in zip(raw, sizes)]))
-    return [(b, unpack_places(places)[found], None) for b, places, found in zip(
-        table["block"].to_pylist(), table["places"].to_pylist(), np.split(later, np.cumsum(sizes)[:-1])) if found.any()]
+def _pieces(data: np.ndarray, firsts: np.ndarray, ends: np.ndarray, chosen: np.ndarray,
+            length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut segments into pieces: first string, end, and digest of what all strings have in common.
+
+    Cuts are counted from the decider, so equal strings lie in pieces with equal digests.
+    """
+    strings, deciders = _spread(firsts, ends), np.repeat(chosen, ends - firsts)
+    last = deciders - (deciders - strings) // STEP * STEP  # the last string that the piece could have
+    start = np.flatnonzero(np.append(True, (np.diff(last) != 0) | (np.diff(deciders) != 0))[:len(strings)])
+    stop = np.append(start[1:], len(strings))[:len(start)] - 1
+    return strings[start], strings[stop] + 1, _string_digests(data, last[start], length - STEP + 1)
 
 
 def repeated_strings(segments: list[bytes], length: int) -> list[np.ndarray]:
@@ -179,20 +182,14 @@ def _remove_repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
         firsts, ends, chosen, marks = firsts[marks > 0], ends[marks > 0], chosen[marks > 0], marks[marks > 0]
         digests = _decider_digests(block.data, chosen)
         crowded = np.isin(digests, digests[marks == CROWDED])  # only a decider's first place has the mark
+        pieces = _pieces(block.data, firsts[crowded], ends[crowded], chosen[crowded], length)
+        firsts, ends, digests = (np.append(all_[~crowded], cut) for all_, cut in zip((firsts, ends, digests), pieces))
+        order = np.argsort(firsts)
+        firsts, ends, digests = firsts[order], ends[order], digests[order]
         raw, seen = block.data.tobytes(), set()
-        segments = [raw[s:e + length - 1] for s, e in zip(firsts.tolist(), ends.tolist())]
+        segments = (raw[s:e + length - 1] for s, e in zip(firsts.tolist(), ends.tolist()))
         new = np.array([not (s in seen or seen.add(s)) for s in segments], dtype=bool)
         rows = [(number % n_buckets, number, None, pack_places(_spread(firsts[~new], ends[~new])), None, None)]
-        strings = _spread(firsts[new & crowded], ends[new & crowded])
-        if len(strings):
-            own, more = (_string_digests(block.data, strings, length, seed) for seed in (0, 1))
-            more = more.astype("<u4")
-            later, _ = repeats_inside(own, more)
-            rows.append((number % n_buckets, number, None, pack_places(strings[later]), None, None))
-            strings, own, more = strings[~later], own[~later], more[~later]
-            rows += [(b, number, own[i].astype("<u8").tobytes() + more[i].tobytes(), pack_places(strings[i]), None, None)
-                     for b, i in by_bucket(own, n_buckets)]
-        new &= ~crowded
         firsts, ends, digests = firsts[new], ends[new], digests[new]
         for b, i in by_bucket(digests, n_buckets):
             text = b"".join([raw[s:e + length - 1] for s, e in zip(firsts[i].tolist(), ends[i].tolist())])
@@ -202,8 +199,6 @@ def _remove_repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         table, rows = settled(table, "deciders")
-        rows += _repeated_alone(table.filter(pc.is_null(table["text"])))
-        table = table.filter(pc.is_valid(table["text"]))
         if not table.num_rows:
             return answers(rows)
         blocks_, places, counts, deciders, segments = [], [], [], [], []
