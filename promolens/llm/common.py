@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.operators.sales import with_position
@@ -73,6 +73,11 @@ def partitions_for(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(column: str, parts: int) -> Column:
+    """One of ``parts`` numbers for the values of a column, to divide the rows of a large group."""
+    return F.pmod(F.xxhash64(column), F.lit(parts))
+
+
 class TextBlock(NamedTuple):
     """Whole texts of some rows as one run of UTF-8 bytes.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm.common import BLANKS, read, stored, with_row_ids
+from promolens.llm.common import BLANKS, partitions_for, read, spread, stored, with_row_ids
 from promolens.session import work_folder
 from promolens.sources.bucketed import open_bucketed
 
@@ -56,14 +56,20 @@ class DigestIndex:
 
     def _add(self, rows: DataFrame) -> DataFrame:
         """One row per doc_id and text, with the smallest row_id and how many times it was given."""
-        digests = stored(rows.select("row_id", "doc_id", text_digest().alias("digest")), "text_digests")
-        digests = digests.groupBy("digest", "doc_id").agg(F.min("row_id").alias("row_id"), F.count("*").alias("times"))
-        groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.sum("times").alias("group_size"))
+        part = spread("doc_id", partitions_for(rows)).alias("part")
+        digests = stored(rows.select("row_id", "doc_id", part, text_digest().alias("digest")), "text_digests")
+        digests = digests.groupBy("digest", "part", "doc_id").agg(F.min("row_id").alias("row_id"), F.count("*").alias("times"))
+        # A text may have a third of all rows: its copies are counted in parts, and each part is told the result.
+        parts = digests.groupBy("digest", "part").agg(F.min("doc_id").alias("keep_id"), F.sum("times").alias("group_size"))
+        groups = parts.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"),
+                                             F.collect_list("part").alias("parts"))
+        groups = stored(groups, "text_groups")
         new = groups.hint("merge").join(self.rows(), "digest", "left_anti").select("digest", "keep_id")
         new = stored(new, "new_digests")
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
-        known = groups.select("digest", "group_size").hint("merge").join(self.rows(), "digest")
-        return digests.join(known, "digest").select(
+        known = (groups.select("digest", "group_size", "parts").hint("merge").join(self.rows(), "digest")
+                 .withColumn("part", F.explode("parts")).drop("parts"))
+        return digests.join(known, ["digest", "part"]).select(
             "row_id", "doc_id", "times", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"))
 

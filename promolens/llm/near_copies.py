@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from promolens.llm.blocks import (ANSWERS, answered, answers, block_text, by_bucket, in_blocks, pack_places, packed_rows,
                                   question_columns, settled, unpack_places)
-from promolens.llm.common import TextBlock, partitions_for, read, stored, with_row_ids
+from promolens.llm.common import TextBlock, partitions_for, read, spread, stored, with_row_ids
 from promolens.llm.hashing import mixed, window_digests, word_bounds, word_digests
 
 COUNTS = ("digests", "counts", "places")
@@ -158,10 +158,16 @@ def _fewest_rows(lists: DataFrame) -> DataFrame:
     wherever that sends fewer sets: near copies share many n-grams."""
     other = F.min("doc_id").over(Window.partitionBy("key"))
     whole = components(lists.select("doc_id", other.alias("other")).where("doc_id != other").distinct())
-    lists = lists.join(whole, "doc_id").withColumn("rows", F.ceil(F.count("*").over(Window.partitionBy("key")) / TILE))
-    n = F.count_distinct("doc_id")
-    merged = lists.groupBy("component_id").agg((n * F.ceil(n / TILE) <= F.sum("rows")).alias("merge"))
-    return lists.join(merged, "component_id").select(
+    lists = lists.withColumn("rows", F.ceil(F.count("*").over(Window.partitionBy("key")) / TILE))
+    # Most documents may hang together, so they are counted in parts, and each document is told the result.
+    part = spread("doc_id", partitions_for(lists)).alias("part")
+    sent = lists.groupBy("doc_id").agg(F.sum("rows").alias("rows")).join(whole, "doc_id").select("doc_id", "component_id", part, "rows")
+    sent = stored(sent, "list_rows")
+    parts = sent.groupBy("component_id", "part").agg(F.count("*").alias("n"), F.sum("rows").alias("rows"))
+    n = F.sum("n")
+    merged = parts.groupBy("component_id").agg((n * F.ceil(n / TILE) <= F.sum("rows")).alias("merge"), F.collect_list("part").alias("parts"))
+    whole = sent.join(merged.select("component_id", "merge", F.explode("parts").alias("part")), ["component_id", "part"])
+    return lists.join(whole.select("doc_id", "component_id", "merge"), "doc_id").select(
         "merge", F.when(F.col("merge"), F.col("component_id")).otherwise(F.col("key")).alias("key"), "doc_id", "n_shingles").distinct()
 
 
