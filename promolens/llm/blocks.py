@@ -20,24 +20,38 @@ from pyspark.sql import functions as F
 from promolens.llm.common import TextBlock, partitions_for
 
 BLOCKS_PER_PARTITION = 2
+CELLS_PER_BLOCK = 8
 ANSWERS = "block int, places binary, marks binary"
 _ANSWERS = pa.schema([("block", pa.int32()), ("places", pa.binary()), ("marks", pa.binary())])
 
 
+def _cut(docs: DataFrame, bounds: list[float]) -> DataFrame:
+    """Number the ranges of doc_id between ascending bounds: (block, doc_id, text)."""
+    if not bounds:
+        return docs.select(F.lit(0).alias("block"), "doc_id", "text")
+    splits = [-float("inf"), *bounds, float("inf")]
+    numbered = docs.select("doc_id", F.col("doc_id").cast("double").alias("place"), "text")
+    numbered = Bucketizer(splits=splits, inputCol="place", outputCol="block").transform(numbered)
+    return numbered.select(F.col("block").cast("int").alias("block"), "doc_id", "text")
+
+
 def in_blocks(docs: DataFrame) -> DataFrame:
     """(block, doc_id, text): a lower block holds lower doc_ids only.
 
-    Bounds are quantiles of all doc_ids, so blocks have about equally many
-    documents however the ids are spread.
+    Blocks have about equally much text however ids and lengths are spread: the
+    text is measured in cells of equally many documents, and neighbouring cells
+    are joined.  The driver sees a number for each cell.
     """
     n = BLOCKS_PER_PARTITION * partitions_for(docs)
-    ids = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 20 * n)).first()[0] or []
-    bounds = [-float("inf"), *sorted({float(i) for i in ids}), float("inf")]
-    docs = docs.select("doc_id", F.col("doc_id").cast("double").alias("place"), "text")
-    if len(bounds) == 2:
-        return docs.select(F.lit(0).alias("block"), "doc_id", "text")
-    cut = Bucketizer(splits=bounds, inputCol="place", outputCol="block").transform(docs)
-    return cut.select(F.col("block").cast("int").alias("block"), "doc_id", "text")
+    cells = CELLS_PER_BLOCK * n
+    ids = docs.agg(F.percentile_approx("doc_id", [i / cells for i in range(1, cells)], 5 * cells)).first()[0] or []
+    edges = sorted({float(i) for i in ids})
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    sizes = np.zeros(len(edges) + 1)
+    for cell, found in _cut(docs, edges).groupBy("block").agg(size).collect():
+        sizes[cell] = found
+    number = np.floor((np.cumsum(sizes) - sizes) * n / max(sizes.sum(), 1))
+    return _cut(docs, [edge for edge, new in zip(edges, np.diff(number) > 0) if new])
 
 
 def block_text(table: pa.Table) -> TextBlock:
