@@ -14,6 +14,7 @@ visited follows from the data and not from a setting.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ TABLES = 2
 SLOTS = 8  # per direction, so a table has at most 8 ** 5 buckets
 MAX_DIRECTIONS = 5
 BUCKET_ROWS = 8192
+QUERY_ROWS = 32768  # queries that are compared with a slice of a bucket in one task
 FOUND = 0.985  # wanted probability that a neighbour lies in a visited bucket
 SAMPLE = 2000  # vectors that the reach of a neighbour is estimated from
 PACKS = "tab int, bucket int, n bigint, ids binary, vectors binary"
@@ -106,6 +108,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float = F
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()
     sample = np.array([r[0] for r in sample])
     hashing, dimensions = Hashing(sample, n_rows, longest), sample.shape[1]
+    parts = max(1, -(-queries.count() // QUERY_ROWS))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,6 +132,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float = F
         for batch in batches:
             for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
                 ids, q = part.column(0).to_numpy(), _matrix(part.column(1), dimensions)
+                part_of = zlib.crc32(ids.tobytes()) % parts
                 for table in range(TABLES):
                     own = np.flatnonzero(known[:, 0] == table)
                     chance = hashing.chances(table, q, known[own, 1])
@@ -144,8 +148,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float = F
                             n = int(slices[b])
                             yield pa.RecordBatch.from_pydict({
                                 "tab": pa.array([table] * n, pa.int32()), "bucket": pa.array([known[b, 1]] * n, pa.int32()),
-                                "slice": pa.array(range(n), pa.int32()), "ids": [ids[m].tobytes()] * n,
-                                "vectors": [q[m].tobytes()] * n})
+                                "slice": pa.array(range(n), pa.int32()), "part": pa.array([part_of] * n, pa.int32()),
+                                "ids": [ids[m].tobytes()] * n, "vectors": [q[m].tobytes()] * n})
 
     def compare(data: pa.Table, asked: pa.Table) -> pa.Table:
         if not data.num_rows or not asked.num_rows:
@@ -165,12 +169,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float = F
         return pa.Table.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(near.types)], schema=near)
 
     near = pa.schema([("query_id", pa.int64()), ("near", pa.list_(pa.struct([("score", pa.float64()), ("vec_id", pa.int64())])))])
-    parts = F.broadcast(spark.createDataFrame(
+    slicing = F.broadcast(spark.createDataFrame(
         [(int(t), int(b), int(s)) for (t, b, _), s in zip(known, slices)], "tab int, bucket int, slices int"))
-    data = packs.join(parts, ["tab", "bucket"]).select(
-        "tab", "bucket", F.pmod(F.xxhash64("ids"), "slices").cast("int").alias("slice"), "ids", "vectors")
-    asked = queries.mapInArrow(visit, "tab int, bucket int, slice int, ids binary, vectors binary")
-    keys = ["tab", "bucket", "slice"]
+    data = packs.join(slicing, ["tab", "bucket"]).select(
+        "tab", "bucket", F.pmod(F.xxhash64("ids"), "slices").cast("int").alias("slice"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "ids", "vectors")
+    asked = queries.mapInArrow(visit, "tab int, bucket int, slice int, part int, ids binary, vectors binary")
+    keys = ["tab", "bucket", "slice", "part"]
     lists = data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
         compare, "query_id long, near array<struct<score: double, vec_id: long>>")
     # Scores are negated, so that sorting gives the nearest first and ties to the smaller id.

@@ -73,6 +73,38 @@ def test_plan_places_every_piece_once(counts):
     assert placed == counts and all(v <= 10 for v in used.values())
 
 
+def _fewest(lengths, capacity):
+    """The least number of sequences, by trying every way of sharing them."""
+    best = len(lengths)
+
+    def place(k, gaps):
+        nonlocal best
+        if len(gaps) >= best:
+            return
+        if k == len(lengths):
+            best = len(gaps)
+            return
+        for g in {g for g in gaps if g >= lengths[k]}:
+            rest = list(gaps)
+            rest.remove(g)
+            place(k + 1, [*rest, g - lengths[k]])
+        place(k + 1, [*gaps, capacity - lengths[k]])
+
+    place(0, [])
+    return best
+
+
+def test_plan_needs_hardly_more_than_the_fewest_sequences():
+    rng, more = random.Random(2), 0
+    for _ in range(150):
+        lengths = sorted((rng.randint(1, 20) for _ in range(rng.randint(1, 9))), reverse=True)
+        plan = packing.plan_sequences({n: lengths.count(n) for n in lengths}, 20)
+        extra = int((plan[:, 1] + plan[:, 2]).max()) - _fewest(lengths, 20)
+        assert 0 <= extra <= 1
+        more += extra
+    assert more <= 15
+
+
 def test_mix_meets_targets(docs, texts, empty):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(texts) and sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix(docs.repartition(5)).collect()))
@@ -119,6 +151,24 @@ def test_neighbours_against_all_pairs(spark):
     assert neighbours.search(vectors.where("vec_id = 5000"), vectors).count() == 0
 
 
+def test_neighbours_over_several_directions_and_slices(spark, monkeypatch):
+    """Small buckets, so that slots are combined and both vectors and queries are divided."""
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 40)
+    x = np.random.default_rng(4).standard_normal((4000, 12))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(6)
+    got = defaultdict(list)
+    for r in neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=10).collect():
+        got[r.query_id].append(r.vec_id)
+    hits = 0
+    for q in range(0, 4000, 20):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        assert len(set(got[q])) == 10
+        hits += len(set(got[q]) & set(np.argsort(-scores)[:10].tolist()))
+    assert hits / 10 / 200 >= 0.9
+
+
 def test_url_verdicts(spark):
     urls = [(1, "https://www.Example.com/en/a?x"), (2, "http://m.example.com/en/"), (3, "http://a.net/fr/x#y"), (4, "http://bad.org/x"),
             (5, "http://good.org/x"), (6, None), (7, "no scheme"), (8, "http://example.com?q=/en/"), (9, "http://notexample.com/en/"), (9, None)]
