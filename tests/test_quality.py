@@ -44,3 +44,12 @@ def test_unknown_outlet_suggestions(spark):
     assert got == {("TOKO MAJU", 1, 1.0, 1, "Toko Maju"), ("Toko\u00a0Maju", 1, 0.0, 2, "Toko Maju"),
                    ("  toko maju", 1, 3.0, 3, "Toko Maju"), ("DEPOT JAYA", 1, 4.0, 4, None),
                    (None, 1, 6.0, 6, None), ("Elsewhere", 1, 7.0, 7, None)}
+
+
+def test_copies_are_compared_after_rows_are_dealt_out(spark):
+    """Before that, a task would hold nearly every row of its file in memory."""
+    raw = fx.sales_raw(spark, [fx.SALES_ROWS[0], *fx.SALES_ROWS])
+    for found, rows in ((cleaning.dedup_log(raw), len(fx.SALES_ROWS)), (cleaning.resent_reports(raw), 1)):
+        read = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+        assert len(read) == 2 and "Aggregate" in read[0] and "Aggregate" not in read[1]
+        assert found.count() == rows
