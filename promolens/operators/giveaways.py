@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from promolens.functions.labels import liters_label, stock_label
 from promolens.functions.units import BOTTLE, CARTON, exact_sum, floor_div, implied_liters
 from promolens.operators.rewards import rule_total
+from promolens.operators.running import week_of
 from promolens.session import checkpoint_root
 from promolens.sources.sinks import listed_problems
 
@@ -145,21 +146,25 @@ def earned_vs_handed_out(earned: DataFrame, totals: DataFrame) -> DataFrame:
                        (F.col("earned") - F.col("handed_out")).alias("gap"))
 
 
-def _running(events: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+def _earlier_weeks(events: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """One row for each week of the keys, with each of ``sums`` over their earlier weeks."""
+    earlier = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = events.groupBy(*keys, "week").agg(*[exact_sum(s).alias(s) for s in sums])
+    return weeks.select(*keys, "week", *[F.coalesce(F.sum(s).over(earlier), F.lit(0.0)).alias(f"_{s}") for s in sums])
+
+
+def _running(events: DataFrame, weeks: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
     """``events`` with each of ``sums`` added up over the rows of the same keys
-    until ``received_at``, equal times included.
+    until ``received_at``, equal times included, and the other columns of ``weeks``.
 
-    Rows are added within a day, and days from one row each, so that the rows
-    of a busy outlet are spread over its days.
+    Rows are added within a week, and what came before it is in ``weeks`` (see
+    ``_earlier_weeks``), so that the rows of a busy outlet are spread over its weeks.
     """
-    events = events.withColumn("_day", F.to_date("received_at"))
-    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy(*keys, "_day").agg(*[F.sum(s).alias(s) for s in sums])
-    days = days.select(*keys, "_day", *[F.sum(s).over(earlier).alias(f"_{s}") for s in sums])
-    today = Window.partitionBy(*keys, "_day").orderBy("received_at")
+    now = Window.partitionBy(*keys, "week").orderBy("received_at")
+    events = events.withColumns({s: F.coalesce(F.sum(s).over(now), F.lit(0.0)) for s in sums})
     # Rounding takes away what adding fractions of a gift or bottle leaves behind.
-    totals = {s: F.round(F.coalesce(F.sum(s).over(today), F.lit(0.0)) + F.coalesce(f"_{s}", F.lit(0.0)), 6) for s in sums}
-    return events.join(days, [*keys, "_day"]).withColumns(totals).drop("_day", *[f"_{s}" for s in sums])
+    return (events.join(weeks, [*keys, "week"]).withColumns({s: F.round(F.col(s) + F.col(f"_{s}"), 6) for s in sums})
+            .drop(*[f"_{s}" for s in sums]))
 
 
 def gifts_before_earned(clean: DataFrame, giveaways: DataFrame, rules: DataFrame) -> DataFrame:
@@ -169,18 +174,23 @@ def gifts_before_earned(clean: DataFrame, giveaways: DataFrame, rules: DataFrame
     At the arrival of each hand-out, the gifts handed out so far are set
     against those earned by the sales that had arrived by then.  Later sales
     never clear an earlier excess.  Gifts without a rule are left out.
+
+    Weekly sums are made where the logs are read, so each log is exchanged in
+    full only to put its reports in order.
     """
-    sold = clean.where(F.col("outlet").isNotNull()).groupBy("outlet", "received_at").agg(
-        exact_sum(F.when(F.col("unit") == BOTTLE, F.col("quantity"))).alias("bottles"),
-        exact_sum(F.when(F.col("unit") == CARTON, F.col("quantity"))).alias("cartons"))
-    handed = giveaways.groupBy("outlet", F.col("merch_type").alias("item"), "received_at").agg(
-        exact_sum("quantity").alias("handed"), F.count(F.lit(1)).alias("rows"))
-    handed = _running(handed.join(rules, ["outlet", "item"]), ["outlet", "item"], ["handed"])
-    events = _running(sold.unionByName(handed, allowMissingColumns=True), ["outlet"], ["bottles", "cartons"])
+    week, quantity = week_of("received_at").alias("week"), F.col("quantity")
+    sold = clean.where(F.col("outlet").isNotNull() & F.col("unit").isin(BOTTLE, CARTON)).select(
+        "outlet", "received_at", week, F.when(F.col("unit") == BOTTLE, quantity).alias("bottles"),
+        F.when(F.col("unit") == CARTON, quantity).alias("cartons"))
+    given = giveaways.select("outlet", F.col("merch_type").alias("item"), "received_at", week, quantity.alias("handed"))
+    pair, units = ["outlet", "item"], ["bottles", "cartons"]
+    handed = _running(given, _earlier_weeks(given, pair, ["handed"]).join(rules, pair), pair, ["handed"])
+    weeks = _earlier_weeks(sold.unionByName(given.select("outlet", "week"), allowMissingColumns=True), ["outlet"], units)
+    events = _running(sold.unionByName(handed, allowMissingColumns=True), weeks, ["outlet"], units)
     earned = F.greatest(floor_div(rule_total("zero"), "threshold"), F.lit(0))
     return (events.where(F.col("item").isNotNull()).withColumn("excess", F.col("handed") - earned)
             .where(F.col("excess") > 0).groupBy("outlet", "item")
-            .agg(F.min("received_at").alias("first_at"), F.sum("rows").alias("hand_outs"), F.max("excess").alias("max_excess")))
+            .agg(F.min("received_at").alias("first_at"), F.count(F.lit(1)).alias("hand_outs"), F.max("excess").alias("max_excess")))
 
 
 def settle(earned: DataFrame, totals: DataFrame, opening_stock: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ from promolens.session import checkpoint_root
 _MERGE = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "max": F.greatest}
 
 
+def week_of(time: str) -> Column:
+    """Number of the week that ``time`` falls in, counted since 1970; rows without a time are in a week before all others."""
+    return F.coalesce(F.floor(F.unix_seconds(F.col(time)) / (7 * 86400)), F.lit(-(10 ** 12)))
+
+
 def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
                  totals: dict[str, tuple[str, Column]]) -> DataFrame:
     """``rows`` with the ``sum`` or ``max`` of a value over the earlier rows of the same keys.

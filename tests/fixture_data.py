@@ -8,7 +8,10 @@ outlet (10).  The outlet names and figures are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,3 +97,11 @@ def stock(spark: SparkSession) -> DataFrame:
 
 def rows(df: DataFrame) -> set[tuple]:
     return {tuple(r) for r in df.collect()}
+
+
+def exchanges_of(df, column):
+    """How many exchanges of the plan of ``df`` move ``column``."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.select("*").explain("formatted")  # an executed plan would be printed twice
+    return sum(f"{column}#" in moved for moved in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text.getvalue()))

@@ -69,6 +69,8 @@ def test_gifts_before_earned(spark):
     got = giveaways.gifts_before_earned(clean_sales_log(fx.sales_raw(spark, sold)),
                                         clean_giveaway_log(spark.createDataFrame(given, schemas.GIVEAWAY_REPORTS)), rules)
     assert fx.rows(got) == {("North", "cap", at(1, 8), 3, 4.0)}
+    # Hand-outs are put in order by gift, then once more among the sales.
+    assert fx.exchanges_of(got, "received_at") == 2
 
 
 def test_settlement(spark):
