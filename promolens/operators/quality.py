@@ -126,15 +126,36 @@ def _suggest(names: DataFrame, known: DataFrame) -> DataFrame:
     return names.withColumn("_norm", normalize_name("outlet")).join(norm_known, "_norm", "left").drop("_norm")
 
 
+def _renamed(log: DataFrame, known: DataFrame) -> DataFrame:
+    """Unknown outlet names of ``log`` and the known outlet each means: ``outlet, suggested``."""
+    unknown = log.select("outlet").distinct().join(known.select("outlet"), "outlet", "left_anti")
+    return _suggest(unknown, known).where(F.col("suggested").isNotNull())
+
+
 def repair_outlet_names(log: DataFrame, known: DataFrame) -> DataFrame:
     """``log`` with unknown outlet names replaced by the known outlet they
     mean (see ``unknown_outlet_reports``); names with no or several matches stay."""
-    unknown = log.select("outlet").distinct().join(known.select("outlet"), "outlet", "left_anti")
-    renamed = _suggest(unknown, known).where(F.col("suggested").isNotNull())
-    return (log.join(renamed, "outlet", "left")
+    return (log.join(_renamed(log, known), "outlet", "left")
             .withColumn("outlet", F.coalesce("suggested", "outlet")).select(*log.columns))
 
 
+SHARES = 16  # parts that the reports of one outlet are dealt into
+
+
+def repaired_log(raw: DataFrame, known: DataFrame) -> DataFrame:
+    """``raw`` without resent copies and with repaired outlet names.
+
+    Copies share their outlet and seq.  So reports dealt out by outlet and a
+    share of the seq values meet both their copies and the name of their
+    outlet, and the log is exchanged once; a busy outlet is in several shares.
+    """
+    share = F.coalesce(F.pmod(F.col("seq"), F.lit(SHARES)), F.lit(0)).cast("int")
+    names = _renamed(raw, known).withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    once = raw.withColumn("_share", share).repartition("outlet", "_share").distinct()
+    return (once.join(names, ["outlet", "_share"], "left")
+            .withColumn("outlet", F.coalesce("suggested", "outlet")).select(*raw.columns))
+
+
 def normalize_name(c: str) -> F.Column:
     """Outlet name for fuzzy matching: NBSP -> space, trimmed, lower-cased."""
     spaced = F.regexp_replace(F.col(c), "\u00a0", " ")

@@ -86,7 +86,7 @@ def promotion_settlement(spark: SparkSession, folder: str, out: str | None = Non
     ``unknown_outlets``.
     """
     out, outlets = out or work_folder(spark, "promotion_settlement"), known(spark, folder)
-    publish({name: quality.repair_outlet_names(cleaning.dedup_log(table(spark, folder, source)), outlets)
+    publish({name: quality.repaired_log(table(spark, folder, source), outlets)
              for name, source in (("sales_log", "sales_reports"), ("giveaway_log", "giveaway_reports"))}, out)
     sold = cleaning.clean_sales_log(spark.read.parquet(f"{out}/sales_log"))
     given = cleaning.clean_giveaway_log(spark.read.parquet(f"{out}/giveaway_log"))

@@ -88,6 +88,16 @@ def test_outlet_names_are_repaired(spark):
     assert fx.rows(quality.repair_outlet_names(log, known)) == {(0, "North Shop"), (1, "North Shop"), (2, "twin"), (3, "Other"), (4, None)}
 
 
+def test_copies_and_names_are_repaired_in_one_exchange(spark):
+    known = spark.createDataFrame([("North",), ("Twin",), ("TWIN",)], "outlet string")
+    rows = [(i, name, str(i)) for i in range(40) for name in [("North", " north\u00a0", "twin", None)[i % 4]]]
+    log = spark.createDataFrame(rows + rows[:9] + [(None, "NORTH", "1")], "seq long, outlet string, quantity string")
+    got = quality.repaired_log(log, known)
+    fixed = [(i, "North" if i % 4 == 1 else name, q) for i, name, q in rows] + [(None, "North", "1")]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, fixed))
+    assert fx.exchanges_of(got, "quantity") == 1
+
+
 def test_a_repeated_refresh_adds_nothing(spark, data_root, scratch):
     folder, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "refresh")
     seen = []
