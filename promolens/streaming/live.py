@@ -185,10 +185,16 @@ def start_live_reward_notices(log_stream: DataFrame, rules: DataFrame, out: str,
         if seen.batch() >= epoch_id:
             return
         before = spark.createDataFrame([], notices.SEEN) if seen.state() is None else seen.read()
-        counted = notices.counted_reports(cleaning.clean_sales_log(batch), rules, before)
-        notices.new_notices(counted).write.mode("overwrite").parquet(f"{out}/notices/batch={epoch_id}")
-        after = notices.seen_after(cleaning.clean_sales_log(batch), counted, before)
-        seen.update(after.select("outlet"), after, epoch_id)
+        clean, folder = cleaning.clean_sales_log(batch), f"{out}/notices/batch={epoch_id}"
+        weeks = notices.weekly_amounts(clean).persist(StorageLevel.MEMORY_AND_DISK)
+        weekly = notices.weekly_notices(clean, weeks, rules, before).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            notices.new_notices(weekly).write.mode("overwrite").parquet(folder)
+            after = notices.seen_after(weeks, spark.read.parquet(folder), before)
+            seen.update(after.select("outlet"), after, epoch_id)
+        finally:
+            weekly.unpersist()
+            weeks.unpersist()
 
     writer = log_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(notify)
     return (writer.trigger(**trigger) if trigger else writer).start()

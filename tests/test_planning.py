@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens import schemas
-from promolens.operators import cleaning, planning, recovery
+from promolens.operators import cleaning, notices, planning, recovery
 from promolens.operators.running import with_earlier
 from promolens.plans import recovery as recovery_jobs
 from promolens.plans import rewards as reward_jobs
@@ -139,3 +139,30 @@ def test_each_gift_is_notified_once_whatever_the_batches(spark, scratch, pieces)
                 expected.add(("North", item, int(total // n), int(total // n) - most[item], at))
                 most[item] = int(total // n)
     assert fx.rows(live.read_notices(spark, out)) == expected
+
+
+def test_notices_over_weeks_put_the_reports_in_order_once(spark, scratch):
+    """Made-up reports of two outlets over ten weeks, in two batches."""
+    rng = random.Random(5)
+    rows = [(i, fx.T0 + dt.timedelta(hours=7 * i), None, rng.choice(("North", "East")), rng.choice(("dus", "botol")),
+             str(rng.choice((-20, 0.5, 1, 3, 7))), None) for i in range(240)]
+    rules = spark.createDataFrame([("North", 1, "cap", "dus", 2), ("North", 2, "pen", "botol", 5), ("East", 1, "cap", "dus", 9)],
+                                  "outlet string, rule_pos int, item string, unit string, threshold long")
+    src, out, cp = (os.path.join(scratch, n) for n in ("src", "out", "cp"))
+    for k, part in enumerate((rows[:130], rows[130:])):
+        fx.sales_raw(spark, part).write.parquet(os.path.join(src, f"increment={k}"))
+        query = live.start_live_reward_notices(live.read_log_stream(spark, src), rules, out, cp)
+        query.processAllAvailable()
+        query.stop()
+    entries, expected, total, most = rules.collect(), set(), {}, {}
+    for _, at, _, outlet, unit, quantity, _ in rows:
+        total[outlet, unit] = total.get((outlet, unit), 0) + float(quantity)
+        for shop, _, item, counted, n in entries:
+            gifts, had = total[outlet, unit] // n if (shop, counted) == (outlet, unit) else 0, most.get((shop, item), 0)
+            if gifts > had:
+                expected.add((shop, item, int(gifts), int(gifts - had), at))
+                most[shop, item] = gifts
+    assert fx.rows(live.read_notices(spark, out)) == expected and expected
+    clean = cleaning.clean_sales_log(fx.sales_raw(spark, rows))
+    weekly = notices.weekly_notices(clean, notices.weekly_amounts(clean), rules, spark.createDataFrame([], notices.SEEN))
+    assert fx.exchanges_of(weekly, "seq") == 1
