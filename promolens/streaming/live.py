@@ -126,13 +126,13 @@ def start_live_ledger(log_stream: DataFrame, rules: DataFrame, out: str, checkpo
                       procured: int = 50, **kw) -> StreamingQuery:
     """Keep the merchandise ledger current in ``out/ledger``; the current rules
     apply to the running totals, so all history counts under them."""
-    return _start(running_outlet_totals(log_stream), ["outlet"],
+    return _start(running_outlet_totals(log_stream).select("outlet", "bottles", "cartons", "last_date"), ["outlet"],
                   {"ledger": lambda totals: rewards.ledger_from_totals(totals, rules, procured)}, out, checkpoint, **kw)
 
 
 def start_live_rewards(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep gifts earned per outlet and rule current in ``out/rewards`` (zero counts kept)."""
-    return _start(running_outlet_totals(log_stream), ["outlet"],
+    return _start(running_outlet_totals(log_stream).select("outlet", "bottles", "cartons"), ["outlet"],
                   {"rewards": lambda totals: rewards.rewards_from_totals(totals, rules)}, out, checkpoint, **kw)
 
 

@@ -64,6 +64,15 @@ def test_live_sales_and_ledger_equal_batch(spark, scratch):
     assert fx.rows(live.read_published(spark, f"{out_l}/ledger")) == fx.rows(rewards.merchandise_ledger(clean, rules))
 
 
+def test_live_rewards_keep_only_the_totals_that_rules_count(spark, scratch):
+    rows, rules = _rows_with_arrival(spark), load_rules(fx.rule_docs(spark))
+    out = os.path.join(scratch, "rewards")
+    _replay(spark, scratch, rows, lambda src: (live.start_live_rewards(
+        live.read_log_stream(spark, src, schemas.SALES_REPORTS), rules, out, os.path.join(scratch, "cp")),))
+    assert fx.rows(live.read_published(spark, f"{out}/rewards")) == fx.rows(rewards.rewards(cleaning.clean_sales_log(rows), rules))
+    assert live.read_published(spark, f"{out}/totals").columns == ["outlet", "bottles", "cartons"]
+
+
 def test_live_quality_counts_equal_batch(spark, scratch):
     rows = _rows_with_arrival(spark)
     known = known_outlets(fx.rule_docs(spark))
