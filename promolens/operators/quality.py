@@ -4,7 +4,7 @@ with quantity and unit, and cheap monitoring estimates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.parsing import is_plain_number, parse_report_date
@@ -126,10 +126,23 @@ def _suggest(names: DataFrame, known: DataFrame) -> DataFrame:
     return names.withColumn("_norm", normalize_name("outlet")).join(norm_known, "_norm", "left").drop("_norm")
 
 
+def unknown_names(log: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``outlet`` of ``log`` that is not in ``known``, NULL included.
+
+    An anti join would be moved below the distinct, and then compare every
+    report instead of every name.
+    """
+    marked = known.select("outlet", F.lit(True).alias("_known"))
+    return log.select("outlet").distinct().join(marked, "outlet", "left").where(F.col("_known").isNull()).select("outlet")
+
+
 def _renamed(log: DataFrame, known: DataFrame) -> DataFrame:
-    """Unknown outlet names of ``log`` and the known outlet each means: ``outlet, suggested``."""
-    unknown = log.select("outlet").distinct().join(known.select("outlet"), "outlet", "left_anti")
-    return _suggest(unknown, known).where(F.col("suggested").isNotNull())
+    """Unknown outlet names of ``log`` and the known outlet each means: ``outlet, suggested``.
+
+    Names without a suggestion stay in: a filter on it would be moved to the
+    reports, and normalize the name of each.
+    """
+    return _suggest(unknown_names(log, known), known)
 
 
 def repair_outlet_names(log: DataFrame, known: DataFrame) -> DataFrame:
@@ -148,11 +161,16 @@ def repaired_log(raw: DataFrame, known: DataFrame) -> DataFrame:
     Copies share their outlet and seq.  So reports dealt out by outlet and a
     share of the seq values meet both their copies and the name of their
     outlet, and the log is exchanged once; a busy outlet is in several shares.
+
+    The names of a part are few, so they are looked up in a hash table.  Copies
+    are found by sorting on seq, which is faster than hashing whole reports and
+    needs less memory.
     """
     share = F.coalesce(F.pmod(F.col("seq"), F.lit(SHARES)), F.lit(0)).cast("int")
     names = _renamed(raw, known).withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    once = raw.withColumn("_share", share).repartition("outlet", "_share").distinct()
-    return (once.join(names, ["outlet", "_share"], "left")
+    dealt = raw.withColumn("_share", share).repartition("outlet", "_share").join(names.hint("shuffle_hash"), ["outlet", "_share"], "left")
+    copies = Window.partitionBy("seq", "_share", *[c for c in raw.columns if c != "seq"]).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    return (dealt.withColumn("_copy", F.count(F.lit(1)).over(copies)).where(F.col("_copy") == 1)
             .withColumn("outlet", F.coalesce("suggested", "outlet")).select(*raw.columns))
 
 

@@ -12,7 +12,7 @@ from promolens.operators import sales
 from promolens.plans import sql_parts as q
 from promolens.plans.common import clean_giveaways, clean_sales, known, rules, table
 from promolens.session import work_folder
-from promolens.sources.sinks import publish
+from promolens.sources.sinks import publish, write_table
 
 
 def estimated_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +88,14 @@ def promotion_settlement(spark: SparkSession, folder: str, out: str | None = Non
     out, outlets = out or work_folder(spark, "promotion_settlement"), known(spark, folder)
     publish({name: quality.repaired_log(table(spark, folder, source), outlets)
              for name, source in (("sales_log", "sales_reports"), ("giveaway_log", "giveaway_reports"))}, out)
-    sold = cleaning.clean_sales_log(spark.read.parquet(f"{out}/sales_log"))
-    given = cleaning.clean_giveaway_log(spark.read.parquet(f"{out}/giveaway_log"))
-    publish({"unknown_outlets": cleaning.union_reports(sold, given).join(outlets, "outlet", "left_anti")}, out)
+    logs = [spark.read.parquet(f"{out}/{name}") for name in ("sales_log", "giveaway_log")]
+    sold, given = cleaning.clean_sales_log(logs[0]), cleaning.clean_giveaway_log(logs[1])
+    # Unknown names are far fewer than known ones.  Stored, their size is known
+    # before the join, so that the reports need not be exchanged for it.
+    unknown = f"{work_folder(spark, 'unknown_names')}/names"
+    write_table(quality.unknown_names(cleaning.union_reports(*[log.select("outlet") for log in logs]), outlets), unknown)
+    reports, names = cleaning.union_reports(sold, given), spark.read.parquet(unknown)
+    publish({"unknown_outlets": reports.join(names, reports["outlet"].eqNullSafe(names["outlet"]), "left_semi")}, out)
     return gv.settle(rw.rewards(sold, rules(spark, folder)), gv.giveaway_totals(given), table(spark, folder, "opening_stock"))
 
 

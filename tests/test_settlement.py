@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -98,6 +99,19 @@ def test_copies_and_names_are_repaired_in_one_exchange(spark):
     assert fx.exchanges_of(got, "quantity") == 1
 
 
+def test_unknown_names_are_compared_by_name_not_by_report(spark):
+    known = spark.createDataFrame([("North",), ("East",)], "outlet string")
+    log = spark.createDataFrame([(1, "North", "1"), (2, " east", "1"), (3, " east", "2"), (4, "West", "1"), (5, None, "1")],
+                                "seq long, outlet string, quantity string")
+    assert fx.rows(quality.unknown_names(log, known)) == {(" east",), ("West",), (None,)}
+    repaired = quality.repaired_log(log, known)
+    assert fx.rows(repaired) == {(1, "North", "1"), (2, "East", "1"), (3, "East", "2"), (4, "West", "1"), (5, None, "1")}
+    plan = repaired._jdf.queryExecution().optimizedPlan().toString()
+    scanned = [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
+    log_ids = {c for c in re.findall(r"outlet#\d+", " ".join(x for x in plan.splitlines() if "LogicalRDD" in x and "quantity#" in x))}
+    assert log_ids and not [line for line in scanned if log_ids & set(re.findall(r"outlet#\d+", line))]
+
+
 def test_a_repeated_refresh_adds_nothing(spark, data_root, scratch):
     folder, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "refresh")
     seen = []
